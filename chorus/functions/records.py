@@ -12,7 +12,7 @@ RECORD_KEYS = ("datetime", "author", "message")
 
 # A chat-log line: "[yyyy-MM-dd HH:mm:ss] author: message". The author is the
 # shortest text before ": ", so an author holding ": " is split there.
-CHAT_LINE_PATTERN = r"^\[([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})\] (.*?): (.*)$"
+CHAT_LINE_PATTERN = r"(?s)^\[([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})\] (.*?): (.*)\z"
 
 
 def decode_payload(value: Column) -> Column:
@@ -60,14 +60,13 @@ def format_chat_line(time_text: Column, author: Column, message: Column) -> Colu
 
 def strip_carriage_return(line: Column) -> Column:
     """Remove one carriage return at the end of a line."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def parse_chat_line(line: Column) -> Column:
     """Struct (datetime, author, message) of a chat-log line; null when it does not match."""
     text = strip_carriage_return(line)
     pattern = F.lit(CHAT_LINE_PATTERN)
-    # DOTALL is off: a line holding a newline would not be one log line anyway.
     return F.when(
         F.regexp_like(text, pattern),
         F.struct(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from chorus import sql_fragments as sq
 from chorus.functions import moderation as fm
 from chorus.operators.ranking import top_k
 
@@ -119,3 +120,59 @@ def approx_authors_per_hour(comments: DataFrame, rsd: float = 0.01) -> DataFrame
     return (comments.where(F.col("username").isNotNull() & F.col("timestamp").isNotNull())
             .groupBy(F.date_trunc("hour", "timestamp").alias("hour_start"))
             .agg(F.approx_count_distinct("username", rsd).alias("authors")))
+
+
+# Reference SQL (DuckDB) of the activity queries over the chat_comments table.
+AUTHOR_ACTIVITY_SQL = f"""
+SELECT username, count(*)::BIGINT AS comments, count(DISTINCT comment)::BIGINT AS distinct_comments,
+       count_if({sq.flag('comment')})::BIGINT AS flagged,
+       min(timestamp) AS first_seen, max(timestamp) AS last_seen
+FROM chat_comments WHERE username IS NOT NULL GROUP BY username"""
+
+TOP_AUTHORS_SQL = """
+SELECT rank::INT AS rank, username, comments FROM (
+  SELECT username, count(*)::BIGINT AS comments,
+         row_number() OVER (ORDER BY count(*) DESC, username) AS rank
+  FROM chat_comments WHERE username IS NOT NULL GROUP BY username)
+WHERE rank <= 20"""
+
+COMMENTS_PER_MINUTE_SQL = """
+SELECT date_trunc('minute', timestamp) AS window_start,
+       date_trunc('minute', timestamp) + INTERVAL 1 MINUTE AS window_end,
+       count(*)::BIGINT AS comments
+FROM chat_comments WHERE timestamp IS NOT NULL GROUP BY 1, 2"""
+
+BUSIEST_SECONDS_SQL = """
+SELECT rank::INT AS rank, second, comments FROM (
+  SELECT timestamp AS second, count(*)::BIGINT AS comments,
+         row_number() OVER (ORDER BY count(*) DESC, timestamp) AS rank
+  FROM chat_comments WHERE timestamp IS NOT NULL GROUP BY timestamp)
+WHERE rank <= 10"""
+
+REPEATED_COMMENTS_SQL = """
+SELECT username, comment, count(*)::BIGINT AS copies, count(DISTINCT timestamp)::BIGINT AS distinct_times,
+       min(timestamp) AS first_seen, max(timestamp) AS last_seen
+FROM chat_comments WHERE username IS NOT NULL AND comment IS NOT NULL
+GROUP BY username, comment HAVING count(*) >= 2"""
+
+AUTHOR_SESSIONS_SQL = """
+WITH r AS (
+  SELECT username, timestamp,
+         CASE WHEN lag(timestamp) OVER w IS NULL
+                OR timestamp - lag(timestamp) OVER w >= INTERVAL 5 MINUTE THEN 1 ELSE 0 END AS start
+  FROM chat_comments WHERE username IS NOT NULL AND timestamp IS NOT NULL
+  WINDOW w AS (PARTITION BY username ORDER BY timestamp)),
+s AS (SELECT *, sum(start) OVER (PARTITION BY username ORDER BY timestamp
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM r)
+SELECT username, min(timestamp) AS session_start, max(timestamp) + INTERVAL 5 MINUTE AS session_end,
+       count(*)::BIGINT AS comments
+FROM s GROUP BY username, sid"""
+
+AUTHOR_DAY_PROFILE_SQL = f"""
+SELECT username, timestamp::DATE AS day, count(*)::BIGINT AS comments,
+       avg(sentiment_score::DOUBLE) AS mean_sentiment,
+       count_if({sq.flag('comment')})::BIGINT AS flagged,
+       count(DISTINCT date_trunc('hour', timestamp))::BIGINT AS active_hours,
+       min(timestamp) AS first_at, max(timestamp) AS last_at
+FROM {sq.sentiment_scores()} WHERE username IS NOT NULL AND timestamp IS NOT NULL
+GROUP BY username, timestamp::DATE"""

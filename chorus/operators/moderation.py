@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chorus import sql_fragments as sq
 from chorus.functions import moderation as fm
 
 
@@ -79,3 +80,40 @@ def sampled_hate_speech_metrics(comments: DataFrame, fraction: float = 0.01,
         (F.col("sampled_rows") / F.lit(fraction)).alias("est_total"),
         (F.col("_flagged") / F.lit(fraction)).alias("est_flagged"),
         (F.try_divide(F.col("_flagged"), F.col("sampled_rows")) * 100.0).alias("est_percentage"))
+
+
+# Reference SQL (DuckDB) of the moderation queries over the chat_comments table.
+HATE_SPEECH_FLAG_SQL = f"""
+SELECT username, comment, timestamp, {sq.flag('comment')} AS is_hate_speech FROM chat_comments"""
+
+FLAGGED_COMMENTS_SQL = f"""
+SELECT username, comment, timestamp FROM chat_comments WHERE {sq.flag('comment')}"""
+
+HATE_SPEECH_METRICS_SQL = f"""
+SELECT count(*)::BIGINT AS total_comments,
+       count_if({sq.flag('comment')})::BIGINT AS hate_speech_count,
+       round_even(count_if({sq.flag('comment')}) / nullif(count(*), 0) * 100.0, 2)
+         AS hate_speech_percentage
+FROM chat_comments"""
+
+WHOLE_WORD_METRICS_SQL = f"""
+WITH f AS (
+  SELECT {sq.flag('comment')} AS sub,
+         coalesce(len(list_intersect(regexp_extract_all({sq.lowered('comment')}, '\\p{{L}}+'),
+                                     [{sq.KEYWORD_LIST}])) > 0, false) AS word
+  FROM chat_comments)
+SELECT count(*)::BIGINT AS total_comments, count_if(sub)::BIGINT AS substring_flagged,
+       count_if(word)::BIGINT AS word_flagged, count_if(sub AND word)::BIGINT AS both
+FROM f"""
+
+KEYWORD_HITS_SQL = f"""
+SELECT k.keyword, count(c.comment)::BIGINT AS comments
+FROM (SELECT unnest([{sq.KEYWORD_LIST}]) AS keyword) k
+LEFT JOIN chat_comments c ON contains({sq.lowered('c.comment')}, k.keyword)
+GROUP BY k.keyword"""
+
+HATE_SPEECH_BY_MINUTE_SQL = f"""
+SELECT date_trunc('minute', timestamp) AS window_start, count(*)::BIGINT AS comments,
+       count_if({sq.flag('comment')})::BIGINT AS flagged,
+       round_even(count_if({sq.flag('comment')}) / count(*) * 100.0, 2) AS hate_speech_percentage
+FROM chat_comments WHERE timestamp IS NOT NULL GROUP BY 1"""

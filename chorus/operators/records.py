@@ -91,3 +91,21 @@ def chat_log_records(lines: DataFrame) -> DataFrame:
     parsed = rec.parse_chat_line(F.col("value")).alias("p")
     return (lines.select(parsed).where(F.col("p").isNotNull())
             .select("p.datetime", "p.author", "p.message"))
+
+
+# Reference SQL (DuckDB) of the record queries.
+CHAT_FEED_SQL = "SELECT datetime, author.name AS author, message FROM chat_items"
+
+CHAT_LOG_IMPORT_SQL = r"""
+SELECT s.d AS datetime, s.a AS author, s.m AS message FROM (
+  SELECT regexp_extract(line,
+           '(?s)^\[([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})\] (.*?): (.*)\z',
+           ['d', 'a', 'm']) AS s
+  FROM (SELECT regexp_replace(value, '\r\z', '') AS line FROM chat_log)
+  WHERE regexp_matches(line,
+           '(?s)^\[([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})\] (.*?): (.*)\z'))"""
+
+FORMAT_CHAT_LINE_SQL = """
+SELECT '[' || coalesce(strftime(timestamp, '%Y-%m-%d %H:%M:%S'), '') || '] '
+       || coalesce(username, '') || ': ' || coalesce(comment, '') AS line
+FROM chat_comments"""

@@ -90,7 +90,7 @@ def hourly_digest(comments: DataFrame, lexicon, k: int = 5) -> DataFrame:
     word_counts = (words.word_rows(timed, keep=("timestamp",))
                    .groupBy(F.date_trunc("hour", "timestamp").alias("hour_start"), "word")
                    .agg(F.count("*").alias("count")))
-    top = top_k_per_group(word_counts, ["hour_start"], words.RANK_ORDER, k)
+    top = top_k_per_group(word_counts, ["hour_start"], words.rank_order(), k)
     lists = top.groupBy("hour_start").agg(_word_list_agg().alias("top5"))
     out = per_hour.join(lists, "hour_start", "left")
     return out.select(

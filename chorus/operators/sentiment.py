@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chorus import sql_fragments as sq
 from chorus.functions import sentiment as fs
 from chorus.functions.text import letter_runs
 
@@ -95,7 +96,7 @@ def label_counts(scored: DataFrame) -> DataFrame:
 
 def sentiment_sample(scored: DataFrame, n: int = 10) -> DataFrame:
     """Any ``n`` scored rows without their time (the first in a fixed order)."""
-    return (scored.orderBy(F.col("timestamp").asc_nulls_first(), F.col("username").asc_nulls_first(),
+    return (scored.orderBy(F.col("timestamp").asc_nulls_last(), F.col("username").asc_nulls_first(),
                            F.col("comment").asc_nulls_first())
             .limit(n).select("username", "comment", "sentiment_score", "sentiment"))
 
@@ -132,3 +133,32 @@ def window_sentiment_aggs():
         F.count_if(F.col("sentiment") == "negative").alias("negative"),
     ]
 
+
+
+# Reference SQL (DuckDB) of the sentiment queries over chat_comments and lexicon.
+SENTIMENT_SCORES_SQL = f"""
+SELECT username, comment, timestamp, sentiment_score, sentiment FROM {sq.sentiment_scores()}"""
+
+SENTIMENT_DISTRIBUTION_SQL = f"""
+SELECT sentiment, count(*)::BIGINT AS count FROM {sq.sentiment_scores()} GROUP BY sentiment"""
+
+AUTHOR_SENTIMENT_SQL = f"""
+SELECT username, count(*)::BIGINT AS comments, avg(sentiment_score::DOUBLE) AS mean_score,
+       count_if(sentiment = 'positive')::BIGINT AS positive,
+       count_if(sentiment = 'negative')::BIGINT AS negative
+FROM {sq.sentiment_scores()} WHERE username IS NOT NULL GROUP BY username"""
+
+SENTIMENT_FLAG_CROSSTAB_SQL = f"""
+SELECT sentiment, {sq.flag('comment')} AS is_hate_speech, count(*)::BIGINT AS comments
+FROM {sq.sentiment_scores()} GROUP BY 1, 2"""
+
+SENTIMENT_BY_MINUTE_SQL = f"""
+SELECT date_trunc('minute', timestamp) AS window_start, count(*)::BIGINT AS comments,
+       avg(sentiment_score::DOUBLE) AS mean_score,
+       count_if(sentiment = 'positive')::BIGINT AS positive,
+       count_if(sentiment = 'neutral')::BIGINT AS neutral,
+       count_if(sentiment = 'negative')::BIGINT AS negative
+FROM {sq.sentiment_scores()} WHERE timestamp IS NOT NULL GROUP BY 1"""
+
+SQL_FUNCTIONS_SQL = f"""
+SELECT comment, sentiment_score, {sq.flag('comment')} AS is_hate_speech FROM {sq.sentiment_scores()}"""

@@ -44,7 +44,7 @@ def length_quantiles(comments: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 def comment_sample(comments: DataFrame, n: int = 10) -> DataFrame:
     """Any ``n`` rows, chosen as the first in a fixed order (a per-task top-n)."""
-    return (comments.orderBy(F.col("timestamp").asc_nulls_first(),
+    return (comments.orderBy(F.col("timestamp").asc_nulls_last(),
                              F.col("username").asc_nulls_first(),
                              F.col("comment").asc_nulls_first())
             .limit(n).select("username", "comment", "timestamp"))
@@ -53,3 +53,18 @@ def comment_sample(comments: DataFrame, n: int = 10) -> DataFrame:
 def iso_times(comments: DataFrame) -> DataFrame:
     """Each time with its ISO-8601 text."""
     return comments.select("timestamp", iso_timestamp(F.col("timestamp")).alias("iso"))
+
+
+# Reference SQL (DuckDB) of the statistics over the chat_comments table.
+TOTAL_COMMENTS_SQL = "SELECT count(*)::BIGINT AS total FROM chat_comments"
+
+COMMENT_LENGTH_SQL = "SELECT comment, length(comment)::INT AS length FROM chat_comments"
+
+COMMENT_LENGTH_STATS_SQL = """
+SELECT count(*)::BIGINT AS count, avg(length(comment))::DOUBLE AS mean,
+       stddev_samp(length(comment))::DOUBLE AS stddev,
+       min(length(comment))::INT AS min, max(length(comment))::INT AS max
+FROM chat_comments"""
+
+ISO_TIMESTAMP_SQL = """
+SELECT timestamp, strftime(timestamp, '%Y-%m-%dT%H:%M:%S') AS iso FROM chat_comments"""

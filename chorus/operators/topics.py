@@ -56,3 +56,30 @@ def delivery_lag(rows: DataFrame, late_after_s: float = 30.0) -> DataFrame:
         F.avg("lag").alias("mean_lag_s"),
         F.max("lag").alias("max_lag_s"),
         F.count_if(F.col("lag") > late_after_s).alias("late_records"))
+
+
+# Reference SQL (DuckDB) of the topic queries over the topic_records table.
+TOPIC_PARTITION_STATS_SQL = """
+SELECT topic, partition, count(*)::BIGINT AS records, min("offset") AS first_offset,
+       max("offset") AS last_offset, min(timestamp) AS first_time, max(timestamp) AS last_time,
+       count_if(value IS NULL)::BIGINT AS null_values
+FROM topic_records GROUP BY topic, partition"""
+
+DUPLICATE_PAYLOADS_SQL = """
+SELECT topic, partition, decode(value) AS payload, count(*)::BIGINT AS copies,
+       min("offset") AS first_offset, max("offset") AS last_offset
+FROM topic_records WHERE value IS NOT NULL
+GROUP BY topic, partition, value HAVING count(*) >= 2"""
+
+TOPIC_DIVERGENCE_SQL = """
+SELECT decode(value) AS payload, count_if(topic = 'comments-raw')::BIGINT AS raw_copies,
+       count_if(topic = 'comments-batch')::BIGINT AS batch_copies
+FROM topic_records WHERE value IS NOT NULL AND topic IN ('comments-raw', 'comments-batch')
+GROUP BY value HAVING count_if(topic = 'comments-raw') <> count_if(topic = 'comments-batch')"""
+
+DECODE_PAYLOAD_SQL = """
+SELECT topic, partition, "offset", decode(value) AS json_string FROM topic_records"""
+
+TOPIC_SCAN_SQL = """
+SELECT key, value, topic, partition, "offset", timestamp, timestampType
+FROM topic_records WHERE topic = 'comments-batch'"""

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chorus import sql_fragments as sq
 from chorus.functions import text as ft
 from chorus.operators.ranking import rank_globally, top_k, top_k_per_group
 
-RANK_ORDER = [F.col("count").desc(), F.col("word").asc()]
+def rank_order():
+    """Word rank order: count descending, then word ascending (code-point order)."""
+    return [F.col("count").desc(), F.col("word").asc()]
 
 
 def tokens(comments: DataFrame, comment: str = "comment") -> DataFrame:
@@ -43,12 +46,12 @@ def case_folded_word_counts(comments: DataFrame, comment: str = "comment") -> Da
 
 def word_ranking(counts: DataFrame) -> DataFrame:
     """The whole vocabulary in rank order: count descending, then word."""
-    return rank_globally(counts, RANK_ORDER).select("word", "count", "rank")
+    return rank_globally(counts, rank_order()).select("word", "count", "rank")
 
 
 def top_words(counts: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most frequent words with rank 1..k."""
-    return top_k(counts, RANK_ORDER, k).select("rank", "word", "count")
+    return top_k(counts, rank_order(), k).select("rank", "word", "count")
 
 
 def trending_words(comments: DataFrame, k: int = 5, minutes: int = 1) -> DataFrame:
@@ -59,7 +62,7 @@ def trending_words(comments: DataFrame, k: int = 5, minutes: int = 1) -> DataFra
               .agg(F.count("*").alias("count"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "word", "count"))
-    ranked = top_k_per_group(counts, ["window_start"], RANK_ORDER, k)
+    ranked = top_k_per_group(counts, ["window_start"], rank_order(), k)
     return ranked.select("window_start", "window_end", F.col("rank").cast("int"), "word", "count")
 
 
@@ -85,7 +88,7 @@ def sliding_trending_words(comments: DataFrame, k: int = 5, size_minutes: int =
     start = F.timestamp_seconds(F.unix_seconds(F.col("bucket")) - F.col("back") * slide_s)
     counts = (spread.groupBy(start.alias("window_start"), "word")
               .agg(F.sum("n").alias("count")))
-    ranked = top_k_per_group(counts, ["window_start"], RANK_ORDER, k)
+    ranked = top_k_per_group(counts, ["window_start"], rank_order(), k)
     end = F.timestamp_seconds(F.unix_seconds(F.col("window_start")) + size_minutes * 60)
     return ranked.select("window_start", end.alias("window_end"), F.col("rank").cast("int"),
                          "word", "count")
@@ -131,3 +134,73 @@ def shortcode_counts(comments: DataFrame) -> DataFrame:
     """Uses of each :short_code: emoji."""
     return (comments.select(F.explode(ft.shortcodes(F.col("comment"))).alias("shortcode"))
             .groupBy("shortcode").agg(F.count("*").alias("uses")))
+
+
+# Reference SQL (DuckDB) of the word queries over the chat_comments table.
+TOKENS_SQL = "SELECT unnest(string_split(comment, ' ')) AS word FROM chat_comments WHERE comment IS NOT NULL"
+
+WORDS_SQL = f"SELECT word FROM {sq.words_of('chat_comments')}"
+
+WORD_COUNTS_SQL = f"SELECT word, count(*)::BIGINT AS count FROM {sq.words_of('chat_comments')} GROUP BY word"
+
+WORD_RANKING_SQL = f"""
+SELECT word, count, row_number() OVER (ORDER BY count DESC, word)::BIGINT AS rank
+FROM ({WORD_COUNTS_SQL}) ORDER BY rank"""
+
+TOP_WORDS_SQL = f"SELECT rank, word, count FROM ({WORD_RANKING_SQL}) WHERE rank <= 20"
+
+CASE_FOLDED_WORD_COUNTS_SQL = f"""
+SELECT w AS word, count(*)::BIGINT AS count FROM (
+  SELECT {sq.lowered("t")} AS w FROM (
+    SELECT unnest(string_split(comment, ' ')) AS t FROM chat_comments WHERE comment IS NOT NULL))
+WHERE {sq.is_word('w')} GROUP BY w"""
+
+MENTION_COUNTS_SQL = r"""
+SELECT handle, count(*)::BIGINT AS mentions FROM (
+  SELECT unnest(regexp_extract_all(comment, '@([\p{L}\p{Nd}_]+)', 1)) AS handle
+  FROM chat_comments WHERE comment IS NOT NULL)
+GROUP BY handle"""
+
+SHORTCODE_COUNTS_SQL = r"""
+SELECT shortcode, count(*)::BIGINT AS uses FROM (
+  SELECT unnest(regexp_extract_all(comment, ':[a-z0-9_+\-]+:')) AS shortcode
+  FROM chat_comments WHERE comment IS NOT NULL)
+GROUP BY shortcode"""
+
+TRENDING_WORDS_BATCH_SQL = f"""
+SELECT window_start, window_start + INTERVAL 1 MINUTE AS window_end, rank::INT AS rank, word, count
+FROM (
+  SELECT window_start, word, count,
+         row_number() OVER (PARTITION BY window_start ORDER BY count DESC, word) AS rank
+  FROM (SELECT date_trunc('minute', timestamp) AS window_start, word, count(*)::BIGINT AS count
+        FROM {sq.words_of('(SELECT * FROM chat_comments WHERE timestamp IS NOT NULL)', 'timestamp')}
+        GROUP BY ALL))
+WHERE rank <= 5"""
+
+SLIDING_TRENDING_WORDS_SQL = f"""
+SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, rank::INT AS rank, word, count
+FROM (
+  SELECT window_start, word, count,
+         row_number() OVER (PARTITION BY window_start ORDER BY count DESC, word) AS rank
+  FROM (SELECT date_trunc('minute', timestamp) - to_minutes(back) AS window_start, word,
+               count(*)::BIGINT AS count
+        FROM {sq.words_of('(SELECT * FROM chat_comments WHERE timestamp IS NOT NULL)', 'timestamp')},
+             range(0, 5) AS r(back)
+        GROUP BY ALL))
+WHERE rank <= 5"""
+
+WORD_COOCCURRENCE_SQL = f"""
+WITH c AS (SELECT row_number() OVER () AS rid, comment FROM chat_comments WHERE comment IS NOT NULL),
+w AS (SELECT DISTINCT rid, word FROM {sq.words_of('c', 'rid')})
+SELECT a.word AS word_a, b.word AS word_b, count(*)::BIGINT AS comments
+FROM w a JOIN w b ON a.rid = b.rid AND a.word < b.word
+GROUP BY ALL HAVING count(*) >= 5"""
+
+NEW_WORDS_BY_DAY_SQL = f"""
+WITH d AS (
+  SELECT word, timestamp::DATE AS day, count(*) AS n
+  FROM {sq.words_of('(SELECT * FROM chat_comments WHERE timestamp IS NOT NULL)', 'timestamp')}
+  GROUP BY ALL)
+SELECT word, min(day) AS first_day, arg_min(n, day)::BIGINT AS first_day_count,
+       sum(n)::BIGINT AS total_count, count(*)::BIGINT AS days_used
+FROM d GROUP BY word"""

@@ -69,7 +69,7 @@ def batch_job(spark: SparkSession, topics: Topics, lexicon: DataFrame, out_root:
     lex = mapping if mapping is not None else lexicon
     files.write_parquet(sentiment.score_comments(processed, lex), out.sentiment)
 
-    counts = words.word_counts(processed).orderBy(*words.RANK_ORDER)
+    counts = words.word_counts(processed).orderBy(*words.rank_order())
     files.write_parquet(counts, out.word_counts)
 
     doc = report.batch_report(processed, lex)

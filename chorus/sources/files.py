@@ -23,13 +23,33 @@ def read_chat_items(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
     return reader.json(path) if fmt == "json" else reader.parquet(path)
 
 
+def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """A file stream watches a folder: for a single file, its folder and a name filter."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        return hpath.getParent().toString(), hpath.getName()
+    return path, None
+
+
+def stream_reader(spark: SparkSession, schema: str, path: str,
+                  max_files_per_trigger: int | None = None):
+    """A file stream reader with a fixed schema, and the folder it should load."""
+    folder, name = stream_location(spark, path)
+    reader = spark.readStream.schema(schema)
+    if name is not None:
+        reader = reader.option("pathGlobFilter", name)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader, folder
+
+
 def read_chat_items_stream(spark: SparkSession, path: str, fmt: str = "parquet",
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed chat-item files as a stream, with the chat item schema."""
-    reader = spark.readStream.schema(schemas.CHAT_ITEM)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.json(path) if fmt == "json" else reader.parquet(path)
+    reader, folder = stream_reader(spark, schemas.CHAT_ITEM, path, max_files_per_trigger)
+    return reader.json(folder) if fmt == "json" else reader.parquet(folder)
 
 
 def read_chat_log(spark: SparkSession, path: str, fmt: str = "text") -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chorus import schemas
+from chorus.sources.files import stream_reader
 
 
 @dataclass(frozen=True)
@@ -80,10 +81,8 @@ def read_topic_stream(spark: SparkSession, topics: Topics, topic: str,
     if topics.servers is not None:
         return (spark.readStream.format("kafka")
                 .options(**kafka_stream_options(topics.servers, topic, topics.options)).load())
-    reader = spark.readStream.schema(schemas.TOPIC_ROW)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(topics.path).where(F.col("topic") == F.lit(topic))
+    reader, folder = stream_reader(spark, schemas.TOPIC_ROW, topics.path, max_files_per_trigger)
+    return reader.parquet(folder).where(F.col("topic") == F.lit(topic))
 
 
 def write_topics(records: DataFrame, topics: Topics) -> None:

@@ -26,7 +26,7 @@ from chorus.functions import text as ft
 from chorus.operators import records
 from chorus.operators.ranking import top_k_per_group
 from chorus.operators.sentiment import window_sentiment_aggs
-from chorus.operators.words import RANK_ORDER
+from chorus.operators.words import rank_order
 from chorus.sources.files import read_chat_items_stream
 from chorus.sources.topics import Topics, read_topic_stream
 from chorus.streaming import upsert
@@ -133,7 +133,7 @@ def trending_words(stream: DataFrame, sink: str, checkpoint: str, k: int = 5,
     counts = window_word_counts(stream)
 
     def rank_batch(batch: DataFrame, batch_id: int) -> None:
-        ranked = top_k_per_group(batch, ["window_start"], RANK_ORDER, k)
+        ranked = top_k_per_group(batch, ["window_start"], rank_order(), k)
         out = ranked.select("window_start", "window_end", "word", "count",
                             F.col("rank").cast("int").alias("rank"))
         out.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
