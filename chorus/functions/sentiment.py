@@ -54,31 +54,32 @@ def lexicon_map_sql(lexicon: Mapping[str, int]) -> str:
 def score_sql(text_sql: str, lexicon: Mapping[str, int],
               intensifiers: Iterable[str] = INTENSIFIERS,
               negators: Iterable[str] = NEGATORS) -> str:
-    """SQL text of the FLOAT sentiment score of the SQL expression ``text_sql``."""
+    """SQL text of the FLOAT sentiment score of the SQL expression ``text_sql``.
+
+    Most tokens are not in the lexicon, so each token is first tested against
+    the lexicon words as a hashed IN-set; only hits pay for the map lookup.
+    """
     lex = lexicon_map_sql(lexicon)
+    words = _in_list(sorted(lexicon)) if lexicon else "(NULL)"
     intens = _in_list(intensifiers)
     negs = _in_list(negators)
     hit = (
-        f"CASE WHEN try_element_at(lex_, t_) IS NULL THEN NULL ELSE "
-        f"least(greatest(try_element_at(lex_, t_)"
+        f"CASE WHEN t_ IN {words} THEN "
+        f"least(greatest(element_at({lex}, t_)"
         f" * (CASE WHEN get(toks_, i_ - 1) IN {intens} THEN 13 ELSE 10 END)"
         f" * (CASE WHEN get(toks_, i_ - 1) IN {negs}"
         f" OR (get(toks_, i_ - 1) IN {intens} AND get(toks_, i_ - 2) IN {negs})"
         f" THEN -5 ELSE 10 END), -{HIT_LIMIT}), {HIT_LIMIT}) END"
     )
+    hits = f"filter(transform(toks_, (t_, i_) -> {hit}), h_ -> h_ IS NOT NULL)"
     per_text = (
-        f"aggregate(transform(toks_, (t_, i_) -> {hit}), "
-        f"named_struct('s', 0L, 'n', 0L), "
-        f"(acc_, h_) -> CASE WHEN h_ IS NULL THEN acc_ "
-        f"ELSE named_struct('s', acc_.s + h_, 'n', acc_.n + 1L) END, "
-        f"acc_ -> CASE WHEN acc_.n = 0 THEN CAST(0.0 AS FLOAT) "
-        f"ELSE CAST(acc_.s / ({HIT_LIMIT}.0D * acc_.n) AS FLOAT) END)"
+        f"transform(array({hits}), hs_ -> CASE WHEN size(hs_) = 0 THEN CAST(0.0 AS FLOAT) "
+        f"ELSE CAST(aggregate(hs_, 0L, (a_, h_) -> a_ + h_) / ({HIT_LIMIT}.0D * size(hs_)) AS FLOAT) "
+        f"END)[0]"
     )
-    # Bind the token array and the lexicon once, then score.
     bound = (
-        f"transform(array(struct(regexp_extract_all(lower({text_sql}), '\\\\p{{L}}+', 0) AS toks, "
-        f"{lex} AS lex)), b_ -> transform(array(b_.toks), toks_ -> "
-        f"transform(array(b_.lex), lex_ -> {per_text})[0])[0])[0]"
+        f"transform(array(regexp_extract_all(lower({text_sql}), '\\\\p{{L}}+', 0)), "
+        f"toks_ -> {per_text})[0]"
     )
     return f"coalesce({bound}, CAST(0.0 AS FLOAT))"
 

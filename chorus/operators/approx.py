@@ -33,8 +33,8 @@ def _misra_gries(counters: int):
                 # Subtract the (counters+1)-th largest count from all and drop the rest.
                 cut = sorted(kept.values(), reverse=True)[counters]
                 kept = {w: c - cut for w, c in kept.items() if c > cut}
-        yield pd.DataFrame({"word": list(kept.keys()), "n": list(kept.values())},
-                           columns=["word", "n"]).astype({"n": "int64"})
+        yield pd.DataFrame({"word": pd.Series(list(kept.keys()), dtype=object),
+                            "n": pd.Series(list(kept.values()), dtype="int64")})
     return summarize
 
 

@@ -29,12 +29,12 @@ def _comments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _lexicon(spark: SparkSession, root: str) -> DataFrame:
-    return files.read_table(spark, root, "lexicon")
+    return spark.read.parquet(files.table_path(root, "lexicon"))
 
 
 def _topic_rows(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return read_topic_rows(spark, files.table_path(root, "topic_records"))
+    return files.spread(read_topic_rows(spark, files.table_path(root, "topic_records")))
 
 
 def _topics(root: str) -> Topics:
@@ -43,7 +43,7 @@ def _topics(root: str) -> Topics:
 
 def _items(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return files.read_chat_items(spark, files.table_path(root, "chat_items"))
+    return files.spread(files.read_chat_items(spark, files.table_path(root, "chat_items")))
 
 
 # --- topics and records -------------------------------------------------------

@@ -13,8 +13,23 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A Parquet table of a data folder."""
-    return spark.read.parquet(table_path(root, name))
+    """A Parquet table of a data folder, spread over the cores if it is read in few splits."""
+    return spread(spark.read.parquet(table_path(root, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a narrow input over all cores; large inputs pass through untouched.
+
+    A table stored as one or two Parquet row groups is scanned by one or two
+    tasks, which would then do all per-row work (regexes, scoring) alone.
+    When the scan has fewer splits than the session has cores, one cheap
+    shuffle of the raw rows spreads it; a large table already has many splits
+    and is never shuffled here.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_chat_items(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

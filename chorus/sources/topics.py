@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chorus import schemas
-from chorus.sources.files import stream_reader
+from chorus.sources.files import spread, stream_reader
 
 
 @dataclass(frozen=True)
@@ -63,11 +63,17 @@ def kafka_write_options(servers: str, extra: dict | None = None) -> dict:
 
 
 def read_topic(spark: SparkSession, topics: Topics, topic: str) -> DataFrame:
-    """One whole topic as a bounded table of topic rows, read once."""
+    """One whole topic as a bounded table of topic rows, read once.
+
+    A topic with fewer partitions than the session has cores (the batch topic
+    has one) is split further: Kafka reads use ``minPartitions``, file-backed
+    topics are spread after the scan.
+    """
     if topics.servers is not None:
+        opts = {"minPartitions": str(spark.sparkContext.defaultParallelism), **topics.options}
         return (spark.read.format("kafka")
-                .options(**kafka_batch_options(topics.servers, topic, topics.options)).load())
-    return read_topic_rows(spark, topics.path).where(F.col("topic") == F.lit(topic))
+                .options(**kafka_batch_options(topics.servers, topic, opts)).load())
+    return spread(read_topic_rows(spark, topics.path).where(F.col("topic") == F.lit(topic)))
 
 
 def read_topic_rows(spark: SparkSession, path: str) -> DataFrame:
