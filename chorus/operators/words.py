@@ -25,8 +25,13 @@ def keep_words(toks: DataFrame) -> DataFrame:
 
 
 def word_rows(comments: DataFrame, comment: str = "comment", keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per word occurrence, with the ``keep`` columns of its comment."""
-    return comments.select(*keep, F.explode(ft.words(F.col(comment))).alias("word"))
+    """One row per word occurrence, with the ``keep`` columns of its comment.
+
+    Tokens are exploded first and tested by a plain filter, which stays in
+    generated code (a lambda over the token array would be interpreted).
+    """
+    toks = comments.select(*keep, F.explode(ft.split_tokens(F.col(comment))).alias("word"))
+    return toks.where(ft.is_word(F.col("word")))
 
 
 def word_counts(comments: DataFrame, comment: str = "comment") -> DataFrame:

@@ -43,7 +43,7 @@ def chat_log_job(spark: SparkSession, items: DataFrame, log_dir: str) -> DataFra
                    if p.rsplit("/", 1)[-1].startswith("part-"))
     if not added:
         return spark.createDataFrame([], "value string")
-    whole = spark.read.option("wholetext", "true").text(added)
-    body = F.regexp_replace(F.col("value"), "\n$", "")
+    whole = spark.read.text(added, wholetext=True)
+    body = F.regexp_replace(F.col("value"), "\n\\z", "")
     return (whole.where(F.length("value") > 0)
             .select(F.explode(F.split(body, "\n(?=\\[)", -1)).alias("value")))

@@ -22,11 +22,10 @@ from pyspark.sql.streaming import StreamingQuery
 from chorus import schemas
 from chorus.functions import moderation as fm
 from chorus.functions import sentiment as fs
-from chorus.functions import text as ft
 from chorus.operators import records
 from chorus.operators.ranking import top_k_per_group
 from chorus.operators.sentiment import window_sentiment_aggs
-from chorus.operators.words import rank_order
+from chorus.operators.words import rank_order, word_rows
 from chorus.sources.files import read_chat_items_stream
 from chorus.sources.topics import Topics, read_topic_stream
 from chorus.streaming import upsert
@@ -109,7 +108,7 @@ def window_word_counts(stream: DataFrame, watermark: str | None = WATERMARK) ->
     timed = stream.where(F.col("timestamp").isNotNull())
     if watermark:
         timed = timed.withWatermark("timestamp", watermark)
-    rows = timed.select("timestamp", F.explode(ft.words(F.col("comment"))).alias("word"))
+    rows = word_rows(timed, keep=("timestamp",))
     return (rows.groupBy(F.window("timestamp", WINDOW).alias("w"), "word")
             .agg(F.count("*").alias("count"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
@@ -118,7 +117,7 @@ def window_word_counts(stream: DataFrame, watermark: str | None = WATERMARK) ->
 
 def running_word_counts(stream: DataFrame) -> DataFrame:
     """Running count of every word over the whole stream (state grows with the vocabulary)."""
-    rows = stream.select(F.explode(ft.words(F.col("comment"))).alias("word"))
+    rows = word_rows(stream)
     return rows.groupBy("word").agg(F.count("*").alias("count"))
 
 
