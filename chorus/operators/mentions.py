@@ -54,13 +54,16 @@ def components(comments: DataFrame, max_rounds: int = 200) -> DataFrame:
     return labels.select("node", F.col("label").alias("component"))
 
 
-def pagerank(comments: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_rounds: int = 200) -> DataFrame:
+def pagerank(comments: DataFrame, damping: float = 0.85, max_rounds: int = 300) -> DataFrame:
     """PageRank of the directed mention graph (self-mentions left out).
 
     Rank mass of nodes without out-edges is spread evenly over all nodes, so
-    ranks always sum to 1. Rounds stop when the total absolute change falls
-    below ``tol``.
+    ranks always sum to 1. Each round is one join and one aggregate; its ranks
+    are checkpointed to the shared folder (which keeps the plan from growing
+    round by round), and one small aggregate over them returns both the total
+    change and the next round's dangling mass. Rounds stop when the total
+    absolute change is so small that every rank is within 1e-4 (relative) of
+    the fixed point.
     """
     spark = comments.sparkSession
     shared_dir(spark)
@@ -74,22 +77,28 @@ def pagerank(comments: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     n = graph.count()
     if n == 0:
         return graph.select("node", F.lit(None).cast("double").alias("rank"), "in_degree", "out_degree")
-    ranks = graph.select("node", "out_degree", F.lit(1.0 / n).alias("rank")).checkpoint()
-    wedges = edges.join(out_deg.withColumnRenamed("node", "src"), "src")
+    # The error left after stopping is at most change * damping / (1 - damping);
+    # every rank is at least (1 - damping) / n.
+    tol = 1e-4 * (1.0 - damping) ** 2 / (damping * n)
+    wedges = edges.join(out_deg.withColumnRenamed("node", "src"), "src").select(
+        "src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("share")).checkpoint()
+    ranks = graph.select("node", "out_degree", F.lit(1.0 / n).alias("rank"))
+    dangling = graph.where(F.col("out_degree") == 0).count() / n
     for _ in range(max_rounds):
-        dangling = ranks.where(F.col("out_degree") == 0).agg(F.sum("rank")).first()[0] or 0.0
         contrib = (wedges.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
                    .groupBy(F.col("dst").alias("node"))
-                   .agg(F.sum(F.col("rank") / F.col("out_degree")).alias("inflow")))
+                   .agg(F.sum(F.col("rank") * F.col("share")).alias("inflow")))
         base = (1.0 - damping) / n + damping * dangling / n
         new = (ranks.select("node", "out_degree", F.col("rank").alias("old"))
                .join(contrib, "node", "left")
                .select("node", "out_degree", "old",
-                       (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"))
-               .checkpoint())
-        delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
+                       (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank")))
+        new = new.checkpoint()
+        stats = new.agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
+                        F.sum(F.when(F.col("out_degree") == 0, F.col("rank"))).alias("dangling")).first()
         ranks = new.drop("old")
-        if delta is None or delta < tol:
+        dangling = stats["dangling"] or 0.0
+        if stats["delta"] is None or stats["delta"] < tol:
             break
     return (ranks.join(graph.select("node", "in_degree"), "node")
             .select("node", "rank", "in_degree", "out_degree"))

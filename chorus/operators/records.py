@@ -109,3 +109,16 @@ FORMAT_CHAT_LINE_SQL = """
 SELECT '[' || coalesce(strftime(timestamp, '%Y-%m-%d %H:%M:%S'), '') || '] '
        || coalesce(username, '') || ': ' || coalesce(comment, '') AS line
 FROM chat_comments"""
+
+WIRE_TIME_SQL = r"""CASE WHEN regexp_full_match(datetime,
+    '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+  THEN try_strptime(datetime, '%Y-%m-%d %H:%M:%S') END"""
+
+PARSE_TIMESTAMP_SQL = f"SELECT datetime, {WIRE_TIME_SQL} AS timestamp FROM chat_items"
+
+CHAT_ITEM_VALIDATION_SQL = f"""
+SELECT datetime, author.name AS author, message,
+       CASE WHEN ({WIRE_TIME_SQL}) IS NULL THEN 'no_time'
+            WHEN author.name IS NULL THEN 'no_author'
+            WHEN message IS NULL THEN 'no_message' END AS reason
+FROM chat_items"""

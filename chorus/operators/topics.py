@@ -83,3 +83,21 @@ SELECT topic, partition, "offset", decode(value) AS json_string FROM topic_recor
 TOPIC_SCAN_SQL = """
 SELECT key, value, topic, partition, "offset", timestamp, timestampType
 FROM topic_records WHERE topic = 'comments-batch'"""
+
+DELIVERY_LAG_STATS_SQL = r"""
+WITH t AS (
+  SELECT topic, timestamp AS created,
+         try(json_extract_string(decode(value), '$.datetime')) AS d
+  FROM topic_records
+  WHERE value IS NOT NULL AND try(json_type(decode(value))) = 'OBJECT'),
+p AS (
+  SELECT topic, created,
+         CASE WHEN regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+              THEN try_strptime(d, '%Y-%m-%d %H:%M:%S') END AS comment_time
+  FROM t),
+l AS (
+  SELECT topic, (epoch_us(created) - epoch_us(comment_time::TIMESTAMPTZ)) / 1e6 AS lag
+  FROM p WHERE comment_time IS NOT NULL)
+SELECT topic, count(*)::BIGINT AS timed_records, avg(lag) AS mean_lag_s, max(lag) AS max_lag_s,
+       count_if(lag > 30)::BIGINT AS late_records
+FROM l GROUP BY topic"""

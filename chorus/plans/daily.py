@@ -64,3 +64,10 @@ def merged_word_counts(spark: SparkSession, table: str) -> DataFrame:
     """The running word-count table: each word's count summed over every kept day."""
     return (spark.read.parquet(table).groupBy("word")
             .agg(F.sum("count").cast("bigint").alias("count")))
+
+
+# Reference SQL (DuckDB): the day table and the merged counts equal one full pass.
+DAILY_PROCESSED_SQL = """
+SELECT username, comment, timestamp, timestamp::DATE AS day FROM chat_comments"""
+
+MERGED_WORD_COUNTS_SQL = words.WORD_COUNTS_SQL

@@ -6,6 +6,7 @@ import pytest
 
 from chorus import queries as q
 from chorus.operators import activity, moderation, records, sentiment, stats, topics, words
+from chorus.plans import daily
 from conftest import data_dir
 from compare import assert_same
 
@@ -16,6 +17,11 @@ CASES = [
     (q.duplicate_payloads, topics.DUPLICATE_PAYLOADS_SQL),
     (q.topic_divergence, topics.TOPIC_DIVERGENCE_SQL),
     (q.chat_feed_ingest, records.CHAT_FEED_SQL),
+    (q.parse_timestamp_query, records.PARSE_TIMESTAMP_SQL),
+    (q.chat_item_validation, records.CHAT_ITEM_VALIDATION_SQL),
+    (q.delivery_lag_stats, topics.DELIVERY_LAG_STATS_SQL),
+    (q.daily_processed_backfill, daily.DAILY_PROCESSED_SQL),
+    (q.daily_word_counts_merge, daily.MERGED_WORD_COUNTS_SQL),
     (q.chat_log_import, records.CHAT_LOG_IMPORT_SQL),
     (q.format_chat_line, records.FORMAT_CHAT_LINE_SQL),
     (q.iso_timestamp, stats.ISO_TIMESTAMP_SQL),
