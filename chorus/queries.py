@@ -545,3 +545,43 @@ def serving_upsert(spark: SparkSession, root: str) -> DataFrame:
     _await(jobs.upsert_counts(counts, table, ckpt))
     return upsert.current(spark, table, ["window_start", "word"]).select(
         "window_start", "window_end", "word", "count")
+
+
+# --- the batch job's datasets, one at a time -------------------------------------
+
+def raw_json_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed batch-topic records written as JSON lines (nulls kept) and read back."""
+    out = run_dir(spark, "raw")
+    rows = read_topic(spark, _topics(root), schemas.BATCH_TOPIC)
+    files.write_json(records.parse_payloads(rows, keep=()), out)
+    return spark.read.schema(schemas.WIRE_RECORD).json(out)
+
+
+def processed_parquet_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Processed comments of the batch topic written as Parquet and read back."""
+    out = run_dir(spark, "processed")
+    rows = read_topic(spark, _topics(root), schemas.BATCH_TOPIC)
+    files.write_parquet(records.processed_from_topic(rows, keep=()), out)
+    return spark.read.parquet(out)
+
+
+def sentiment_parquet_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Scored comments written as Parquet and read back."""
+    out = run_dir(spark, "sentiment_analysis")
+    files.write_parquet(sentiment_score(spark, root), out)
+    return spark.read.parquet(out)
+
+
+def word_counts_parquet_sink(spark: SparkSession, root: str) -> DataFrame:
+    """The whole vocabulary, most frequent first, written as Parquet and read back."""
+    out = run_dir(spark, "word_counts")
+    counts = words.word_counts(_comments(spark, root)).orderBy(*words.rank_order())
+    files.write_parquet(counts, out)
+    return spark.read.parquet(out)
+
+
+def report_json_sink(spark: SparkSession, root: str) -> DataFrame:
+    """The report row written as one JSON document (nulls kept) and read back."""
+    out = run_dir(spark, "results")
+    files.write_json(batch_report(spark, root).coalesce(1), out)
+    return spark.read.schema(schemas.REPORT).json(out)
