@@ -39,14 +39,17 @@ def _misra_gries(counters: int):
 
 
 def heavy_hitter_candidates(word_rows: DataFrame, counters: int = 2000) -> DataFrame:
-    """Words that may hold more than 1/(counters+1) of all tokens: a superset of them.
+    """At most ``counters`` words that include every word above 1/(counters+1) of all tokens.
 
-    Each task keeps a Misra-Gries summary of ``counters`` entries; the union of
-    the summaries (at most ``counters`` rows per task) holds every word above
-    that share in the whole input.
+    Each task keeps a Misra-Gries summary of ``counters`` entries. Summaries
+    are mergeable: adding their counts per word and keeping the ``counters``
+    largest sums is again a valid summary of the whole input, with the same
+    error bound. The result has at most ``counters`` rows however many tasks
+    ran, so it is safe to broadcast.
     """
     summaries = word_rows.select("word").mapInPandas(_misra_gries(counters), "word string, n long")
-    return summaries.select("word").distinct()
+    merged = summaries.groupBy("word").agg(F.sum("n").alias("n"))
+    return merged.orderBy(F.col("n").desc(), F.col("word")).limit(counters).select("word")
 
 
 def top_words(comments: DataFrame, k: int = 20, counters: int = 2000) -> DataFrame:
@@ -55,7 +58,7 @@ def top_words(comments: DataFrame, k: int = 20, counters: int = 2000) -> DataFra
     Candidates come from per-task Misra-Gries summaries (memory bounded by
     ``counters`` per task); the candidates' counts are then taken exactly in a
     second pass that keeps only tokens of candidate words (a broadcast set
-    of at most ``counters`` x tasks words). Any word with more than
+    of at most ``counters`` words). Any word with more than
     1/(counters+1) of all tokens is a candidate, so with 2000 counters every
     word above 0.05% of the tokens is found with its exact count.
     """

@@ -21,7 +21,18 @@ def script_name(java_name: str) -> str:
     return "_".join(part.capitalize() for part in java_name.split("_"))
 
 
+_TABLES: dict[str, tuple[np.ndarray, list[str]]] = {}
+
+
 def letter_scripts(spark: SparkSession) -> tuple[np.ndarray, list[str]]:
+    """The letter-to-script table of :func:`build_letter_scripts`, built once per application."""
+    app = spark.sparkContext.applicationId
+    if app not in _TABLES:
+        _TABLES[app] = build_letter_scripts(spark)
+    return _TABLES[app]
+
+
+def build_letter_scripts(spark: SparkSession) -> tuple[np.ndarray, list[str]]:
     """Script id of every letter code point (-1 for non-letters) and the id -> name list.
 
     The table is computed by a Spark job over all code points with the JVM's
