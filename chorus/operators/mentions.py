@@ -24,16 +24,21 @@ def mention_edges(comments: DataFrame) -> DataFrame:
 
 
 def components(comments: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Each node of the undirected mention graph with the least node of its group.
+    """Each node of the undirected mention graph with the least node of its group."""
+    return connected_components(mention_edges(comments), max_rounds)
+
+
+def connected_components(directed: DataFrame, max_rounds: int = 200) -> DataFrame:
+    """(node, component) for an edge table (src, dst): component = least node of its group.
 
     Min-label propagation with pointer jumping: each round a node takes the
     least label among itself and its neighbours, then the label of its label.
     Labels only decrease and always name a node of the same group, so the
-    fixed point gives every node the least node of its group.
+    fixed point gives every node the least node of its group. Hub nodes are
+    handled by Spark's skew-join splitting; each round is checkpointed.
     """
-    spark = comments.sparkSession
+    spark = directed.sparkSession
     shared_dir(spark)
-    directed = mention_edges(comments)
     edges = (directed.unionByName(directed.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
              .distinct().checkpoint())
     labels = edges.select(F.col("src").alias("node")).distinct() \
