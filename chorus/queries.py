@@ -379,6 +379,11 @@ def near_duplicate_comments(spark: SparkSession, root: str) -> DataFrame:
     return similar.near_duplicates(_comments(spark, root))
 
 
+def near_duplicate_fuzzy(spark: SparkSession, root: str) -> DataFrame:
+    """Clusters of similar comments (MinHash LSH) posted by several authors."""
+    return similar.fuzzy_near_duplicates(_comments(spark, root))
+
+
 def malformed_payload_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Records whose payload is not a comment record, written apart and read back."""
     from chorus.plans import quarantine
