@@ -98,6 +98,10 @@ def score(text: str, lexicon: Mapping[str, int]) -> Column:
     return F.expr(score_sql(f"`{text}`", lexicon))
 
 
+# Every label the scorer gives, in code-point order.
+LABELS = ("negative", "neutral", "positive")
+
+
 def label(score_col: Column) -> Column:
     """positive above 0.2, negative below -0.2, else neutral (score read as a double)."""
     s = score_col.cast("double")

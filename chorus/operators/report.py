@@ -8,6 +8,8 @@ from pyspark.sql.types import StructType
 
 from chorus import schemas
 from chorus.functions import moderation as fm
+from chorus.functions import sentiment as fs
+from chorus.functions.text import comment_length
 from chorus.functions.times import iso_timestamp
 from chorus.operators import moderation, sentiment, stats, words
 from chorus.operators.ranking import top_k_per_group
@@ -28,7 +30,12 @@ def _combine(parts: list[DataFrame], columns: list[str]) -> DataFrame:
 
 
 def batch_report(comments: DataFrame, lexicon) -> DataFrame:
-    """One row: samples, label counts, top 20 words, flag metrics and length statistics."""
+    """One row: samples, label counts, top 20 words, flag metrics and length statistics.
+
+    The label counts, flag metrics and length statistics come from one
+    aggregate over the scored rows (one scan, partial aggregation on each
+    task); the word list needs its own shuffle and the samples a per-task top-n.
+    """
     scored = sentiment.score_comments(comments, lexicon)
     sample = stats.comment_sample(comments).select(
         F.struct("username", "comment", iso_timestamp(F.col("timestamp")).alias("timestamp")).alias("s"))
@@ -36,21 +43,35 @@ def batch_report(comments: DataFrame, lexicon) -> DataFrame:
     samples = sentiment.sentiment_sample(scored).select(
         F.struct("username", "comment", "sentiment_score", "sentiment").alias("s")
     ).agg(F.array_sort(F.collect_list("s")).alias("sentiment_samples"))
-    dist = sentiment.label_counts(scored).agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct("sentiment", "count"))))
-        .alias("sentiment_distribution"))
     top = words.top_words(words.word_counts(comments), 20).agg(_word_list_agg().alias("top_words"))
-    metrics = moderation.hate_speech_metrics(comments).select(
-        F.struct("total_comments", "hate_speech_count", "hate_speech_percentage")
-        .alias("hate_speech_metrics"))
-    lengths = stats.length_stats(comments).select(
-        F.struct("count", "mean", "stddev", "min", "max").alias("comment_length_stats"))
     columns = ["processed_comments", "sentiment_samples", "sentiment_distribution", "top_words",
                "hate_speech_metrics", "comment_length_stats"]
-    out = _combine([processed, samples, dist, top, metrics, lengths], columns)
+    out = _combine([processed, samples, top, _scalar_metrics(scored)], columns)
     return out.to(StructType.fromDDL(schemas.REPORT))
 
 
+def _scalar_metrics(scored: DataFrame) -> DataFrame:
+    """Label counts, flag metrics and length statistics of scored rows in one aggregate."""
+    n = comment_length(F.col("comment"))
+    per_label = [F.count_if(F.col("sentiment") == F.lit(lab)).alias(f"_n_{lab}") for lab in fs.LABELS]
+    agg = scored.agg(
+        F.count("*").alias("total_comments"),
+        F.count_if(fm.flag(F.col("comment"))).alias("hate_speech_count"),
+        F.avg(n).alias("mean"), F.stddev_samp(n).alias("stddev"),
+        F.min(n).alias("min"), F.max(n).alias("max"),
+        *per_label)
+    entries = F.array(*[F.struct(F.lit(lab).alias("sentiment"), F.col(f"_n_{lab}").alias("count"))
+                        for lab in fs.LABELS])
+    occurring = F.filter(entries, lambda e: e["count"] > 0)
+    return agg.select(
+        F.map_from_entries(occurring).alias("sentiment_distribution"),
+        F.struct("total_comments", "hate_speech_count",
+                 moderation.percentage(F.col("hate_speech_count"), F.col("total_comments"))
+                 .alias("hate_speech_percentage")).alias("hate_speech_metrics"),
+        F.struct(F.col("total_comments").alias("count"), "mean", "stddev", "min", "max")
+        .alias("comment_length_stats"))
+
+
 def _word_list_agg() -> Column:
     """Aggregate: the (word, count) structs of a top-words frame, in rank order."""
     ordered = F.array_sort(F.collect_list(F.struct("rank", "word", "count")))
