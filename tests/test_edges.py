@@ -196,3 +196,26 @@ def test_validation_reasons(spark):
         schemas.CHAT_ITEM)
     got = [r.reason for r in records.validate_items(items).collect()]
     assert got == [None, "no_time", "no_author", "no_author", "no_message", None]
+
+
+def _brute_cooccurrence(texts, min_comments):
+    stop = {"the", "and", "a", "an", "to", "in", "it", "is", "that", "of", "for"}
+    counts = {}
+    for t in texts:
+        if t is None:
+            continue
+        ws = sorted({w for w in t.split(" ") if len(w) > 2 and w not in stop})
+        for i, a in enumerate(ws):
+            for b in ws[i + 1:]:
+                counts[(a, b)] = counts.get((a, b), 0) + 1
+    return {k: v for k, v in counts.items() if v >= min_comments}
+
+
+def test_cooccurrence_equals_brute_force(spark):
+    texts = ["red blue green", "red blue", "blue red red", "Red blue", "green red", None, "",
+             "red", "blue green red yellow", "the and for", "émoji ñandú red", "ñandú red émoji",
+             "blue  red", "red blue green", "yellow yellow"]
+    df = comments_df(spark, texts)
+    for k in (1, 2, 3, 4):
+        got = {(r.word_a, r.word_b): r.comments for r in words.cooccurrence(df, k).collect()}
+        assert got == _brute_cooccurrence(texts, k), k
