@@ -66,6 +66,23 @@ def hate_speech_by_minute(comments: DataFrame) -> DataFrame:
     return per.withColumn("hate_speech_percentage", percentage(F.col("flagged"), F.col("comments")))
 
 
+def author_flag_rate(comments: DataFrame) -> DataFrame:
+    """Per author (null authors form one group): rows, flagged rows, their
+    percentage and the time of the latest flagged row, to rank accounts for review.
+
+    One aggregate keyed by author; partial aggregation on each task means an
+    author writing a large share of all rows sends one row per task to the shuffle.
+    """
+    is_flagged = fm.flag(F.col("comment"))
+    per = comments.groupBy("username").agg(
+        F.count("*").alias("comments"),
+        F.count_if(is_flagged).alias("flagged"),
+        F.max(F.when(is_flagged, F.col("timestamp"))).alias("last_flagged_at"))
+    return per.select("username", "comments", "flagged",
+                      percentage(F.col("flagged"), F.col("comments")).alias("flagged_percentage"),
+                      "last_flagged_at")
+
+
 def sampled_hate_speech_metrics(comments: DataFrame, fraction: float = 0.01,
                                 seed: int | None = None) -> DataFrame:
     """Estimates of total, flagged and flagged percentage from a Bernoulli row sample.
@@ -96,6 +113,13 @@ SELECT count(*)::BIGINT AS total_comments,
          AS hate_speech_percentage
 FROM chat_comments"""
 
+AUTHOR_FLAG_RATE_SQL = f"""
+SELECT username, count(*)::BIGINT AS comments,
+       count_if({sq.flag('comment')})::BIGINT AS flagged,
+       round_even(count_if({sq.flag('comment')}) / count(*) * 100.0, 2) AS flagged_percentage,
+       max(CASE WHEN {sq.flag('comment')} THEN timestamp END) AS last_flagged_at
+FROM chat_comments GROUP BY username"""
+
 WHOLE_WORD_METRICS_SQL = f"""
 WITH f AS (
   SELECT {sq.flag('comment')} AS sub,

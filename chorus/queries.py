@@ -245,6 +245,11 @@ def hate_keyword_hits(spark: SparkSession, root: str) -> DataFrame:
     return moderation.keyword_hits(_comments(spark, root))
 
 
+def author_flag_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per author: rows, flagged rows, flagged percentage and latest flagged time."""
+    return moderation.author_flag_rate(_comments(spark, root))
+
+
 def hate_speech_by_minute(spark: SparkSession, root: str) -> DataFrame:
     """Per minute: rows, flagged rows and their share."""
     return moderation.hate_speech_by_minute(_comments(spark, root))

@@ -36,6 +36,7 @@ CASES = [
     (q.emoji_shortcode_counts, words.SHORTCODE_COUNTS_SQL),
     (q.trending_words_batch, words.TRENDING_WORDS_BATCH_SQL),
     (q.sliding_trending_words, words.SLIDING_TRENDING_WORDS_SQL),
+    (q.author_flag_rate, moderation.AUTHOR_FLAG_RATE_SQL),
     (q.word_cooccurrence, words.WORD_COOCCURRENCE_SQL),
     (q.new_words_by_day, words.NEW_WORDS_BY_DAY_SQL),
     (q.hate_keyword_hits, moderation.KEYWORD_HITS_SQL),
