@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -36,11 +38,16 @@ def batch_report(comments: DataFrame, lexicon) -> DataFrame:
     aggregate over the scored rows (one scan, partial aggregation on each
     task); the word list needs its own shuffle and the samples a per-task top-n.
     """
+    if not isinstance(lexicon, Mapping):
+        mapping = sentiment.lexicon_mapping(lexicon)
+        lexicon = mapping if mapping is not None else lexicon
     scored = sentiment.score_comments(comments, lexicon)
     sample = stats.comment_sample(comments).select(
         F.struct("username", "comment", iso_timestamp(F.col("timestamp")).alias("timestamp")).alias("s"))
     processed = sample.agg(F.array_sort(F.collect_list("s")).alias("processed_comments"))
-    samples = sentiment.sentiment_sample(scored).select(
+    # The sample order does not involve the score, so only the sampled rows are scored.
+    samples = sentiment.sentiment_sample(
+        sentiment.score_comments(stats.comment_sample(comments), lexicon)).select(
         F.struct("username", "comment", "sentiment_score", "sentiment").alias("s")
     ).agg(F.array_sort(F.collect_list("s")).alias("sentiment_samples"))
     top = words.top_words(words.word_counts(comments), 20).agg(_word_list_agg().alias("top_words"))
