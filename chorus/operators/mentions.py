@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chorus.functions.text import mentions
+from chorus.operators.graphs import connected_components
 from chorus.session import shared_dir
 
 
@@ -23,40 +24,9 @@ def mention_edges(comments: DataFrame) -> DataFrame:
             .distinct())
 
 
-def components(comments: DataFrame, max_rounds: int = 200) -> DataFrame:
+def components(comments: DataFrame) -> DataFrame:
     """Each node of the undirected mention graph with the least node of its group."""
-    return connected_components(mention_edges(comments), max_rounds)
-
-
-def connected_components(directed: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """(node, component) for an edge table (src, dst): component = least node of its group.
-
-    Min-label propagation with pointer jumping: each round a node takes the
-    least label among itself and its neighbours, then the label of its label.
-    Labels only decrease and always name a node of the same group, so the
-    fixed point gives every node the least node of its group. Hub nodes are
-    handled by Spark's skew-join splitting; each round is checkpointed.
-    """
-    spark = directed.sparkSession
-    shared_dir(spark)
-    edges = (directed.unionByName(directed.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-             .distinct().checkpoint())
-    labels = edges.select(F.col("src").alias("node")).distinct() \
-        .withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        msgs = (edges.join(labels, edges["src"] == labels["node"])
-                .select(edges["dst"].alias("node"), labels["label"]))
-        stepped = labels.unionByName(msgs).groupBy("node").agg(F.min("label").alias("label"))
-        hop = stepped.select(F.col("node").alias("via"), F.col("label").alias("via_label"))
-        jumped = (stepped.join(hop, stepped["label"] == hop["via"], "left")
-                  .select("node", F.least("label", F.coalesce("via_label", "label")).alias("label")))
-        jumped = jumped.checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+    return connected_components(mention_edges(comments))
 
 
 def pagerank(comments: DataFrame, damping: float = 0.85, max_rounds: int = 300) -> DataFrame:
