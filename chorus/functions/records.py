@@ -20,6 +20,16 @@ def decode_payload(value: Column) -> Column:
     return value.cast("string")
 
 
+def is_one_json_value(text: Column) -> Column:
+    """True when the whole text is one JSON value: nothing follows it and no single quotes delimit it.
+
+    Parsers stop at the end of the first value. As the first of two elements
+    of an array, only a text that is one value leaves exactly two.
+    """
+    array = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.size(array) == 2
+
+
 def parse_record(json_text: Column) -> Column:
     """Parse JSON text with the fixed wire schema into a struct.
 
@@ -27,12 +37,12 @@ def parse_record(json_text: Column) -> Column:
     its JSON text; broken JSON, arrays, bare strings and ``null`` give a struct
     of nulls (or null), which callers flatten into an all-null row.
     """
-    return F.from_json(json_text, schemas.WIRE_RECORD)
+    return F.when(is_one_json_value(json_text), F.from_json(json_text, schemas.WIRE_RECORD))
 
 
 def record_keys(json_text: Column) -> Column:
     """Top-level keys of a JSON object; null when the text is not a JSON object."""
-    return F.json_object_keys(json_text)
+    return F.when(is_one_json_value(json_text), F.json_object_keys(json_text))
 
 
 def is_comment_record(json_text: Column) -> Column:

@@ -47,6 +47,13 @@ def folded(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-8", "replace").translate(FOLD), np.uint8)
 
 
+def running(values: np.ndarray) -> np.ndarray:
+    """0 and the running sums of the values."""
+    sums = np.zeros(len(values) + 1, np.int64 if values.dtype.kind in "biu" else np.float64)
+    np.cumsum(values, out=sums[1:])
+    return sums
+
+
 def word_bounds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end byte of every word of a folded text."""
     blank = np.ones(len(codes) + 2, np.int8)

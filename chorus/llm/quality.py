@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chorus.llm.hashing import folded, span_hashes, word_bounds
+from chorus.llm.hashing import distinct, folded, running, span_hashes, word_bounds
 from chorus.session import saved
 
 #: Statistics are also taken over every run of this many words, as junk often fills only part of a text.
@@ -27,7 +27,7 @@ DIGIT, MARK = (np.array([f(chr(b)) for b in range(128)] + [False] * 128) for f i
 
 def _highest(values: np.ndarray) -> float:
     """The highest mean of any run of ``RUN`` words, or of all words if there are fewer."""
-    sums = np.r_[0, np.cumsum(values)]
+    sums = running(values)
     width = min(RUN, len(values))
     return float((sums[width:] - sums[:-width]).max()) / width
 
@@ -41,16 +41,17 @@ def statistics(text: str | None) -> list[float]:
     words, length = span_hashes(codes, starts, ends), ends - starts
 
     def per_word(table):
-        sums = np.r_[0, np.cumsum(table[codes])]
+        sums = running(table[codes])
         return sums[ends] - sums[starts]
 
-    again = np.r_[False, words[1:] == words[:-1]].astype(float)
+    again = np.zeros(len(words))
+    again[1:] = words[1:] == words[:-1]
     marks, digits = per_word(MARK), per_word(DIGIT)
     marked, lone, numeric = (marks > 0).astype(float), (marks == length).astype(float), (digits > 0).astype(float)
     last = codes[ends - 1]
     stops = ((last == ord(".")) | (last == ord(","))).astype(float)
     lines = [x for x in (text or "").split("\n") if x.strip()]
-    return [np.log1p(len(words)), length.mean(), length.std(), len(np.unique(words)) / len(words), again.mean(),
+    return [np.log1p(len(words)), length.mean(), length.std(), len(distinct(words)) / len(words), again.mean(),
             marked.mean(), lone.mean(), numeric.mean(), (codes > 127).mean(), stops.mean(), len(words) / max(len(lines), 1),
             1 - len(set(lines)) / max(len(lines), 1), _highest(again), _highest(marked), _highest(lone),
             _highest(numeric), np.log1p(length.max()), -_highest(-stops)]

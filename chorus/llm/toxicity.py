@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chorus.llm.batches import pieces
-from chorus.llm.hashing import distinct, folded, mix, span_hashes, word_bounds
+from chorus.llm.hashing import distinct, folded, mix, running, span_hashes, word_bounds
 from chorus.session import saved
 
 #: At most about this many labelled documents of each class train the scores.
@@ -47,7 +47,7 @@ def stretches(values: np.ndarray) -> list[tuple[int, int, float]]:
     A new high value takes in an earlier stretch when that begins lower and ends
     lower in the running sum; links to lower beginnings skip all others.
     """
-    total = np.r_[0.0, np.cumsum(values)]
+    total = running(values)
     # First, end, sum before, sum at the end, and the last stretch to the left that begins with a lower sum.
     kept: list[tuple[int, int, float, float, int]] = []
     for at in np.flatnonzero(values > 0).tolist():

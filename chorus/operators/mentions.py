@@ -75,5 +75,7 @@ def pagerank(comments: DataFrame, damping: float = 0.85, max_rounds: int = 300)
         dangling = stats["dangling"] or 0.0
         if stats["delta"] is None or stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change after {max_rounds} rounds")
     return (ranks.join(graph.select("node", "in_degree"), "node")
             .select("node", "rank", "in_degree", "out_degree"))

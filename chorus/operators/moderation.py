@@ -22,7 +22,8 @@ def flagged_comments(comments: DataFrame) -> DataFrame:
 
 def percentage(part: Column, whole: Column) -> Column:
     """part / whole x 100, rounded to 2 decimals, halves to even; null when whole is 0."""
-    return F.bround(F.try_divide(part, whole) * F.lit(100.0), 2)
+    exact = F.try_divide((part * 100).cast("decimal(38,10)"), whole.cast("decimal(20,0)"))
+    return F.bround(exact, 2).cast("double")
 
 
 def hate_speech_metrics(comments: DataFrame) -> DataFrame:

@@ -11,64 +11,21 @@ from chorus import sql_fragments as sq
 from chorus.functions import sentiment as fs
 from chorus.functions.text import letter_runs
 
-# A lexicon up to this many words is inlined into the scoring expression
-# (a narrow, shuffle-free plan). Larger lexicons are joined instead.
-INLINE_LEXICON_LIMIT = 20000
 
-
-def lexicon_mapping(lexicon: DataFrame, limit: int = INLINE_LEXICON_LIMIT) -> dict[str, int] | None:
-    """The lexicon as a dict when it has at most ``limit`` words, else None.
-
-    At most ``limit + 1`` rows ever reach the driver.
-    """
-    rows = lexicon.select("word", "weight").where(F.col("word").isNotNull()).limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return {r["word"]: int(r["weight"]) for r in rows if r["weight"] is not None}
+def lexicon_mapping(lexicon: DataFrame) -> dict[str, int]:
+    """The lexicon as a dict. It is a parameter of the scorer, which holds it in its expression."""
+    rows = lexicon.select("word", "weight").where(F.col("word").isNotNull() & F.col("weight").isNotNull()).collect()
+    return {r["word"]: int(r["weight"]) for r in rows}
 
 
 def score_comments(df: DataFrame, lexicon: DataFrame | Mapping[str, int],
                    comment: str = "comment") -> DataFrame:
     """Add ``sentiment_score`` (FLOAT) and ``sentiment`` (label) to each row."""
     mapping = lexicon if isinstance(lexicon, Mapping) else lexicon_mapping(lexicon)
-    if mapping is None:
-        return _score_by_join(df, lexicon, comment)
     scored = df.withColumn("sentiment_score", fs.score(comment, mapping))
     return scored.withColumn("sentiment", fs.label(F.col("sentiment_score")))
 
 
-def _score_by_join(df: DataFrame, lexicon: DataFrame, comment: str) -> DataFrame:
-    """The same scores for a lexicon too large to inline: tokens joined to the lexicon.
-
-    Each comment's tokens are exploded with their position and the two tokens
-    before them, joined with the lexicon (Spark picks broadcast or shuffle by
-    its size), scored, and summed back per row.
-    """
-    intens = F.array(*[F.lit(w) for w in fs.INTENSIFIERS])
-    negs = F.array(*[F.lit(w) for w in fs.NEGATORS])
-    ided = df.withColumn("_rid", F.monotonically_increasing_id())
-    toks = ided.select("_rid", letter_runs(F.col(comment)).alias("_toks"))
-    pos = toks.select("_rid", "_toks", F.posexplode("_toks").alias("_i", "_t"))
-    prev1 = F.get(F.col("_toks"), F.col("_i") - 1)
-    prev2 = F.get(F.col("_toks"), F.col("_i") - 2)
-    a = F.when(F.array_contains(intens, prev1), 13).otherwise(10)
-    b = F.when(F.array_contains(negs, prev1)
-               | (F.array_contains(intens, prev1) & F.array_contains(negs, prev2)), -5).otherwise(10)
-    lex = lexicon.select(F.col("word").alias("_t"), F.col("weight").alias("_w"))
-    hits = (pos.select("_rid", "_t", a.alias("_a"), b.alias("_b"))
-            .join(lex, "_t")
-            .select("_rid", F.greatest(F.least(F.col("_w") * F.col("_a") * F.col("_b"),
-                                                F.lit(fs.HIT_LIMIT)), F.lit(-fs.HIT_LIMIT)).alias("_h"))
-            .groupBy("_rid").agg(F.sum("_h").alias("_s"), F.count("*").alias("_n")))
-    score = F.coalesce(
-        (F.col("_s") / (F.lit(float(fs.HIT_LIMIT)) * F.col("_n"))).cast("float"),
-        F.lit(0.0).cast("float"))
-    out = (ided.join(hits, "_rid", "left")
-           .withColumn("sentiment_score", score)
-           .drop("_rid", "_s", "_n"))
-    return out.withColumn("sentiment", fs.label(F.col("sentiment_score")))
-
-
 def register_sql_functions(spark: SparkSession, lexicon: DataFrame | Mapping[str, int]) -> None:
     """Register ``sentiment_udf(text) -> FLOAT`` and ``hate_speech_udf(text) -> BOOLEAN``.
 
@@ -78,9 +35,6 @@ def register_sql_functions(spark: SparkSession, lexicon: DataFrame | Mapping[str
     from chorus.functions.moderation import flag_sql
 
     mapping = lexicon if isinstance(lexicon, Mapping) else lexicon_mapping(lexicon)
-    if mapping is None:
-        raise ValueError(
-            f"lexicon has more than {INLINE_LEXICON_LIMIT} words; score with score_comments instead")
     spark.sql(
         "CREATE OR REPLACE TEMPORARY FUNCTION sentiment_udf(text STRING) RETURNS FLOAT RETURN "
         + fs.score_sql("text", mapping))

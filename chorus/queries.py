@@ -463,10 +463,7 @@ def _await(query) -> None:
 
 def _lexicon_map(spark: SparkSession, root: str) -> dict:
     from chorus.operators.sentiment import lexicon_mapping
-    mapping = lexicon_mapping(_lexicon(spark, root))
-    if mapping is None:
-        raise ValueError("lexicon too large for a streaming scorer")
-    return mapping
+    return lexicon_mapping(_lexicon(spark, root))
 
 
 def stream_ingest(spark: SparkSession, root: str) -> DataFrame:

@@ -17,18 +17,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spread(spark.read.parquet(table_path(root, name)))
 
 
+#: Inputs of at most this many splits are dealt out anew; that is 256 MB with Spark's default split size.
+FEW_SPLITS = 2
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a narrow input over all cores; large inputs pass through untouched.
+    """Deal the rows of an input with one or two splits over all cores.
 
-    A table stored as one or two Parquet row groups is scanned by one or two
-    tasks, which would then do all per-row work (regexes, scoring) alone.
-    When the scan has fewer splits than the session has cores, one cheap
-    shuffle of the raw rows spreads it; a large table already has many splits
-    and is never shuffled here.
+    A table stored as one Parquet row group is scanned by one task, which would
+    then do all per-row work (regexes, scoring) alone. Any larger input is never
+    shuffled here, however many cores the cluster has.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    if df.rdd.getNumPartitions() <= FEW_SPLITS:
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
     return df
 
 
@@ -88,8 +89,3 @@ def write_json(df: DataFrame, path: str, keep_nulls: bool = True) -> None:
 def write_parquet(df: DataFrame, path: str) -> None:
     """Replace a Parquet dataset."""
     df.write.mode("overwrite").parquet(path)
-
-
-def append_text(lines: DataFrame, path: str) -> None:
-    """Append one UTF-8 line per row of a single string column; earlier files stay."""
-    lines.write.mode("append").option("lineSep", "\n").text(path)
