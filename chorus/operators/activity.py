@@ -29,6 +29,22 @@ def top_authors(comments: DataFrame, k: int = 20) -> DataFrame:
                  rank_type="int").select("rank", "username", "comments")
 
 
+def viewer_retention(comments: DataFrame) -> DataFrame:
+    """How many authors first seen on a day write again, by the number of days later.
+
+    Rows without an author or a time are left out. Comments are first reduced
+    to one row per author and day, so a busy author costs one row a day.
+    """
+    known = comments.where(F.col("username").isNotNull() & F.col("timestamp").isNotNull())
+    days = known.select("username", F.to_date("timestamp").alias("day")).distinct()
+    first = days.withColumn("first_day", F.min("day").over(Window.partitionBy("username")))
+    active = first.groupBy("first_day", F.datediff("day", "first_day").alias("days_later")).agg(
+        F.count("*").alias("active_authors"))
+    new = F.max(F.when(F.col("days_later") == 0, F.col("active_authors"))).over(Window.partitionBy("first_day"))
+    return active.select("first_day", "days_later", new.alias("new_authors"), "active_authors",
+                         (F.col("active_authors") / new).alias("retention"))
+
+
 def comments_per_minute(comments: DataFrame) -> DataFrame:
     """Rows per 1-minute UTC window that holds any."""
     per = (comments.where(F.col("timestamp").isNotNull())
@@ -176,3 +192,12 @@ SELECT username, timestamp::DATE AS day, count(*)::BIGINT AS comments,
        min(timestamp) AS first_at, max(timestamp) AS last_at
 FROM {sq.sentiment_scores()} WHERE username IS NOT NULL AND timestamp IS NOT NULL
 GROUP BY username, timestamp::DATE"""
+
+VIEWER_RETENTION_SQL = """
+WITH d AS (SELECT DISTINCT username, timestamp::DATE AS day FROM chat_comments
+           WHERE username IS NOT NULL AND timestamp IS NOT NULL),
+     f AS (SELECT username, min(day) AS first_day FROM d GROUP BY username),
+     n AS (SELECT first_day, count(*)::BIGINT AS new_authors FROM f GROUP BY first_day)
+SELECT first_day, (day - first_day)::INTEGER AS days_later, new_authors, count(*)::BIGINT AS active_authors,
+       count(*) / new_authors AS retention
+FROM d JOIN f USING (username) JOIN n USING (first_day) GROUP BY first_day, day, new_authors"""

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,59 +9,20 @@ from chorus.operators import words
 from chorus.operators.ranking import top_k
 
 
-def vocabulary_size(comments: DataFrame, rsd: float = 0.02) -> DataFrame:
+def vocabulary_size(comments: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated number of distinct words (HyperLogLog++, relative error ``rsd``)."""
     return (words.word_rows(comments)
             .agg(F.approx_count_distinct("word", rsd).alias("distinct_words")))
 
 
-def _misra_gries(counters: int):
-    """Per-task Misra-Gries summary of a word column, at most ``counters`` entries.
-
-    Every word whose count in the task exceeds ``n / (counters + 1)`` survives,
-    and each kept count is at most that much below the true task count.
-    """
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept: dict[str, int] = {}
-        for batch in batches:
-            for word, n in batch["word"].value_counts().items():
-                kept[word] = kept.get(word, 0) + int(n)
-            if len(kept) > counters:
-                # Subtract the (counters+1)-th largest count from all and drop the rest.
-                cut = sorted(kept.values(), reverse=True)[counters]
-                kept = {w: c - cut for w, c in kept.items() if c > cut}
-        yield pd.DataFrame({"word": pd.Series(list(kept.keys()), dtype=object),
-                            "n": pd.Series(list(kept.values()), dtype="int64")})
-    return summarize
-
-
-def heavy_hitter_candidates(word_rows: DataFrame, counters: int = 2000) -> DataFrame:
-    """At most ``counters`` words that include every word above 1/(counters+1) of all tokens.
-
-    Each task keeps a Misra-Gries summary of ``counters`` entries. Summaries
-    are mergeable: adding their counts per word and keeping the ``counters``
-    largest sums is again a valid summary of the whole input, with the same
-    error bound. The result has at most ``counters`` rows however many tasks
-    ran, so it is safe to broadcast.
-    """
-    summaries = word_rows.select("word").mapInPandas(_misra_gries(counters), "word string, n long")
-    merged = summaries.groupBy("word").agg(F.sum("n").alias("n"))
-    return merged.orderBy(F.col("n").desc(), F.col("word")).limit(counters).select("word")
-
-
-def top_words(comments: DataFrame, k: int = 20, counters: int = 2000) -> DataFrame:
-    """The ``k`` most frequent words with their counts, found in bounded memory.
+def top_words(comments: DataFrame, k: int = 20, tracked: int = 10_000) -> DataFrame:
+    """The ``k`` most frequent words with estimated counts, found in bounded memory.
 
-    Candidates come from per-task Misra-Gries summaries (memory bounded by
-    ``counters`` per task); the candidates' counts are then taken exactly in a
-    second pass that keeps only tokens of candidate words (a broadcast set
-    of at most ``counters`` words). Any word with more than
-    1/(counters+1) of all tokens is a candidate, so with 2000 counters every
-    word above 0.05% of the tokens is found with its exact count.
+    Each task keeps a frequent-items sketch of at most ``tracked`` words, and
+    the sketches are merged. With the default, a count is off by at most 0.03%
+    of all words.
     """
-    rows = words.word_rows(comments)
-    candidates = heavy_hitter_candidates(rows, counters)
-    counts = (rows.join(F.broadcast(candidates), "word", "left_semi")
-              .groupBy("word").agg(F.count("*").alias("est_count")))
-    ranked = top_k(counts, [F.col("est_count").desc(), F.col("word").asc()], k, rank_type="int")
+    sketch = F.call_function("approx_top_k", F.col("word"), F.lit(k), F.lit(tracked))
+    found = words.word_rows(comments).agg(sketch.alias("top")).select(F.inline("top").alias("word", "est_count"))
+    ranked = top_k(found, [F.col("est_count").desc(), F.col("word").asc()], k, rank_type="int")
     return ranked.select("rank", "word", "est_count")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chorus import sql_fragments as sq
@@ -84,6 +84,20 @@ def author_flag_rate(comments: DataFrame) -> DataFrame:
                       "last_flagged_at")
 
 
+def flagged_author_days(comments: DataFrame) -> DataFrame:
+    """Per author and UTC day: rows, flagged rows, their percentage, and that of the author's day before.
+
+    The day before is the latest earlier one with a row. Rows without an
+    author or a time are left out. The window sees one row per author and day.
+    """
+    known = comments.where(F.col("username").isNotNull() & F.col("timestamp").isNotNull())
+    per_day = known.groupBy("username", F.to_date("timestamp").alias("day")).agg(
+        F.count("*").alias("comments"), F.count_if(fm.flag(F.col("comment"))).alias("flagged"))
+    rated = per_day.withColumn("flagged_percentage", percentage(F.col("flagged"), F.col("comments")))
+    days = Window.partitionBy("username").orderBy("day")
+    return rated.withColumn("previous_percentage", F.lag("flagged_percentage").over(days))
+
+
 def sampled_hate_speech_metrics(comments: DataFrame, fraction: float = 0.01,
                                 seed: int | None = None) -> DataFrame:
     """Estimates of total, flagged and flagged percentage from a Bernoulli row sample.
@@ -101,6 +115,10 @@ def sampled_hate_speech_metrics(comments: DataFrame, fraction: float = 0.01,
 
 
 # Reference SQL (DuckDB) of the moderation queries over the chat_comments table.
+# Hundredths of a percent in whole numbers; an exact half goes to the even one.
+_HITS = f"count_if({sq.flag('comment')})::BIGINT"
+_PERCENTAGE = (f"(({_HITS} * 10000) // count(*) + CASE WHEN 2 * (({_HITS} * 10000) % count(*)) "
+               f"+ (({_HITS} * 10000) // count(*)) % 2 > count(*) THEN 1 ELSE 0 END) / 100.0")
 HATE_SPEECH_FLAG_SQL = f"""
 SELECT username, comment, timestamp, {sq.flag('comment')} AS is_hate_speech FROM chat_comments"""
 
@@ -110,14 +128,14 @@ SELECT username, comment, timestamp FROM chat_comments WHERE {sq.flag('comment')
 HATE_SPEECH_METRICS_SQL = f"""
 SELECT count(*)::BIGINT AS total_comments,
        count_if({sq.flag('comment')})::BIGINT AS hate_speech_count,
-       round_even(count_if({sq.flag('comment')}) / nullif(count(*), 0) * 100.0, 2)
+       {_PERCENTAGE}
          AS hate_speech_percentage
 FROM chat_comments"""
 
 AUTHOR_FLAG_RATE_SQL = f"""
 SELECT username, count(*)::BIGINT AS comments,
        count_if({sq.flag('comment')})::BIGINT AS flagged,
-       round_even(count_if({sq.flag('comment')}) / count(*) * 100.0, 2) AS flagged_percentage,
+       {_PERCENTAGE} AS flagged_percentage,
        max(CASE WHEN {sq.flag('comment')} THEN timestamp END) AS last_flagged_at
 FROM chat_comments GROUP BY username"""
 
@@ -140,5 +158,11 @@ GROUP BY k.keyword"""
 HATE_SPEECH_BY_MINUTE_SQL = f"""
 SELECT date_trunc('minute', timestamp) AS window_start, count(*)::BIGINT AS comments,
        count_if({sq.flag('comment')})::BIGINT AS flagged,
-       round_even(count_if({sq.flag('comment')}) / count(*) * 100.0, 2) AS hate_speech_percentage
+       {_PERCENTAGE} AS hate_speech_percentage
 FROM chat_comments WHERE timestamp IS NOT NULL GROUP BY 1"""
+
+FLAGGED_AUTHOR_DAYS_SQL = f"""
+WITH d AS (SELECT username, timestamp::DATE AS day, count(*)::BIGINT AS comments, {_HITS} AS flagged,
+                  {_PERCENTAGE} AS flagged_percentage
+           FROM chat_comments WHERE username IS NOT NULL AND timestamp IS NOT NULL GROUP BY ALL)
+SELECT *, lag(flagged_percentage) OVER (PARTITION BY username ORDER BY day) AS previous_percentage FROM d"""

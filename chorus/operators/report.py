@@ -32,25 +32,27 @@ def _combine(parts: list[DataFrame], columns: list[str]) -> DataFrame:
 
 
 def batch_report(comments: DataFrame, lexicon) -> DataFrame:
-    """One row: samples, label counts, top 20 words, flag metrics and length statistics.
+    """One row: samples, label counts, top 20 words, flag metrics and length statistics."""
+    if not isinstance(lexicon, Mapping):
+        lexicon = sentiment.lexicon_mapping(lexicon)
+    # The sample order does not involve the score, so only the sampled rows are scored for it.
+    samples = sentiment.score_comments(stats.comment_sample(comments), lexicon)
+    return assemble_report(comments, sentiment.score_comments(comments, lexicon), samples, words.word_counts(comments))
+
+
+def assemble_report(comments: DataFrame, scored: DataFrame, scored_sample: DataFrame, counts: DataFrame) -> DataFrame:
+    """The report row from processed comments, their scores, rows to sample scores from, and word counts.
 
     The label counts, flag metrics and length statistics come from one
-    aggregate over the scored rows (one scan, partial aggregation on each
-    task); the word list needs its own shuffle and the samples a per-task top-n.
+    aggregate over the scored rows (one scan, partial aggregation on each task).
     """
-    if not isinstance(lexicon, Mapping):
-        mapping = sentiment.lexicon_mapping(lexicon)
-        lexicon = mapping if mapping is not None else lexicon
-    scored = sentiment.score_comments(comments, lexicon)
     sample = stats.comment_sample(comments).select(
         F.struct("username", "comment", iso_timestamp(F.col("timestamp")).alias("timestamp")).alias("s"))
     processed = sample.agg(F.array_sort(F.collect_list("s")).alias("processed_comments"))
-    # The sample order does not involve the score, so only the sampled rows are scored.
-    samples = sentiment.sentiment_sample(
-        sentiment.score_comments(stats.comment_sample(comments), lexicon)).select(
+    samples = sentiment.sentiment_sample(scored_sample).select(
         F.struct("username", "comment", "sentiment_score", "sentiment").alias("s")
     ).agg(F.array_sort(F.collect_list("s")).alias("sentiment_samples"))
-    top = words.top_words(words.word_counts(comments), 20).agg(_word_list_agg().alias("top_words"))
+    top = words.top_words(counts, 20).agg(_word_list_agg().alias("top_words"))
     columns = ["processed_comments", "sentiment_samples", "sentiment_distribution", "top_words",
                "hate_speech_metrics", "comment_length_stats"]
     out = _combine([processed, samples, top, _scalar_metrics(scored)], columns)

@@ -107,11 +107,10 @@ def cooccurrence(comments: DataFrame, min_comments: int = 5) -> DataFrame:
     """
     sets = comments.select(F.array_sort(F.array_distinct(ft.words(F.col("comment")))).alias("ws"))
     sets = sets.where(F.size("ws") >= 2)
-    pairs = sets.select(F.explode(F.flatten(F.transform(
-        "ws", lambda a, i: F.transform(
-            F.slice("ws", i + 2, F.size("ws")),
-            lambda b: F.struct(a.alias("word_a"), b.alias("word_b")))))).alias("p"))
-    return (pairs.groupBy(F.col("p.word_a").alias("word_a"), F.col("p.word_b").alias("word_b"))
+    firsts = sets.select("ws", F.posexplode("ws").alias("i", "word_a"))
+    later = F.slice(F.col("ws"), F.col("i") + 2, F.size("ws"))
+    pairs = firsts.select("word_a", F.explode(later).alias("word_b"))
+    return (pairs.groupBy("word_a", "word_b")
             .agg(F.count("*").alias("comments"))
             .where(F.col("comments") >= min_comments))
 

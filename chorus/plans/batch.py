@@ -50,8 +50,10 @@ def batch_job(spark: SparkSession, topics: Topics, lexicon: DataFrame, out_root:
        records are written as JSON lines (``raw``). This write is the snapshot:
        every later step reads the written files, never the topic again.
     2. ``processed`` (Parquet) is derived from the snapshot.
-    3. ``sentiment_analysis``, ``word_counts`` (most frequent first) and the
-       report (one JSON document, nulls kept) are derived from ``processed``.
+    3. ``sentiment_analysis`` and ``word_counts`` (most frequent first) are
+       derived from ``processed``.
+    4. The report (one JSON document, nulls kept) is put together from those
+       datasets, so each comment is scored once.
 
     Every output is overwritten, so a rerun replaces the previous run.
     Returns the report read back from its JSON document.
@@ -65,14 +67,13 @@ def batch_job(spark: SparkSession, topics: Topics, lexicon: DataFrame, out_root:
     files.write_parquet(records.normalize(raw), out.processed)
     processed = spark.read.parquet(out.processed)
 
-    mapping = lexicon_mapping(lexicon)
-    lex = mapping if mapping is not None else lexicon
-    files.write_parquet(sentiment.score_comments(processed, lex), out.sentiment)
+    files.write_parquet(sentiment.score_comments(processed, lexicon_mapping(lexicon)), out.sentiment)
+    scored = spark.read.parquet(out.sentiment)
 
     counts = words.word_counts(processed).orderBy(*words.rank_order())
     files.write_parquet(counts, out.word_counts)
 
-    doc = report.batch_report(processed, lex)
+    doc = report.assemble_report(processed, scored, scored, spark.read.parquet(out.word_counts))
     files.write_json(doc.coalesce(1), out.report)
     return spark.read.schema(schemas.REPORT).json(out.report)
 

@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from chorus.functions.records import format_chat_line
 from chorus.operators.records import flatten_items
-
-# Bounds the size of each written log file (and of each file read back whole).
-LINES_PER_FILE = 200_000
+from chorus.session import saved
 
 
 def log_lines(items: DataFrame) -> DataFrame:
@@ -28,22 +26,27 @@ def _list_files(spark: SparkSession, folder: str) -> set[str]:
     return {s.getPath().toString() for s in fs.listStatus(path) if s.isFile()}
 
 
+def _checksum(lines: DataFrame) -> tuple:
+    """Number of lines and a sum of their hashes, whatever their order."""
+    return tuple(lines.agg(F.count("*"), F.sum(F.xxhash64("value").cast("decimal(38,0)"))).first())
+
+
 def chat_log_job(spark: SparkSession, items: DataFrame, log_dir: str) -> DataFrame:
-    """Append one line per item to the log folder and return this run's lines read back.
+    """Append one entry per item to the log folder and return this run's entries.
 
-    Earlier files are never touched: each run adds new part files. Lines are
-    read back from just the files this run added; a message holding a newline
-    spans several physical lines, so a file is split only at newlines that
-    start a new ``[`` entry.
+    Earlier files are never touched: each run adds new part files. A message
+    may hold newlines, and text alone cannot tell its later lines from new
+    entries. So the entries are first written to a table, the log is appended
+    from that table, and the table's rows are returned once the lines that the
+    log has gained are known to be theirs.
     """
+    entries = saved(log_lines(items), "log-entries")
     before = _list_files(spark, log_dir)
-    (log_lines(items).write.mode("append").option("lineSep", "\n")
-     .option("maxRecordsPerFile", LINES_PER_FILE).text(log_dir))
+    entries.write.mode("append").option("lineSep", "\n").text(log_dir)
     added = sorted(p for p in _list_files(spark, log_dir) - before
                    if p.rsplit("/", 1)[-1].startswith("part-"))
-    if not added:
-        return spark.createDataFrame([], "value string")
-    whole = spark.read.text(added, wholetext=True)
-    body = F.regexp_replace(F.col("value"), "\n\\z", "")
-    return (whole.where(F.length("value") > 0)
-            .select(F.explode(F.split(body, "\n(?=\\[)", -1)).alias("value")))
+    if added:
+        written = spark.read.option("lineSep", "\n").text(added)
+        if _checksum(written) != _checksum(entries.select(F.explode(F.split("value", "\n", -1)).alias("value"))):
+            raise RuntimeError(f"the lines appended to {log_dir} are not those of the chat items")
+    return entries

@@ -26,8 +26,10 @@ def _select_days(df: DataFrame, days: Iterable[dt.date] | None, include_null: bo
     return df.where(chosen)
 
 
-def _overwrite_days(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def _overwrite_days(df: DataFrame, path: str, everything: bool = False) -> None:
+    """Replace the days of ``df``, or the whole table; rows of a day meet in few tasks, large days in more."""
+    mode = "static" if everything else "dynamic"
+    (df.hint("rebalance", F.col("day")).write.mode("overwrite").option("partitionOverwriteMode", mode)
      .partitionBy("day").parquet(path))
 
 
@@ -54,16 +56,27 @@ def read_processed(spark: SparkSession, table: str) -> DataFrame:
 
 def merge_daily_word_counts(comments: DataFrame, table: str, days: Iterable[dt.date] | None = None,
                             include_null: bool = True) -> None:
-    """Count words of the chosen days and replace those days' shares in the kept table."""
+    """Count words of the chosen days and replace those days' shares in the kept table.
+
+    A chosen day that no longer has any word loses its share: it is written
+    with one row that counts nothing. ``days=None`` replaces every day.
+    """
+    days = None if days is None else list(days)
     rows = words.word_rows(_select_days(with_day(comments), days, include_null), keep=("day",))
     per_day = rows.groupBy("day", "word").agg(F.count("*").alias("count"))
-    _overwrite_days(per_day, table)
-
-
-def merged_word_counts(spark: SparkSession, table: str) -> DataFrame:
-    """The running word-count table: each word's count summed over every kept day."""
-    return (spark.read.parquet(table).groupBy("word")
-            .agg(F.sum("count").cast("bigint").alias("count")))
+    if days is not None:
+        chosen = [(d,) for d in days] + [(None,)] * include_null
+        per_day = per_day.unionByName(comments.sparkSession.createDataFrame(chosen, "day date").select(
+            "day", F.lit(None).cast("string").alias("word"), F.lit(0).cast("bigint").alias("count")))
+    _overwrite_days(per_day, table, everything=days is None and include_null)
+
+
+def publish_word_counts(spark: SparkSession, table: str, out: str) -> DataFrame:
+    """Write each word's count summed over every kept day as the word-count table, and read it back."""
+    counts = (spark.read.parquet(table).where(F.col("word").isNotNull()).groupBy("word")
+              .agg(F.sum("count").cast("bigint").alias("count")))
+    counts.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 # Reference SQL (DuckDB): the day table and the merged counts equal one full pass.

@@ -21,14 +21,3 @@ def validation_job(spark: SparkSession, items: DataFrame, out_dir: str | None =
     (checked.write.mode("overwrite").partitionBy("accepted").parquet(out))
     both = spark.read.parquet(out)
     return both.select("datetime", "author", "message", "reason")
-
-
-def accepted_path(out_dir: str) -> str:
-    """Folder of the accepted items of a validation run."""
-    return f"{out_dir}/accepted=true"
-
-
-def rejected_path(out_dir: str) -> str:
-    """Folder of the rejected items of a validation run."""
-    return f"{out_dir}/accepted=false"
-

@@ -334,6 +334,16 @@ def busiest_seconds(spark: SparkSession, root: str) -> DataFrame:
     return activity.busiest_seconds(_comments(spark, root), 10)
 
 
+def viewer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """New authors of each day who come back one or more days later."""
+    return activity.viewer_retention(_comments(spark, root))
+
+
+def flagged_author_days(spark: SparkSession, root: str) -> DataFrame:
+    """Flagged comments of each author and day, beside the share of the day before."""
+    return moderation.flagged_author_days(_comments(spark, root))
+
+
 def repeated_comments(spark: SparkSession, root: str) -> DataFrame:
     """Same author, same text, two or more times."""
     return activity.repeated_comments(_comments(spark, root))
@@ -433,7 +443,7 @@ def daily_word_counts_merge(spark: SparkSession, root: str) -> DataFrame:
     first = comments.agg(F.min(F.to_date("timestamp"))).first()[0]
     if first is not None:
         daily.merge_daily_word_counts(comments, table, days=[first], include_null=False)
-    return daily.merged_word_counts(spark, table)
+    return daily.publish_word_counts(spark, table, run_dir(spark, "word_counts"))
 
 
 def daily_processed_backfill(spark: SparkSession, root: str) -> DataFrame:

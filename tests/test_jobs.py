@@ -108,7 +108,8 @@ def test_daily_tables_rewrite_only_chosen_days(spark):
     daily.merge_daily_word_counts(comments, counts_table, days=days, include_null=False)
     daily.merge_daily_word_counts(comments, counts_table)
     daily.merge_daily_word_counts(comments, counts_table, days=days[:1], include_null=True)
-    merged = {r.word: r["count"] for r in daily.merged_word_counts(spark, counts_table).collect()}
+    merged = {r.word: r["count"] for r in daily.publish_word_counts(
+        spark, counts_table, tempfile.mkdtemp(prefix="counts-")).collect()}
     exact = {r.word: r["count"] for r in q.word_counts(spark, root).collect()}
     assert merged == exact
 

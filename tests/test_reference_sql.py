@@ -59,6 +59,8 @@ CASES = [
     (q.busiest_seconds, activity.BUSIEST_SECONDS_SQL),
     (q.repeated_comments, activity.REPEATED_COMMENTS_SQL),
     (q.author_sessions, activity.AUTHOR_SESSIONS_SQL),
+    (q.flagged_author_days, moderation.FLAGGED_AUTHOR_DAYS_SQL),
+    (q.viewer_retention, activity.VIEWER_RETENTION_SQL),
     (q.author_day_profile, activity.AUTHOR_DAY_PROFILE_SQL),
 ]
 
