@@ -195,24 +195,25 @@ def score_documents(docs: DataFrame) -> DataFrame:
             pairs = pd.DataFrame({"doc": doc[~here], "word": words[~here]}).value_counts(sort=False).reset_index()
             # A text's own sums travel under a hash of its row, so that no join key is common.
             own, others = mix(rows.astype(np.uint64)).view(np.int64), np.zeros(len(pairs))
+            origin = [pa.concat_arrays([c, pa.nulls(len(pairs), c.type)]) for c in map(batch.column, ("doc_id", "held_out"))]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.r_[rows, rows[pairs["doc"]]]), pa.array(np.r_[own, pairs["word"]]),
+                [*origin, pa.array(np.r_[rows, rows[pairs["doc"]]]), pa.array(np.r_[own, pairs["word"]]),
                  pa.array(np.r_[np.zeros(n, int), pairs["count"]].astype(np.int32)),
                  pa.array(np.r_[np.bincount(doc, minlength=n), others.astype(int)]),
                  *(pa.array(np.r_[s, others]) for s in sums)],
-                ["row", "word", "times", "n_tokens", "known_here", "base_here", "score_here"])
+                ["doc_id", "held_out", "row", "word", "times", "n_tokens", "known_here", "base_here", "score_here"])
 
-    numbered = texts.withColumn("row", F.monotonically_increasing_id())
-    parts = numbered.select("row", "text").mapInArrow(
-        read, "row long, word long, times int, n_tokens long, known_here double, base_here double, score_here double")
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    parts = texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
+        read, f"doc_id {id_type}, held_out boolean, row long, word long, times int, n_tokens long, known_here double, base_here double, score_here double")
     times = F.col("times")
 
     def total(here, rare):
         return F.sum(F.col(here) + F.coalesce(times * F.col(rare), F.lit(0.0)))
 
-    scored = (parts.join(rated.drop("n", "train"), "word", "left").groupBy("row").agg(
+    return (parts.join(rated.drop("n", "train"), "word", "left").groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"),
         F.sum("n_tokens").alias("n_tokens"), total("known_here", "known").cast("long").alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"), total("base_here", "base").alias("base_score"),
-        total("score_here", "log10").alias("score")))
-    return (numbered.select("row", "doc_id", "held_out").join(scored, "row")
+        total("score_here", "log10").alias("score"))
             .select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"))
