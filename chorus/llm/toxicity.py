@@ -3,9 +3,10 @@
 A word scores by how much oftener toxic documents hold it than others, as
 log-odds with a Dirichlet prior from all documents; words too rare to judge
 score by their beginnings. Other words cost a little. One pass over a text
-finds every stretch that no longer or shorter one beats. Stretches found in
-clean documents set apart tell how high a score comes about by chance, which
-turns the best stretch of a text into the chance that the text is toxic.
+finds every stretch that no longer or shorter one beats. Documents set apart
+tell how high the scores of chance stretches get, and how high the best stretch
+of a toxic text. Both follow extreme-value distributions, which turn the best
+stretch of a text into the chance that the text is toxic.
 """
 
 from __future__ import annotations
@@ -30,9 +31,17 @@ BEGINNINGS = (4, 5, 6)
 #: Share of the background in the counts, least z-score and log-odds that make a word toxic, cost of another word.
 PRIOR, LEAST_Z, LEAST_ODDS, COST = 0.1, 3.0, 2.0, 0.1
 
+#: Bytes that are no ASCII blank or mark.
+LETTERS = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
+
 
 def units(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hashes of each word (row 0) and of its beginnings; a word too short for one repeats row 0."""
+    """Hashes of each word (row 0) and of its beginnings; a word too short for one repeats row 0.
+
+    ASCII marks at a word's end are left off, unless there is nothing else.
+    """
+    last = np.maximum.accumulate(np.where(LETTERS[codes], np.arange(1, len(codes) + 1), 0)) if len(codes) else codes
+    ends = np.where(last[ends - 1] > starts, last[ends - 1], ends)
     rows = [span_hashes(codes, starts, ends)]
     for size in BEGINNINGS:
         long = ends - starts > size
@@ -68,13 +77,19 @@ def stretches(values: np.ndarray) -> list[tuple[int, int, float]]:
 
 @dataclass(frozen=True)
 class ToxicWords:
-    """Scores of toxic units by sorted hash, and the tail of chance scores: rate a word and decay."""
+    """Scores of toxic units by sorted hash, and the distributions of the highest scores.
+
+    Chance scores have a rate a word and a decay; the best scores of toxic
+    texts have a mode and a scale (a Gumbel distribution).
+    """
 
     hashes: np.ndarray
     odds: np.ndarray
     rate: float
     decay: float
     share: float
+    mode: float
+    scale: float
 
     def values(self, found: np.ndarray) -> np.ndarray:
         """The score of each word of ``units``: its highest, or the cost of a word that is not toxic."""
@@ -85,8 +100,11 @@ class ToxicWords:
 
     def chance(self, score: float, words: int) -> float:
         """The chance that a text is toxic whose best stretch has this score."""
-        by_chance = self.rate * words * np.exp(-self.decay * score)
-        return float(self.share / (self.share + (1 - self.share) * by_chance))
+        by_chance = self.rate * words * self.decay * np.exp(-self.decay * score)
+        # A score above the mode is no less toxic than the mode itself.
+        below = (min(score, self.mode) - self.mode) / self.scale
+        if_toxic = np.exp(-below - np.exp(-below)) / self.scale
+        return float(self.share * if_toxic / (self.share * if_toxic + (1 - self.share) * by_chance))
 
 
 def _unit_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,7 +131,7 @@ def _odds(held, docs, background, all_docs):
 def train(docs: DataFrame, labels: DataFrame) -> ToxicWords:
     """Word scores from documents (doc_id, text) and labels (doc_id, label: 1 is toxic).
 
-    Of the clean documents a fifth only measures chance scores. Null texts and
+    A fifth of the documents only measures how high scores get. Null texts and
     labels teach nothing; without toxic documents no word is toxic.
     """
     spark = docs.sparkSession
@@ -125,12 +143,12 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicWords:
     chosen = known.where(drawn < share * 1_000_003).select("doc_id", F.col("label").cast("int").alias("label"))
     # The sample is bounded, so its ids can go to every task and the texts stay where they are.
     sample = saved(docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-                   .withColumn("aside", (F.col("label") == 0) & (drawn % 5 == 0)), "toxicity-sample")
+                   .withColumn("aside", drawn % 5 == 0), "toxicity-sample")
     used = sample.where(~F.col("aside"))
     docs_of = {r["label"]: r["count"] for r in used.groupBy("label").count().collect()}
     toxic_docs, clean_docs = docs_of.get(1, 0), docs_of.get(0, 0)
     prior_share = (counts.get(1, 0) + 0.5) / (sum(counts.values()) + 1)
-    none = ToxicWords(np.zeros(0, np.uint64), np.zeros(0), 1.0, 1.0, prior_share)
+    none = ToxicWords(np.zeros(0, np.uint64), np.zeros(0), 1.0, 1.0, prior_share, 1.0, 1.0)
     if not toxic_docs:
         return none
     held = (used.select("text", "label").mapInArrow(_unit_counts, "unit long, toxic long, clean long")
@@ -143,26 +161,34 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicWords:
     found = odds.where((F.col("odds") > LEAST_ODDS) & (F.col("odds") > LEAST_Z * F.col("error"))).toPandas()
     hashes = found["unit"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
-    words = ToxicWords(hashes[order], found["odds"].to_numpy(float)[order], 1.0, 1.0, prior_share)
+    words = ToxicWords(hashes[order], found["odds"].to_numpy(float)[order], 1.0, 1.0, prior_share, 1.0, 1.0)
 
-    def by_chance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def highest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """(label, words, found, sum, best) for each text: its stretches, their scores' sum and the best."""
         for batch in pieces(batches):
-            scores, n = [], 0
+            rows = []
             for text in batch.column("text").to_pylist():
                 codes = folded(text)
                 values = words.values(units(codes, *word_bounds(codes)))
-                scores += [s for *_, s in stretches(values)]
-                n += len(values)
-            yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([len(scores)]), pa.array([float(sum(scores))])],
-                                             ["words", "found", "sum"])
-
-    seen = (sample.where("aside").select("text").mapInArrow(by_chance, "words long, found long, sum double")
-            .agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("words", "found", "sum"))).first())
+                scores = [s for *_, s in stretches(values)]
+                rows.append((len(values), len(scores), float(sum(scores)), max(scores, default=None)))
+            yield pa.RecordBatch.from_arrays([batch.column("label"), *map(pa.array, zip(*rows))],
+                                             schema=pa.schema([("label", pa.int32()), ("words", pa.int64()), ("found", pa.int64()),
+                                                               ("sum", pa.float64()), ("best", pa.float64())]))
+
+    clean, toxic = F.col("label") == 0, F.col("label") == 1
+    seen = (sample.where("aside").select("text", "label")
+            .mapInArrow(highest, "label int, words long, found long, sum double, best double")
+            .agg(*(F.coalesce(F.sum(F.when(clean, F.col(c))), F.lit(0)).alias(c) for c in ("words", "found", "sum")),
+                 F.avg(F.when(toxic, F.col("best"))).alias("mean"), F.stddev_samp(F.when(toxic, F.col("best"))).alias("spread")).first())
     # Chance scores above the least one fall off exponentially; one more of a mean excess of 1 is the prior.
     excess = (seen["sum"] - LEAST_ODDS * seen["found"] + 1) / (seen["found"] + 1)
     decay = 1 / max(excess, 0.1)
     rate = (seen["found"] + 0.5) / (seen["words"] + 1000) * float(np.exp(decay * LEAST_ODDS))
-    return ToxicWords(words.hashes, words.odds, rate, decay, prior_share)
+    # The mean and spread of a Gumbel distribution give its mode and scale; one toxic word is the least to go by.
+    scale = max(seen["spread"] or 0.0, 1.0) * 6 ** 0.5 / np.pi
+    mode = max((seen["mean"] or 2 * LEAST_ODDS) - 0.5772 * scale, LEAST_ODDS)
+    return ToxicWords(words.hashes, words.odds, rate, decay, prior_share, float(mode), float(scale))
 
 
 def find_passages(docs: DataFrame, model: ToxicWords) -> DataFrame:
