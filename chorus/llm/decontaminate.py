@@ -108,13 +108,16 @@ def align(passage: np.ndarray, region: np.ndarray, most: int) -> tuple[int, int,
     cost, start = np.zeros(width, int), np.maximum(steps - most, 0)
     for row, letter in enumerate(passage):
         same = cost + (padded[row:row + width] != letter)
-        above, above_start = np.r_[cost[1:], 1 << 30] + 1, np.r_[start[1:], 0]
+        above, above_start = np.full(width, 1 << 30), np.zeros(width, int)
+        above[:-1], above_start[:-1] = cost[1:] + 1, start[1:]
         now = np.minimum(same, above)
         begin = np.where(same <= above, start, above_start)
         # A letter more in the region costs one for each step to the right.
         reach = np.minimum.accumulate((now - steps) * width + steps)
         from_ = reach % width
         cost, start = now[from_] + steps - from_, begin[from_]
+        if cost.min() > most:  # later rows never cost less
+            return None
     best = int(cost.argmin())
     if cost[best] > most:
         return None
