@@ -27,6 +27,8 @@ PASSAGE, STEP, EDITS = 120, 60, 0.1
 ITEMS_PER_PASS = 5000
 BLANK = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 FILTER_BITS = 22
+#: Signs between two texts that are searched together; bytes of text searched together; places aligned together.
+GAP, TOGETHER, ALIGNED = 3 * PASSAGE, 1 << 21, 2048
 
 
 def letters(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -58,6 +60,7 @@ class Passages:
 
     item: list[int]
     text: list[np.ndarray]
+    length: np.ndarray
     budget: np.ndarray
     bound: np.ndarray
     gram: np.ndarray
@@ -86,74 +89,96 @@ def cut_items(items: list[tuple[int, str]]) -> Passages:
     place = np.concatenate([np.arange(len(g)) for g in gram]) if gram else np.zeros(0, int)
     seen = np.zeros(1 << FILTER_BITS, bool)
     seen[slot(packed)] = True
-    return Passages(names, texts, budget, length - Q + 1 - budget * Q, packed[order], owner[order], place[order], seen)
+    return Passages(names, texts, length, budget, length - Q + 1 - budget * Q, packed[order], owner[order], place[order], seen)
 
 
-def align(passage: np.ndarray, region: np.ndarray, most: int) -> tuple[int, int, int] | None:
-    """(edits, start, end) of the passage's best place in the region within ``most`` edits, or None.
+def align(passages: np.ndarray, regions: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(edits, start, end) of each passage's best place in its region; edits is ``most + 1`` where it takes more.
 
-    Only a band around the region's diagonals is filled, a row at a time; the
-    region is the passage's length and a margin on both sides.
+    Row by row of both arrays; a region is longer than its passage by the
+    diagonals that a place may use. All pairs advance together, one letter at a
+    time, and those over budget leave.
     """
-    whole = region.tobytes().find(passage.tobytes())
-    if whole >= 0:
-        return 0, whole, whole + len(passage)
-    margin = len(region) - len(passage)
-    if margin < 0:
-        region = np.r_[region, np.zeros(-margin, np.uint8)]
-        margin = 0
-    width = margin + 2 * most + 1
-    padded = np.r_[np.zeros(most, np.uint8), region, np.zeros(most + 1, np.uint8)]
-    steps = np.arange(width)
-    cost, start = np.zeros(width, int), np.maximum(steps - most, 0)
-    for row, letter in enumerate(passage):
-        same = cost + (padded[row:row + width] != letter)
-        above, above_start = np.full(width, 1 << 30), np.zeros(width, int)
-        above[:-1], above_start[:-1] = cost[1:] + 1, start[1:]
-        now = np.minimum(same, above)
-        begin = np.where(same <= above, start, above_start)
+    length, width = passages.shape[1], regions.shape[1] - passages.shape[1]
+    edits, first, end = np.full(len(passages), most + 1), np.zeros(len(passages), int), np.zeros(len(passages), int)
+    steps = np.arange(width, dtype=np.int32)
+    left = np.arange(len(passages))
+    cost = np.zeros((len(passages), width), np.int32)
+    start = np.tile(steps, (len(passages), 1))
+    for row in range(length):
+        same = cost + (regions[:, row:row + width] != passages[:, row:row + 1])
+        above = np.full_like(cost, 1 << 20)
+        above[:, :-1] = cost[:, 1:] + 1
+        begin = start.copy()
+        begin[:, :-1] = np.where(same[:, :-1] <= above[:, :-1], start[:, :-1], start[:, 1:])
         # A letter more in the region costs one for each step to the right.
-        reach = np.minimum.accumulate((now - steps) * width + steps)
+        reach = np.minimum.accumulate((np.minimum(same, above) - steps) * width + steps, axis=1)
         from_ = reach % width
-        cost, start = now[from_] + steps - from_, begin[from_]
-        if cost.min() > most:  # later rows never cost less
-            return None
-    best = int(cost.argmin())
-    if cost[best] > most:
-        return None
-    return int(cost[best]), int(start[best]), int(min(len(region), best - most + len(passage)))
-
-
-def leaks(text: str | None, index: Passages) -> list[tuple[int, int, int, int]]:
-    """(item, start byte, end byte, edits) of every passage of the index in the text."""
-    codes, places = letters(text)
+        cost, start = reach // width + steps, np.take_along_axis(begin, from_, axis=1)
+        if row % 8 == 7:
+            within = cost.min(axis=1) <= most  # later rows never cost less
+            if not within.all():
+                left, cost, start, passages, regions = (x[within] for x in (left, cost, start, passages, regions))
+            if not len(left):
+                break
+    if len(left):
+        best = cost.argmin(axis=1)[:, None]
+        edits[left] = np.minimum(np.take_along_axis(cost, best, axis=1)[:, 0], most + 1)
+        first[left], end[left] = np.take_along_axis(start, best, axis=1)[:, 0], best[:, 0] + length
+    return edits, first, end
+
+
+def shared_bands(codes: np.ndarray, index: Passages) -> tuple[np.ndarray, np.ndarray]:
+    """(passage, first diagonal) of every band that shares enough q-grams with a passage of the index.
+
+    A band is two spans wide and starts at every span, so one of two
+    overlapping bands holds all diagonals of a place.
+    """
     gram = grams(codes)
     at = np.flatnonzero(index.seen[slot(gram)])
     low, high = (np.searchsorted(index.gram, gram[at], side) for side in ("left", "right"))
     hits = high - low
-    at, low, hits = at[hits > 0], low[hits > 0], hits[hits > 0]
-    if not len(at):
-        return []
     entry = np.repeat(low, hits) + np.arange(hits.sum()) - np.repeat(np.cumsum(hits) - hits, hits)
     passage, diagonal = index.passage[entry], np.repeat(at, hits) - index.place[entry] + PASSAGE
     span = 2 * index.budget[passage] + 1
-    found = []
     many = np.int64(len(codes) + 2 * PASSAGE)
-    for shift in (0, 1):  # each band is two spans wide, so one of two overlapping bands holds all
-        band = (diagonal // span + shift) // 2
-        keys, counts = np.unique(passage * many + band, return_counts=True)
-        enough = counts >= np.maximum(index.bound[keys // many], 1)
-        found += [(int(k // many), int(k % many), shift) for k in keys[enough]]
-    out = {}
-    for which, band, shift in found:
-        edits, span = int(index.budget[which]), 2 * int(index.budget[which]) + 1
-        first = (2 * band - shift) * span - PASSAGE
-        start = max(0, first - edits)
-        region = codes[start:first + 2 * span + edits + len(index.text[which])]
-        if place := align(index.text[which], region, edits):
-            a, b = start + place[1], min(start + place[2], len(places)) - 1
-            out[which, a] = (index.item[which], int(places[a]), int(places[b]) + 1, place[0])
-    return sorted(set(out.values()))
+    found = []
+    for shift in (0, 1):
+        keys, counts = np.unique(passage * many + (diagonal // span + shift) // 2, return_counts=True)
+        which, band = np.divmod(keys[counts >= np.maximum(index.bound[keys // many], 1)], many)
+        found.append((which, (2 * band - shift) * (2 * index.budget[which] + 1) - PASSAGE))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def leaks(texts: list[str | None], index: Passages) -> list[tuple[int, int, int, int, int]]:
+    """(text's place in the list, item, start byte, end byte, edits) of every passage of the index in the texts."""
+    gap = np.zeros(GAP, np.uint8)  # no place reaches across it
+    parts, places, begins, size = [gap], [gap], [], GAP
+    for text in texts:
+        codes, place = letters(text)
+        begins.append(size)
+        parts += [codes, gap]
+        places += [place, gap]
+        size += len(codes) + GAP
+    codes, places, begins = np.concatenate(parts), np.concatenate(places), np.array(begins)
+    which, diagonal = shared_bands(codes, index)
+    length = index.length[which]
+    out = set()
+    for size in np.unique(length):
+        same = np.flatnonzero(length == size)
+        for chosen in np.split(same, range(ALIGNED, len(same), ALIGNED)):
+            passage, begin = which[chosen], diagonal[chosen]
+            most = int(index.budget[passage[0]])  # it follows from the length
+            region = codes[begin[:, None] + np.arange(size + 2 * (2 * most + 1))]
+            edits, start, end = align(np.stack([index.text[p] for p in passage]), region, most)
+            good = edits <= most
+            start, end = (begin + start)[good], (begin + end - 1)[good]
+            text = np.searchsorted(begins, (start + end) // 2, "right") - 1
+            last = np.r_[begins[1:], len(codes)][text] - GAP - 1
+            start, end = places[np.maximum(start, begins[text])], places[np.minimum(end, last)] + 1
+            items = np.array(index.item)[passage[good]]
+            out.update(zip(*(x.tolist() for x in (text, items, start, end, edits[good]))))
+    return sorted(out)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -175,9 +200,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         index = spark.sparkContext.broadcast(cut_items(sorted(map(tuple, part.collect()))))
 
         def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
-            for batch in pieces(batches):
-                rows = [(doc_id, *leak) for doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text")))
-                        for leak in leaks(text, index.value)]
+            for batch in pieces(batches, size=TOGETHER):
+                ids = batch.column("doc_id").to_pylist()
+                rows = [(ids[k], *leak) for k, *leak in leaks(batch.column("text").to_pylist(), index.value)]
                 yield pa.RecordBatch.from_pandas(
                     pd.DataFrame(rows, columns=["doc_id", "item_id", "first", "end", "edits"]),
                     pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("first", pa.int32()),
