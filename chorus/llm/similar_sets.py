@@ -8,15 +8,18 @@ whole cells agree; a set's signatures are the contents of every two cells of
 every part. Sets are compared within bands of similar size, because ``k``
 depends on the size. No pair of similar sets is missed.
 
-Sets that share a signature form a candidate group. Within it, blocks of sets
-are compared exactly, and only enough links to connect what is linked leave
-the task, so neither groups nor pairs are ever gathered or written out whole.
+Sets that share a signature form a candidate group. Many only have a common
+phrase, so a group is first compared by sketches that can never tell similar
+sets apart; the groups that these links connect are then compared exactly. Both
+times blocks of bounded size meet, and only enough links to connect what is
+linked leave the task, so neither groups nor pairs are gathered or written out
+whole.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 
 import numpy as np
@@ -77,30 +80,70 @@ def signatures(members: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
+def sketch(members: np.ndarray) -> bytes:
+    """The set's size, and for each of a power of two of cells whether it holds an odd number of members.
+
+    Two sets differ in at least as many members as their sketches do in cells.
+    """
+    cells = 1 << max(7, (len(members) - 1).bit_length())
+    odd = np.bincount((members & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1
+    return np.uint64(len(members)).tobytes() + np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
 def _profiles(words: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
-            sizes, keys, lists = [], [], []
+            sizes, keys, lists, sketches = [], [], [], []
             for text in batch.column("text").to_pylist():
                 members = shingles(text, words)
                 sizes.append(len(members))
                 keys.append(members.sum(dtype=np.uint64) ^ mix(members ^ np.uint64(words)).sum(dtype=np.uint64))
                 lists.append(signatures(members, percent))
+                sketches.append(sketch(members))
             offsets = np.r_[0, np.cumsum([len(x) for x in lists])].astype(np.int32)
             values = np.concatenate(lists).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(np.array(keys, np.uint64).view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))],
-                ["doc_id", "n_shingles", "set_key", "signatures"])
+                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(values)), pa.array(sketches, pa.binary())],
+                ["doc_id", "n_shingles", "set_key", "signatures", "sketch"])
     return run
 
 
-def linked(sets: list[np.ndarray], first: int, percent: int) -> list[tuple[int, int]]:
-    """Links that connect all sets joined by chains of similar pairs.
+def connecting_links(similar: np.ndarray, first: int) -> list[tuple[int, int]]:
+    """Links that connect all places joined by chains of similar pairs.
 
-    ``first`` sets form one block and the rest another, which are only compared
-    with each other; without a rest, all pairs of the one block are compared.
+    The ``first`` places form one block and the rest another, whose pairs alone
+    count; without a rest, all pairs of the one block do.
     """
+    if first < len(similar):
+        similar[:first, :first] = similar[first:, first:] = False
+    out, fresh = [], np.ones(len(similar), bool)
+    for root in range(len(similar)):
+        if not fresh[root]:
+            continue
+        fresh[root] = False
+        todo = [root]
+        while todo:
+            at = todo.pop()
+            found = np.flatnonzero(similar[at] & fresh)
+            fresh[found] = False
+            out += [(at, int(x)) for x in found]
+            todo += found.tolist()
+    return out
+
+
+def maybe_similar(sketches: list[bytes], percent: int) -> np.ndarray:
+    """For each pair, False only if the sketches prove the sets less similar than ``percent`` / 100."""
+    parts = [np.frombuffer(x, np.uint64) for x in sketches]
+    sizes, least = np.array([x[0] for x in parts]).astype(np.int64), min(len(x) for x in parts) - 1
+    cells = np.stack([np.bitwise_xor.reduce(x[1:].reshape(-1, least), axis=0) for x in parts])
+    differ = np.concatenate([np.bitwise_count(cells[k:k + 32, None] ^ cells[None]).sum(axis=2, dtype=np.int64)
+                             for k in range(0, len(cells), 32)])
+    return (100 + percent) * differ <= (100 - percent) * (sizes[:, None] + sizes[None, :])
+
+
+def similar_pairs(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each pair, whether the sets have a Jaccard similarity of ``percent`` / 100 or more."""
     sizes = np.array([len(x) for x in sets])
     members, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
     order = np.argsort(members, kind="stable")
@@ -117,40 +160,30 @@ def linked(sets: list[np.ndarray], first: int, percent: int) -> list[tuple[int,
         has[owner[start:end], column[start:end] % width] = 1
         common += has @ has.T
     union = sizes[:, None] + sizes[None, :] - common
-    similar = (100 * common.astype(np.int64) >= percent * union.astype(np.int64)) & (common > 0)
-    if first < len(sets):
-        similar[:first, :first] = similar[first:, first:] = False
-    out, fresh = [], np.ones(len(sets), bool)
-    for root in range(len(sets)):
-        if not fresh[root]:
-            continue
-        fresh[root] = False
-        todo = [root]
-        while todo:
-            at = todo.pop()
-            found = np.flatnonzero(similar[at] & fresh)
-            fresh[found] = False
-            out += [(at, int(x)) for x in found]
-            todo += found.tolist()
-    return out
+    return (100 * common.astype(np.int64) >= percent * union.astype(np.int64)) & (common > 0)
 
 
-def _compare(words: int, percent: int):
+def _compare(similar: Callable[[list], np.ndarray]):
     def rows(batches: Iterator[pa.RecordBatch]):
         for batch in pieces(batches, 200):
             yield from zip(*(c.to_pylist() for c in batch.columns))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        src, dst = [], []
         for _, block in groupby(rows(batches), key=lambda r: r[:3]):
-            ids, sets, first = [], [], 0
-            for _, left, _, own, doc_id, text in block:
+            ids, values, first = [], [], 0
+            for _, left, _, own, doc_id, value in block:
                 ids.append(doc_id)
-                sets.append(shingles(text, words))
+                values.append(value)
                 first += own == left
             if len(ids) > 1:
-                if links := linked(sets, first, percent):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([ids[x[k]] for x in links], pa.int64()) for k in (0, 1)], ["src", "dst"])
+                for a, b in connecting_links(similar(values), first):
+                    src.append(ids[a])
+                    dst.append(ids[b])
+            if len(src) > 10_000:
+                yield pa.RecordBatch.from_arrays([pa.array(src, pa.int64()), pa.array(dst, pa.int64())], ["src", "dst"])
+                src, dst = [], []
+        yield pa.RecordBatch.from_arrays([pa.array(src, pa.int64()), pa.array(dst, pa.int64())], ["src", "dst"])
     return run
 
 
@@ -166,40 +199,50 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     profiles = texts.mapInArrow(_profiles(words, percent),
-                                "doc_id long, n_shingles long, set_key long, signatures array<long>")
+                                "doc_id long, n_shingles long, set_key long, signatures array<long>, sketch binary")
     profiles = saved(profiles, "set-profiles")
     # Equal sets are one row from here on, however many copies there are.
     known = profiles.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     equal = saved(known.groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("least")), "equal-sets")
     signed = (known.join(equal.select(F.col("least").alias("doc_id"), F.lit(1).alias("kept")).distinct(), "doc_id")
               .select("doc_id", F.explode("signatures").alias("signature")))
-    by_signature = Window.partitionBy("signature").orderBy("doc_id")
-    candidates = (signed.select(F.first("doc_id").over(by_signature).alias("src"), F.col("doc_id").alias("dst"))
-                  .where(F.col("src") < F.col("dst")).distinct())
-    groups = saved(connected_components(candidates)
-                   .withColumnRenamed("node", "doc_id").withColumnRenamed("component", "candidate"), "candidates")
-    links = verified_links(texts, profiles, groups, words, percent)
+    # Signatures that the same sets share make one group, named by its members.
+    sharing = Window.partitionBy("signature")
+    candidates = (signed.select("doc_id", F.count("*").over(sharing).alias("n"),
+                                F.bit_xor(F.xxhash64("doc_id")).over(sharing).alias("candidate"))
+                  .where(F.col("n") > 1).select("doc_id", "candidate").distinct())
+    sizes = profiles.select("doc_id", "n_shingles").dropDuplicates(["doc_id"])
+    hints = compared(saved(candidates, "candidates"), sizes, profiles.select("doc_id", "sketch"), percent,
+                     lambda sketches: maybe_similar(sketches, percent))
+    groups = connected_components(hints).withColumnRenamed("node", "doc_id").withColumnRenamed("component", "candidate")
+    links = compared(saved(groups, "groups"), sizes, texts, percent,
+                     lambda group: similar_pairs([shingles(t, words) for t in group], percent))
     merged = connected_components(links)
     classes = (equal.join(merged, equal["least"] == merged["node"], "left")
                .select("set_key", "n_shingles", F.coalesce("component", "least").alias("linked")))
-    keyed = profiles.drop("signatures")
+    keyed = profiles.drop("signatures", "sketch")
     return (keyed.join(classes, ["set_key", "n_shingles"], "left")
             .select("doc_id", "n_shingles",
                     F.when(F.col("doc_id").isNotNull(), F.coalesce("linked", "doc_id")).alias("component_id")))
 
 
-def verified_links(texts: DataFrame, profiles: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
-    """(src, dst) links that connect the similar documents of each candidate group.
+def compared(groups: DataFrame, sizes: DataFrame, values: DataFrame, percent: int,
+             similar: Callable[[list], np.ndarray]) -> DataFrame:
+    """(src, dst) links that connect the similar documents of each group (doc_id, candidate).
 
-    A group is cut by set size, then by hash into blocks of bounded size. A
-    block meets itself, the later blocks of its size class, and those of the
-    next class; sets two classes apart cannot be similar.
+    ``similar`` compares all pairs of a list of values, which come from the
+    second column of ``values``. A group that is too large for one block is cut
+    by set size, then by hash. A block meets itself, the later blocks of its
+    size class, and those of the next class; sets two classes apart cannot be
+    similar.
     """
     ratio = 1.001 * math.log(100 / percent)
-    sized = saved(groups.join(profiles.select("doc_id", "n_shingles").dropDuplicates(["doc_id"]), "doc_id").withColumn(
-        "class", F.floor(F.log("n_shingles") / ratio).cast("int")), "sized")
-    blocks = saved(sized.groupBy("candidate", "class").agg(
-        F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_MEMBERS, F.count("*") / BLOCK_SETS)).cast("int").alias("n")), "block-counts")
+    sized = groups.join(sizes, "doc_id")
+    blocks_needed = F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_MEMBERS, F.count("*") / BLOCK_SETS)).cast("int")
+    large = sized.groupBy("candidate").agg(blocks_needed.alias("n")).where(F.col("n") > 1).select("candidate", F.lit(1).alias("large"))
+    sized = saved(sized.join(large, "candidate", "left").withColumn(
+        "class", F.when(F.col("large") == 1, F.floor(F.log("n_shingles") / ratio)).otherwise(0).cast("int")), "sized")
+    blocks = saved(sized.groupBy("candidate", "class").agg(blocks_needed.alias("n")), "block-counts")
 
     def near(step, name):
         return blocks.select("candidate", (F.col("class") - step).alias("class"), F.col("n").alias(name))
@@ -224,7 +267,9 @@ def verified_links(texts: DataFrame, profiles: DataFrame, groups: DataFrame, wor
         F.transform(every(F.col("below")), lambda b: F.struct(number(-1, b).alias("left"), own.alias("right"))))
     places = saved(dealt.select("doc_id", "candidate", own.alias("own"), F.explode(meets).alias("pair")), "blocks")
     key = ["candidate", "left", "right"]
-    return (places.select("doc_id", "candidate", "own", "pair.*").join(texts.dropDuplicates(["doc_id"]), "doc_id")
-            .select(*key, "own", "doc_id", "text")
+    column = values.columns[1]
+    wanted = values.join(groups.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return (places.select("doc_id", "candidate", "own", "pair.*").join(wanted, "doc_id")
+            .select(*key, "own", "doc_id", column)
             .repartition(*key).sortWithinPartitions(*key, F.when(F.col("own") == F.col("left"), 0).otherwise(1))
-            .mapInArrow(_compare(words, percent), "src long, dst long"))
+            .mapInArrow(_compare(similar), "src long, dst long"))
