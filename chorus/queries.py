@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from chorus import schemas
 from chorus.functions import records as rec
 from chorus.functions.times import parse_timestamp
-from chorus.operators import (activity, approx, moderation, records, report, scripts,
+from chorus.operators import (activity, approx, highlights, lexicon_words, moderation, records, report, scripts,
                               sentiment, similar, stats, topics, words)
 from chorus.operators import mentions as mention_graph
 from chorus.session import run_dir, use_utc
@@ -205,6 +205,11 @@ def sentiment_distribution(spark: SparkSession, root: str) -> DataFrame:
     return sentiment.label_counts(sentiment_score(spark, root))
 
 
+def lexicon_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Words to add to the lexicon, by how they lean towards positive or negative comments."""
+    return lexicon_words.lexicon_candidates(_comments(spark, root), _lexicon(spark, root))
+
+
 def sentiment_sample(spark: SparkSession, root: str) -> DataFrame:
     """Ten scored rows without their time."""
     return sentiment.sentiment_sample(sentiment_score(spark, root))
@@ -334,6 +339,11 @@ def busiest_seconds(spark: SparkSession, root: str) -> DataFrame:
     return activity.busiest_seconds(_comments(spark, root), 10)
 
 
+def chat_highlights(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches far busier than the half hour before, with their most used words."""
+    return highlights.highlights(_comments(spark, root))
+
+
 def viewer_retention(spark: SparkSession, root: str) -> DataFrame:
     """New authors of each day who come back one or more days later."""
     return activity.viewer_retention(_comments(spark, root))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from chorus import queries as q
-from chorus.operators import activity, moderation, records, sentiment, stats, topics, words
+from chorus.operators import activity, highlights, lexicon_words, moderation, records, sentiment, stats, topics, words
 from chorus.plans import daily
 from conftest import data_dir
 from compare import assert_same
@@ -61,6 +61,8 @@ CASES = [
     (q.author_sessions, activity.AUTHOR_SESSIONS_SQL),
     (q.flagged_author_days, moderation.FLAGGED_AUTHOR_DAYS_SQL),
     (q.viewer_retention, activity.VIEWER_RETENTION_SQL),
+    (q.chat_highlights, highlights.HIGHLIGHTS_SQL),
+    (q.lexicon_candidates, lexicon_words.LEXICON_CANDIDATES_SQL),
     (q.author_day_profile, activity.AUTHOR_DAY_PROFILE_SQL),
 ]
 
