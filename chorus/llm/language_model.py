@@ -7,20 +7,23 @@ context without its first word, by a divergence test. What a context has not
 seen is left to the shorter one, down to the word frequencies, which keep a
 share for words never seen.
 
-The tree's size is bounded by the least share of the tokens that a context with
-its next word needs. The word counts grow with the corpus and stay in Spark:
-words of a fixed share of all tokens go to every task, and the others meet
-their counts in a join.
+A context with its next word needs the same count in a corpus of any size, so the
+tree grows with the corpus and stays in Spark. The log-probability of a text is
+a sum over its runs of words: each run adds what it changes against the runs
+inside it. Words and runs of a fixed share of all tokens go to every task, and
+the others meet their values in a join. A filter of fixed size spares the join
+most runs that the tree lacks.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,12 +31,14 @@ from chorus.llm.batches import pieces
 from chorus.llm.hashing import MULTIPLIER, folded, mix, span_hashes, word_bounds
 from chorus.session import saved
 
-#: Longest context in words; least share of all tokens, and count, of a context with its next word.
-DEPTH, LEAST_SHARE, LEAST_COUNT = 2, 1e-5, 4
+#: Longest context in words; least count of a context with its next word.
+DEPTH, LEAST_COUNT = 2, 4
 #: Taken off each count in the tree and left to the shorter context.
 DISCOUNT = 0.5
-#: Words of at least this share of all tokens go to every task: half a million at most.
+#: Words and runs of at least this share of all tokens go to every task: half a million of each length at most.
 COMMON_SHARE = 2e-6
+#: Bits of a filter, as a power of two.
+FILTER_BITS = 26
 #: The end of a text, as a word hash; a hash of a real word is never 0 but by a chance of one in 2**64.
 END = 0
 
@@ -66,32 +71,20 @@ def before(keys: np.ndarray) -> np.ndarray:
     return np.r_[0, keys[:-1]]
 
 
-def look_up(names: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which wanted names are among the sorted names, and their values (else 0)."""
-    if not len(names):
-        return np.zeros(len(wanted), bool), np.zeros(len(wanted))
-    at = np.minimum(np.searchsorted(names, wanted), len(names) - 1)
-    found = names[at] == wanted
-    return found, np.where(found, values[at], 0)
+def key_filter(keys: DataFrame) -> np.ndarray:
+    """A bit for the last ``FILTER_BITS`` bits of each key of the first column."""
+    key = F.col(keys.columns[0])
+    rows = (keys.groupBy(F.shiftright(key.bitwiseAND((1 << FILTER_BITS) - 1), 6).alias("at"))
+            .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), key.bitwiseAND(63).cast("int"))).alias("bits"))
+            .toArrow())
+    bits = np.zeros(1 << FILTER_BITS - 6, np.int64)
+    bits[rows["at"].to_numpy()] = rows["bits"].to_numpy()
+    return bits
 
 
-@dataclass(frozen=True)
-class SuffixTree:
-    """For each context length, log10 chances by run, and by context the log10 weight of the shorter one's chances."""
-
-    runs: list[tuple[np.ndarray, np.ndarray]]
-    contexts: list[tuple[np.ndarray, np.ndarray]]
-
-    def log10(self, words: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """What contexts add to each token's log10 chance, and whether its own word frequency still counts."""
-        keys, added, left = runs(words, doc, len(self.runs) + 1), np.zeros(len(words)), np.ones(len(words), bool)
-        for length in range(len(self.runs), 0, -1):
-            seen, chance = look_up(*self.runs[length - 1], keys[length])
-            known, weight = look_up(*self.contexts[length - 1], before(keys[length - 1]))
-            inside = keys[length] != 0
-            added += np.where(left & inside, np.where(seen, chance, np.where(known, weight, 0)), 0)
-            left &= ~(seen & inside)
-        return added, left
+def maybe_among(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """For each key, False only if the filter was made without it."""
+    return (bits[(keys & ((1 << FILTER_BITS) - 1)) >> 6] >> (keys & 63)) & 1 == 1
 
 
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,13 +98,13 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(np.bincount(at[train[doc]], minlength=len(names)))], ["word", "n", "train"])
 
 
-def _longer_runs(frequent: np.ndarray, length: int):
+def _longer_runs(frequent: Broadcast, length: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Runs of ``length`` words whose two shorter runs are both frequent, as all frequent ones must be."""
+        """Runs of ``length`` words whose two shorter runs may both be frequent, as those of all frequent ones are."""
         for batch in pieces(batches, 2000):
             keys = runs(*tokens_of(batch.column("text").to_pylist()), length)
-            shorter, here = keys[-2], look_up(frequent, frequent, keys[-2])[0]
-            at = np.flatnonzero(here & before(here).astype(bool) & (keys[-1] != 0))
+            shorter, here = keys[-2], maybe_among(frequent.value, keys[-2])
+            at = np.flatnonzero(here & np.r_[False, here[:-1]] & (keys[-1] != 0))
             names, first, n = np.unique(keys[-1][at], return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(x) for x in (names, before(shorter)[at[first]], shorter[at[first]], n)],
@@ -119,38 +112,42 @@ def _longer_runs(frequent: np.ndarray, length: int):
     return count
 
 
-def train_tree(texts: DataFrame, words: DataFrame, tokens: int) -> SuffixTree:
-    """A suffix tree from texts, given (word, train, log10) of their words and the number of their tokens.
+def train_tree(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """(run, n, value) of a suffix tree from texts, given (word, train, log10) of their words.
 
-    A context's length grows while some run is frequent. Each length has
-    1 / LEAST_SHARE frequent runs at most.
+    ``value`` is what a run adds to the log10 probability of a text: as a context
+    with its next word, and as a context of whatever follows. A run may have
+    several rows, whose values add up; ``n`` is its count in the texts.
     """
-    least = max(LEAST_COUNT, LEAST_SHARE * tokens)
-    rows = words.where(F.col("train") >= least).toPandas().sort_values("word")
-    names, held, chance = (rows[c].to_numpy() for c in ("word", "train", "log10"))
-    tree = SuffixTree([], [])
+    spark = texts.sparkSession
+    known = words.where(F.col("train") >= LEAST_COUNT).select(
+        F.col("word").alias("run"), F.col("train").alias("n"), "log10")
+    tree = spark.createDataFrame([], "run long, n long, value double")
+    n, total, chance, shorter, log10 = map(F.col, ("n", "total", "chance", "shorter", "log10"))
     for length in range(1, DEPTH + 1):
-        found = (texts.mapInArrow(_longer_runs(names, length + 1), "run long, context long, rest long, n long")
-                 .groupBy("run", "context", "rest").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-                 .toPandas().sort_values("run"))
-        if not len(found):
-            break
-        total = look_up(names, held, found["context"].to_numpy())[1]
-        found = found.assign(total=total, chance=(found["n"] - DISCOUNT) / total,
-                             shorter=10 ** look_up(names, chance, found["rest"].to_numpy())[1])
-        by = found.groupby("context").agg(total=("total", "first"), n=("n", "sum"), chance=("chance", "sum"),
-                                          shorter=("shorter", "sum"), adds=("n", "size"))
+        frequent = spark.sparkContext.broadcast(key_filter(known))
+        found = saved(texts.mapInArrow(_longer_runs(frequent, length + 1), "run long, context long, rest long, n long")
+                      .groupBy("run", "context", "rest").agg(F.sum("n").alias("n")).where(n >= LEAST_COUNT), "runs")
+        found = saved(found.join(known.select(F.col("run").alias("context"), n.alias("total")), "context")
+                      .join(known.select(F.col("run").alias("rest"), log10.alias("shorter")), "rest")
+                      .select("run", "context", "n", "total", "shorter", F.log10((n - DISCOUNT) / total).alias("chance")),
+                      "next-words")
+        by = found.groupBy("context").agg(
+            F.first("total").alias("total"), F.sum("n").alias("n"), F.count("*").alias("adds"),
+            F.sum(F.pow(F.lit(10.0), "chance")).alias("chance"), F.sum(F.pow(F.lit(10.0), "shorter")).alias("shorter"),
+            F.sum(n * (chance - shorter)).alias("gain"))
         # What the seen words leave goes to all others, in the proportions of the shorter context.
-        weight = np.maximum(1 - by["chance"], 1e-9) / np.maximum(1 - by["shorter"], 1e-9)
-        gain = ((found["n"] * np.log(found["chance"] / found["shorter"])).groupby(found["context"]).sum()
-                + (by["total"] - by["n"]).clip(lower=0) * np.log(weight))
-        stays = gain > 0.5 * by["adds"] * np.log(by["total"])
-        kept = found["context"].map(stays).to_numpy(bool)
+        by = by.withColumn("weight", F.log10(F.greatest(1 - chance, F.lit(1e-9)) / F.greatest(1 - shorter, F.lit(1e-9))))
+        gain = (F.col("gain") + F.greatest(total - n, F.lit(0)) * F.col("weight")) * math.log(10)
+        contexts = saved(by.where(gain > 0.5 * F.col("adds") * F.log(total.cast("double")))
+                         .select("context", "total", "weight"), "contexts")
         # A context that fails the test predicts as the shorter one does, also for longer contexts.
-        chance = np.log10(np.where(kept, found["chance"], found["shorter"]))
-        names, held = found["run"].to_numpy(), found["n"].to_numpy()
-        tree.runs.append((names[kept], chance[kept]))
-        tree.contexts.append((by.index.to_numpy()[stays], np.log10(weight[stays].to_numpy())))
+        rated = found.join(contexts.select("context", "weight"), "context", "left")
+        tree = (tree.unionByName(contexts.select(F.col("context").alias("run"), total.alias("n"), F.col("weight").alias("value")))
+                .unionByName(rated.where(F.col("weight").isNotNull())
+                             .select("run", "n", (chance - shorter - F.col("weight")).alias("value"))))
+        known = saved(rated.select("run", "n", F.when(F.col("weight").isNull(), shorter).otherwise(chance).alias("log10")),
+                      "frequent-runs")
     return tree
 
 
@@ -177,20 +174,30 @@ def score_documents(docs: DataFrame) -> DataFrame:
         "word", "n", "train", (seen > 0).cast("int").alias("known"),
         F.log10((seen + 1) / F.lit(float(tokens + vocabulary + 1))).alias("base"),
         F.log10(F.when(seen > 0, (seen - off) / F.lit(float(max(1, tokens)))).otherwise(unknown)).alias("log10")), "word-scores")
-    tree = train_tree(texts.where(~F.col("held_out")).select("text"), rated.select("word", "train", "log10"), tokens)
-    common = rated.where(F.col("n") >= COMMON_SHARE * all_tokens).drop("n", "train").toPandas().sort_values("word")
-    shared = spark.sparkContext.broadcast((tree, [common[c].to_numpy() for c in common.columns]))
+    tree = train_tree(texts.where(~F.col("held_out")).select("text"), rated.select("word", "train", "log10"))
+    # Words and runs are one table from here on; runs count only for the score.
+    none = F.lit(0.0)
+    rated = saved(rated.select("word", "n", "known", "base", "log10").unionByName(tree.select(
+        F.col("run").alias("word"), "n", F.lit(0).alias("known"), none.alias("base"), F.col("value").alias("log10")))
+        .groupBy("word").agg(F.max("n").alias("n"), F.max("known").alias("known"), F.sum("base").alias("base"),
+                             F.sum("log10").alias("log10")), "values")
+    common = rated.where(F.col("n") >= COMMON_SHARE * all_tokens).drop("n").toArrow().sort_by("word")
+    shared = spark.sparkContext.broadcast((key_filter(tree), [common[c].to_numpy() for c in common.column_names]))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sums over the common words of each text, and a row for each other word of it."""
-        tree, (names, known, base, score) = shared.value
+        """Sums over the common words and runs of each text, and a row for each other one of it."""
+        in_tree, (names, known, base, score) = shared.value
         for batch in pieces(batches):
             n = batch.num_rows
             words, doc = tokens_of(batch.column("text").to_pylist())
-            added, left = tree.log10(words, doc)
-            here, score_here = look_up(names, score, words)
-            sums = [np.bincount(doc, w, n) for w in (look_up(names, known, words)[1], look_up(names, base, words)[1],
-                                                     added + np.where(left, score_here, 0))]
+            size = np.bincount(doc, minlength=n)
+            longer = runs(words, doc, DEPTH + 1)[1:]
+            kept = [np.flatnonzero((keys != 0) & maybe_among(in_tree, keys)) for keys in longer]
+            words = np.concatenate([words, *(keys[at] for keys, at in zip(longer, kept))])
+            doc = np.concatenate([doc, *(doc[at] for at in kept)])
+            at = np.minimum(np.searchsorted(names, words), max(0, len(names) - 1))
+            here = names[at] == words if len(names) else np.zeros(len(words), bool)
+            sums = [np.bincount(doc[here], values[at[here]], n) for values in (known, base, score)]
             rows = batch.column("row").to_numpy()
             pairs = pd.DataFrame({"doc": doc[~here], "word": words[~here]}).value_counts(sort=False).reset_index()
             # A text's own sums travel under a hash of its row, so that no join key is common.
@@ -199,7 +206,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [*origin, pa.array(np.r_[rows, rows[pairs["doc"]]]), pa.array(np.r_[own, pairs["word"]]),
                  pa.array(np.r_[np.zeros(n, int), pairs["count"]].astype(np.int32)),
-                 pa.array(np.r_[np.bincount(doc, minlength=n), others.astype(int)]),
+                 pa.array(np.r_[size, others.astype(int)]),
                  *(pa.array(np.r_[s, others]) for s in sums)],
                 ["doc_id", "held_out", "row", "word", "times", "n_tokens", "known_here", "base_here", "score_here"])
 
@@ -211,7 +218,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     def total(here, rare):
         return F.sum(F.col(here) + F.coalesce(times * F.col(rare), F.lit(0.0)))
 
-    return (parts.join(rated.drop("n", "train"), "word", "left").groupBy("row").agg(
+    return (parts.join(rated.drop("n"), "word", "left").groupBy("row").agg(
         F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"),
         F.sum("n_tokens").alias("n_tokens"), total("known_here", "known").cast("long").alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"), total("base_here", "base").alias("base_score"),

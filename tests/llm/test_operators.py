@@ -65,6 +65,19 @@ def test_chances_of_the_next_word_sum_to_one(spark):
     assert sum(10 ** (s - max(scores.values())) for s in scores.values()) < 10
 
 
+def test_contexts_stay_when_the_corpus_grows(spark, monkeypatch):
+    rng = random.Random(12)
+    words = made_words(rng, "abcdefgh", 2000)
+    texts = [f"{prose(rng, words, 20)} kiwi lemon" for _ in range(9)] + [prose(rng, words, 10_000) for _ in range(120)]
+    df = table(spark, texts, held_out=F.col("doc_id") == 0)
+    in_join = {r.doc_id: r for r in language_model.score_documents(df).collect()}
+    # Eight of 1.2 million tokens are enough for "lemon" to be expected after "kiwi".
+    assert in_join[0].score > in_join[0].base_score + 4
+    monkeypatch.setattr(language_model, "COMMON_SHARE", 0)
+    assert {n: r.score for n, r in in_join.items()} == pytest.approx(
+        {r.doc_id: r.score for r in language_model.score_documents(df).collect()})
+
+
 def test_mix_reaches_the_targets(spark):
     rng = random.Random(3)
     df = table(spark, ODD[:-1] + [prose(rng, ["w"], rng.randrange(1, 60)) for _ in range(900)])
