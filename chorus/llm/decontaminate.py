@@ -1,6 +1,8 @@
 """Find passages of a benchmark in documents, edits included, by the q-gram lemma.
 
-A benchmark item is cut into overlapping passages. A passage of ``m`` letters
+A benchmark item is cut into overlapping passages: long ones, which leave room
+for edits, and short ones, of which every excerpt of 13 words holds one whole.
+A passage of ``m`` letters
 with at most ``e`` edits still shares ``m - q + 1 - e*q`` runs of ``q`` letters
 with its source, all near one diagonal. So shared runs are counted in
 overlapping diagonal bands, and only bands that reach the bound are aligned.
@@ -23,6 +25,8 @@ from chorus.llm.batches import pieces
 Q = 8
 #: Letters of a passage and of the step to the next one; share of letters that may be edited.
 PASSAGE, STEP, EDITS = 120, 60, 0.1
+#: Words of a short passage and of the step to the next one; together one more than the shortest excerpt that is always found.
+WORDS, WORD_STEP = 10, 4
 #: Items that are looked for in one pass over the documents.
 ITEMS_PER_PASS = 5000
 BLANK = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
@@ -76,10 +80,16 @@ def cut_items(items: list[tuple[int, str]]) -> Passages:
         codes, _ = letters(text)
         codes = codes[(codes != 32).argmax():] if len(codes) else codes
         last = max(0, len(codes) - PASSAGE)
-        for start in sorted({*range(0, last, STEP), last}):
+        spans = {(start, min(len(codes), start + PASSAGE)) for start in (*range(0, last, STEP), last)}
+        blank = np.r_[True, codes == 32, True]
+        starts, ends = np.flatnonzero(blank[:-1] & ~blank[1:]), np.flatnonzero(~blank[:-1] & blank[1:])
+        for start, end in zip(starts[::WORD_STEP].tolist(), ends[WORDS - 1::WORD_STEP].tolist()):
+            # Few different lengths, as passages of one length are aligned together.
+            spans.add((start, start + min(PASSAGE, (end - start) // Q * Q)))
+        for start, end in sorted(spans):
             if len(codes) >= Q:
                 names.append(item)
-                texts.append(codes[start:start + PASSAGE])
+                texts.append(codes[start:end])
     length = np.array([len(t) for t in texts], int)
     budget = np.minimum((length * EDITS).astype(int), (length - Q) // Q)
     gram = [grams(t) for t in texts]

@@ -141,6 +141,16 @@ def test_passages_of_a_benchmark_with_edits(spark):
     assert decontaminate.find_leaks(table(spark, ODD), bench.limit(0)).collect() == []
 
 
+def test_excerpts_of_thirteen_words():
+    rng = random.Random(13)
+    words = made_words(rng, "abcdefghijklmnop", 400)
+    item = prose(rng, words, 70).split()
+    index = decontaminate.cut_items([(5, " ".join(item))])
+    for k in range(len(item) - 12):
+        text = f"{prose(rng, words, 30)} {' '.join(item[k:k + 13])} {prose(rng, words, 30)}"
+        assert {found for _, found, *_ in decontaminate.leaks([text], index)} == {5}, k
+
+
 def all_stretches(values):
     """Maximal stretches by definition: take the best one, then look on both sides of it."""
     best = max(((sum(values[a:b]), a - b, a, b) for a in range(len(values)) for b in range(a + 1, len(values) + 1)), default=(0,))
