@@ -23,11 +23,13 @@ HINTS = (NAMES + r"""["']?\x20*[:=]""", "AKIA[A-Z0-9]{16}", "[0-9a-f]{24}")
 
 #: Strings of this many characters or more, with a digit, are weighed by windows of this length.
 WINDOW = 20
-#: For each character class, the least bits per character of a window that make it a secret.
-CLASSES = (("^[0-9]+$", None), ("^(?:[0-9a-f]+|[0-9A-F]+)$", 3.0), ("^[a-z0-9/_-]+$", 3.95), ("", 3.8))
+#: For each character class, the least bits per character of a window that make it a secret: 98% of random windows have more.
+CLASSES = (("^[0-9]+$", None), ("^(?:[0-9a-f]+|[0-9A-F]+)$", 2.94), ("^(?:[a-z0-9+/_-]+|[A-Z0-9+/_-]+)$", 3.44), ("", 3.68))
 #: Strings that look random but are not secret: UUIDs, dates in paths, documentation keys.
 ALLOWED = (r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}",
            r"(?:19|20)[0-9]{2}[/-][0-9]{2}[/-]", r"EXAMPLE|example")
+#: Found in random strings, but not in slugs and paths: digits between letters of a word, or letters of mixed case.
+MIXED = "[A-Za-z][0-9]+[A-Za-z]|[a-z][A-Z]|[A-Z]{2}[a-z]"
 
 
 def _spans(text: Column, kind: str, pattern: str) -> Column:
@@ -82,11 +84,11 @@ def window_entropy(value: Column) -> Column:
 
 
 def _random(value: Column) -> Column:
-    """Whether the string reaches the entropy of its character class and is not allowed."""
+    """Whether the string reaches the entropy of its character class and is neither allowed nor a slug or path."""
     enough = F.lit(99.0)
     for pattern, bits in reversed(CLASSES):
         enough = F.when(value.rlike(pattern), F.lit(bits if bits else 99.0)).otherwise(enough)
-    return ~value.rlike("|".join(ALLOWED)) & (window_entropy(value) >= enough)
+    return ~value.rlike("|".join(ALLOWED)) & value.rlike(MIXED) & (window_entropy(value) >= enough)
 
 
 def _long_enough(pattern: str, group: int, least: int):

@@ -196,6 +196,18 @@ def test_secrets_equal_plain_patterns(spark):
     assert [(s.kind, s.start, s.end) for s in found[len(texts)].secrets] == [("entropy", 4, 24)]
 
 
+def test_random_keys_of_every_alphabet(spark):
+    rng = random.Random(14)
+    lower, upper, digits = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    for alphabet in (lower + digits, upper + digits, lower + upper + digits):
+        keys = ["".join(rng.choice(alphabet) for _ in range(20)) for _ in range(400)]
+        keys = [k for k in keys if set(k) & set(digits)]
+        rows = secrets.find_secrets(table(spark, [f"see {k} now" for k in keys])).collect()
+        assert sum([(s.start, s.end) for s in r.secrets] == [(4, 24)] for r in rows) > 0.94 * len(keys)
+    plain = ["blog/top-10-tips-for-travel-in-2024", "docs/v2/getting-started/install-guide", "news/2024/05/some-long-title-of-a-page"]
+    assert all(not r.secrets for r in secrets.find_secrets(table(spark, plain)).collect())
+
+
 def test_window_entropy_equals_its_definition(spark):
     rng = random.Random(10)
     values = ["".join(rng.choice("abcdE12345") for _ in range(rng.randrange(20, 50))) for _ in range(100)]
