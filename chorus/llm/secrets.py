@@ -25,9 +25,10 @@ HINTS = (NAMES + r"""["']?\x20*[:=]""", "AKIA[A-Z0-9]{16}", "[0-9a-f]{24}")
 WINDOW = 20
 #: For each character class, the least bits per character of a window that make it a secret: 98% of random windows have more.
 CLASSES = (("^[0-9]+$", None), ("^(?:[0-9a-f]+|[0-9A-F]+)$", 2.94), ("^(?:[a-z0-9+/_-]+|[A-Z0-9+/_-]+)$", 3.44), ("", 3.68))
-#: Strings that look random but are not secret: UUIDs, dates in paths, documentation keys.
-ALLOWED = (r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}",
-           r"(?:19|20)[0-9]{2}[/-][0-9]{2}[/-]", r"EXAMPLE|example")
+#: Parts of strings that look random but are not secret, and their lengths: documentation keys, UUIDs, dates in paths.
+ALLOWED = ((r"[A-Za-z0-9+/]{30}EXAMPLEKEY", 40),
+           (r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}", 36),
+           (r"(?<![A-Za-z0-9])(?:19|20)[0-9]{2}[/-][0-9]{2}[/-]", 8), (r"EXAMPLE|example", 7))
 #: Found in random strings, but not in slugs and paths: digits between letters of a word, or letters of mixed case.
 MIXED = "[A-Za-z][0-9]+[A-Za-z]|[a-z][A-Z]|[A-Z]{2}[a-z]"
 
@@ -84,11 +85,27 @@ def window_entropy(value: Column) -> Column:
 
 
 def _random(value: Column) -> Column:
-    """Whether the string reaches the entropy of its character class and is neither allowed nor a slug or path."""
+    """Whether the string reaches the entropy of its character class and is no slug or path."""
     enough = F.lit(99.0)
     for pattern, bits in reversed(CLASSES):
         enough = F.when(value.rlike(pattern), F.lit(bits if bits else 99.0)).otherwise(enough)
-    return ~value.rlike("|".join(ALLOWED)) & value.rlike(MIXED) & (window_entropy(value) >= enough)
+    return value.rlike(MIXED) & (window_entropy(value) >= enough)
+
+
+def _without(text: Column, spans: Column) -> Column:
+    """The text with blanks in place of the spans and of all allowed parts; every other character keeps its place."""
+    def step(state, s):
+        start = F.greatest(state["at"], s["start"])
+        more = F.concat(state["out"], F.substring(text, state["at"] + 1, start - state["at"]),
+                        F.repeat(F.lit(" "), s["end"] - start))
+        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), more.alias("out"))
+
+    rest = F.when(F.size(spans) > 0, F.aggregate(
+        F.array_sort(spans), F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
+        lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text))))).otherwise(text)
+    for pattern, length in ALLOWED:
+        rest = F.regexp_replace(rest, pattern, " " * length)
+    return rest
 
 
 def _long_enough(pattern: str, group: int, least: int):
@@ -108,7 +125,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     """All rows of ``docs`` with ``secrets``: array<struct<start, rank, end, kind, value>>.
 
     Kinds are assign (a named value), access (cloud key ids), hex (long hex
-    strings) and entropy (other random strings that no span of those covers),
+    strings) and entropy (random strings in what those and the allowed parts leave),
     ordered by start, then in that order. Null and empty texts have none. A
     column that is already named ``secrets`` is replaced.
     """
@@ -122,11 +139,11 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         found.append(F.when(text.rlike(hint), spans).otherwise(none))
     known = docs.withColumn("_known", F.concat(*found))
     run = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{%d,}" % WINDOW
-    others = F.filter(_spans(text, "entropy", run), lambda s: ~F.exists(
-        "_known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])) & _random(s["value"]))
     hint = r"[A-Za-z0-9+/_-]{%d}" % WINDOW
+    known = known.withColumn("_rest", F.when(text.rlike(hint), _without(text, F.col("_known"))).otherwise(""))
+    others = F.filter(_spans(F.col("_rest"), "entropy", run), lambda s: _random(s["value"]))
     return known.withColumn("secrets", F.array_sort(F.concat(
-        "_known", F.when(text.rlike(hint), others).otherwise(none)))).drop("_known")
+        "_known", F.when(F.col("_rest").rlike(hint), others).otherwise(none)))).drop("_known", "_rest")
 
 
 def spans_text(spans: Column) -> Column:

@@ -208,6 +208,16 @@ def test_random_keys_of_every_alphabet(spark):
     assert all(not r.secrets for r in secrets.find_secrets(table(spark, plain)).collect())
 
 
+def test_keys_beside_allowed_and_known_parts(spark):
+    key = "q7Zp2LmX9vTr4KsW8nBd"  # made up, as are the others
+    before = ["v1/123e4567-e89b-12d3-a456-426614174000/", "files/2024/05/", "example/", "0123456789abcdef01234567/"]
+    texts = [f"\U0001f600 {b}{key} end" for b in before]
+    rows = secrets.find_secrets(table(spark, texts)).withColumn("clean", secrets.redacted(F.col("text"), F.col("secrets"))).collect()
+    for r in rows:
+        assert key not in r.clean and r.clean.endswith("[secret] end"), r.clean
+        assert all(r.text[s.start:s.end] == s.value for s in r.secrets)
+
+
 def test_window_entropy_equals_its_definition(spark):
     rng = random.Random(10)
     values = ["".join(rng.choice("abcdE12345") for _ in range(rng.randrange(20, 50))) for _ in range(100)]
