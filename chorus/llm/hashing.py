@@ -62,12 +62,17 @@ def word_bounds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(turns == -1), np.flatnonzero(turns == 1)
 
 
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each range of 64-bit values; equal ranges have equal hashes wherever they stand."""
+    up, down = _powers.upto(len(values) + 1)
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * up[:len(values)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
 def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of each byte span; equal spans have equal hashes wherever they stand."""
-    up, down = _powers.upto(len(codes) + 1)
-    sums = np.zeros(len(codes) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[codes] * up[:len(codes)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+    return range_hashes(_BYTE_VALUES[codes], starts, ends)
 
 
 def word_hashes(text: str | None) -> np.ndarray:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chorus.llm import (decontaminate, language, language_model, mixing, quality, secrets, similar_sets, toxicity,
-                        url_rules)
+from chorus.llm import (decontaminate, language, language_model, mixing, quality, ranked_search, repeated_spans, secrets,
+                        similar_sets, token_alignment, toxicity, url_rules)
 from chorus.sources.files import table_path
 
 #: Weights of the sources, in turn.
@@ -95,3 +97,27 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Passages of documents that repeat a benchmark item, or a long part of one, with few edits."""
     return decontaminate.find_leaks(_table(spark, root, "documents").select("doc_id", "text"),
                                     _table(spark, root, "benchmark"))
+
+
+def token_groups(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut each text, and how usual their links are in all documents.
+
+    ``tokenizers`` is the folder of their files, TOKENIZER_DIR by default.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    aligned = token_alignment.align_documents(_table(spark, root, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                                              os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    counted = token_alignment.count_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def unrepeated_texts(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without runs of 35 words that also stand elsewhere."""
+    left = repeated_spans.remove_repeats(_table(spark, root, "documents"), 35)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item, by their rare words."""
+    return ranked_search.search(_table(spark, root, "documents"), _table(spark, root, "benchmark"), 50)
