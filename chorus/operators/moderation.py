@@ -26,13 +26,29 @@ def percentage(part: Column, whole: Column) -> Column:
     return F.bround(exact, 2).cast("double")
 
 
+def nearest_percentage(part: Column, whole: Column) -> Column:
+    """part / whole x 100 in doubles, as the 2-decimal number nearest to the double's exact value.
+
+    Most ties of decimal notation are none in binary: 0.025 is stored a little
+    above and becomes 0.03. A real tie goes to the even digit.
+    """
+    share = F.try_divide(part.cast("double"), whole.cast("double")) * 100.0
+    halves = F.rint(share * 200)  # half hundredths; an odd number of them may be a tie
+    # Both parts of the double multiply by 200 without rounding, so the sign of the difference is exact.
+    upper = share.cast("float").cast("double")
+    above = (upper * 200 - halves) + (share - upper) * 200
+    hundredths = (F.when((halves % 2 == 0) | (above == 0), F.rint(halves / 2))
+                  .when(above > 0, (halves + 1) / 2).otherwise((halves - 1) / 2))
+    return hundredths / 100
+
+
 def hate_speech_metrics(comments: DataFrame) -> DataFrame:
     """Total rows, flagged rows and the flagged percentage, in one aggregate."""
     agg = comments.agg(
         F.count("*").alias("total_comments"),
         F.count_if(fm.flag(F.col("comment"))).alias("hate_speech_count"))
     return agg.select("total_comments", "hate_speech_count",
-                      percentage(F.col("hate_speech_count"), F.col("total_comments"))
+                      nearest_percentage(F.col("hate_speech_count"), F.col("total_comments"))
                       .alias("hate_speech_percentage"))
 
 
@@ -128,8 +144,7 @@ SELECT username, comment, timestamp FROM chat_comments WHERE {sq.flag('comment')
 HATE_SPEECH_METRICS_SQL = f"""
 SELECT count(*)::BIGINT AS total_comments,
        count_if({sq.flag('comment')})::BIGINT AS hate_speech_count,
-       {_PERCENTAGE}
-         AS hate_speech_percentage
+       printf('%.2f', {_HITS}::DOUBLE / nullif(count(*), 0) * 100)::DOUBLE AS hate_speech_percentage
 FROM chat_comments"""
 
 AUTHOR_FLAG_RATE_SQL = f"""

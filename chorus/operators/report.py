@@ -75,7 +75,7 @@ def _scalar_metrics(scored: DataFrame) -> DataFrame:
     return agg.select(
         F.map_from_entries(occurring).alias("sentiment_distribution"),
         F.struct("total_comments", "hate_speech_count",
-                 moderation.percentage(F.col("hate_speech_count"), F.col("total_comments"))
+                 moderation.nearest_percentage(F.col("hate_speech_count"), F.col("total_comments"))
                  .alias("hate_speech_percentage")).alias("hate_speech_metrics"),
         F.struct(F.col("total_comments").alias("count"), "mean", "stddev", "min", "max")
         .alias("comment_length_stats"))
@@ -97,7 +97,7 @@ def summary_digest(comments: DataFrame, lexicon) -> DataFrame:
         F.count_if(fm.flag(F.col("comment"))).alias("_flagged"))
     counts = counts.select(
         "total_comments", "positive_comments", "negative_comments",
-        moderation.percentage(F.col("_flagged"), F.col("total_comments"))
+        moderation.nearest_percentage(F.col("_flagged"), F.col("total_comments"))
         .alias("hate_speech_percentage"))
     top5 = words.top_words(words.word_counts(comments), 5).agg(_word_list_agg().alias("top5"))
     columns = ["total_comments", "positive_comments", "negative_comments",

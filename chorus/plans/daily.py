@@ -26,7 +26,7 @@ def _select_days(df: DataFrame, days: Iterable[dt.date] | None, include_null: bo
     return df.where(chosen)
 
 
-def _overwrite_days(df: DataFrame, path: str, everything: bool = False) -> None:
+def overwrite_days(df: DataFrame, path: str, everything: bool = False) -> None:
     """Replace the days of ``df``, or the whole table; rows of a day meet in few tasks, large days in more."""
     mode = "static" if everything else "dynamic"
     (df.hint("rebalance", F.col("day")).write.mode("overwrite").option("partitionOverwriteMode", mode)
@@ -46,7 +46,7 @@ def backfill_processed(comments: DataFrame, table: str, days: Iterable[dt.date]
     ``days=None`` writes every day. Rewriting a day replaces it; rerunning the
     same days changes nothing.
     """
-    _overwrite_days(_select_days(with_day(comments), days, include_null), table)
+    overwrite_days(_select_days(with_day(comments), days, include_null), table)
 
 
 def read_processed(spark: SparkSession, table: str) -> DataFrame:
@@ -68,7 +68,7 @@ def merge_daily_word_counts(comments: DataFrame, table: str, days: Iterable[dt.d
         chosen = [(d,) for d in days] + [(None,)] * include_null
         per_day = per_day.unionByName(comments.sparkSession.createDataFrame(chosen, "day date").select(
             "day", F.lit(None).cast("string").alias("word"), F.lit(0).cast("bigint").alias("count")))
-    _overwrite_days(per_day, table, everything=days is None and include_null)
+    overwrite_days(per_day, table, everything=days is None and include_null)
 
 
 def publish_word_counts(spark: SparkSession, table: str, out: str) -> DataFrame:

@@ -8,19 +8,22 @@ the query is a job that must write or stream first).
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chorus import schemas
 from chorus.functions import records as rec
 from chorus.functions.times import parse_timestamp
-from chorus.operators import (activity, approx, highlights, lexicon_words, moderation, records, report, scripts,
-                              sentiment, similar, stats, topics, words)
+from chorus.operators import (activity, approx, hate_model, highlights, lexicon_words, moderation, records, replies,
+                              report, scripts, sentiment, similar, stats, topics, words)
 from chorus.operators import mentions as mention_graph
+from chorus.plans import erasure, incremental, live_counts
 from chorus.session import run_dir, use_utc
 from chorus.sources import files
 from chorus.sources.topics import Topics, read_topic, read_topic_rows
-from chorus.streaming import jobs, upsert
+from chorus.streaming import jobs, offenders, upsert
+from chorus.streaming.serving import ServingTable
 
 
 def _comments(spark: SparkSession, root: str) -> DataFrame:
@@ -612,3 +615,70 @@ def report_json_sink(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "results")
     files.write_json(batch_report(spark, root).coalesce(1), out)
     return spark.read.schema(schemas.REPORT).json(out)
+
+
+# --- kept tables and conversations -------------------------------------------------
+
+def reply_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Each @mention with the comment that it most likely answers."""
+    return replies.reply_pairs(_comments(spark, root))
+
+
+def stream_repeat_offenders(spark: SparkSession, root: str) -> DataFrame:
+    """Flagged messages of the raw topic by authors with three or more within ten minutes."""
+    use_utc(spark)
+    table, ckpt = _stream_dirs(spark, "offenders")
+    _await(offenders.watch(offenders.flagged_messages(spark, _topics(root)), table, ckpt))
+    return offenders.alerts(spark, table)
+
+
+def incremental_batch_job(spark: SparkSession, root: str) -> DataFrame:
+    """One run for each day of the batch topic's records; the report totals after each run."""
+    use_utc(spark)
+    kept, rows = run_dir(spark, "incremental"), read_topic(spark, _topics(root), schemas.BATCH_TOPIC)
+    lexicon = _lexicon_map(spark, root)
+    for day in sorted(r.day for r in rows.select(F.to_date("timestamp").alias("day")).distinct().collect()):
+        incremental.run_day(spark, _topics(root), lexicon, kept, day)
+    return incremental.history(spark, kept)
+
+
+def batch_and_live_word_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Word counts of the batch topic up to the last day, and of the raw topic's stream from there on."""
+    use_utc(spark)
+    batch_table = run_dir(spark, "batch_word_counts")
+    live_table, ckpt = _stream_dirs(spark, "live_word_counts")
+    live_counts.write_batch_part(normalize_comments(spark, root), batch_table)
+    _await(jobs.upsert_counts(live_counts.live_part(jobs.processed_stream(spark, _topics(root))), live_table, ckpt))
+    return live_counts.served_counts(spark, batch_table, live_table)
+
+
+def serving_compaction(spark: SparkSession, root: str) -> DataFrame:
+    """Everything that the serving table stores after compactions between micro-batches and at the end."""
+    use_utc(spark)
+    landed = Topics(path=run_dir(spark, "landed_topic"))  # in several files, so the stream has several micro-batches
+    rows = read_topic_rows(spark, files.table_path(root, "topic_records"))
+    rows.where(F.col("topic") == schemas.RAW_TOPIC).repartitionByRange(4, "offset").write.parquet(landed.path)
+    table, ckpt = _stream_dirs(spark, "serving")
+    serving = ServingTable(spark, table, "window_start TIMESTAMP, window_end TIMESTAMP, word STRING, count BIGINT", ["window_start", "word"])
+    counts = jobs.window_word_counts(jobs.processed_stream(spark, landed, max_files_per_trigger=1), watermark=None)
+    _await(serving.feed(counts, ckpt, compact_every=2))
+    serving.compact()
+    serving.expire()
+    return serving.stored().drop("batch_id")
+
+
+def author_erasure_job(spark: SparkSession, root: str, authors: tuple[str, ...] = ("NightOwl_Relay",)) -> DataFrame:
+    """Store the comments' datasets by day, erase the authors from all of them, and report each day."""
+    stored = run_dir(spark, "datasets")
+    erasure.store_datasets(_comments(spark, root), _lexicon_map(spark, root), stored)
+    return erasure.erase_authors(spark, stored, authors)
+
+
+def hate_speech_model(spark: SparkSession, root: str) -> DataFrame:
+    """Train and store a detector, score all comments into a table, and return the scores of held-out texts."""
+    stored = run_dir(spark, "hate_model")
+    train, held = hate_model.split_labelled(*(spark.read.parquet(files.table_path(root, t)) for t in ("documents", "labels")))
+    hate_model.train(train).write().save(f"{stored}/model")
+    model = PipelineModel.load(f"{stored}/model")
+    hate_model.score(_comments(spark, root), model, "comment").write.parquet(f"{stored}/comments")
+    return hate_model.score(held, model, "text").select("doc_id", "toxic", "score")

@@ -89,3 +89,14 @@ def write_json(df: DataFrame, path: str, keep_nulls: bool = True) -> None:
 def write_parquet(df: DataFrame, path: str) -> None:
     """Replace a Parquet dataset."""
     df.write.mode("overwrite").parquet(path)
+
+
+def finished_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders inside a folder whose write has ended, in order; none if it is missing."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    done = [s.getPath() for s in fs.listStatus(path) if s.isDirectory()]
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return sorted(p.getName() for p in done if fs.exists(jvm_path(p, "_SUCCESS")))

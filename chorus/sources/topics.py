@@ -8,7 +8,8 @@ by ``topic``); it is what a topic archive or a test fixture looks like.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import datetime as dt
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,6 +77,18 @@ def read_topic(spark: SparkSession, topics: Topics, topic: str) -> DataFrame:
     return spread(read_topic_rows(spark, topics.path).where(F.col("topic") == F.lit(topic)))
 
 
+def read_topic_between(spark: SparkSession, topics: Topics, topic: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """The records of a topic created from ``start`` up to, but not at, ``end``.
+
+    Kafka finds the offsets of both times; a file-backed topic is pruned by the
+    times that its files hold.
+    """
+    if topics.servers is not None:
+        millis = {"startingTimestamp": start, "endingTimestamp": end}
+        topics = replace(topics, options={k: str(round(t.timestamp() * 1000)) for k, t in millis.items()} | topics.options)
+    return read_topic(spark, topics, topic).where((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end)))
+
+
 def read_topic_rows(spark: SparkSession, path: str) -> DataFrame:
     """All topic rows of a file-backed topic table, every topic."""
     return spark.read.schema(schemas.TOPIC_ROW).parquet(path)

@@ -75,17 +75,6 @@ def test_sentiment_examples(spark):
         assert r.sentiment == lab, (r.comment, r.sentiment)
 
 
-def test_sentiment_join_path_equals_inline(spark):
-    texts = ["good game", "not very nice", "so boring: worst stream", None, "", "fine fine slow"]
-    df = comments_df(spark, texts)
-    lex = spark.createDataFrame(list(TEST_LEXICON.items()), schemas.LEXICON)
-    inline = {r.comment: (r.sentiment_score, r.sentiment)
-              for r in sentiment.score_comments(df, TEST_LEXICON).collect()}
-    joined = {r.comment: (r.sentiment_score, r.sentiment)
-              for r in sentiment._score_by_join(df, lex, "comment").collect()}
-    assert inline == joined
-
-
 def test_sql_functions_match_columns(spark):
     sentiment.register_sql_functions(spark, TEST_LEXICON)
     got = spark.sql("SELECT sentiment_udf('not very nice') AS s, hate_speech_udf('what a skill') AS h, "

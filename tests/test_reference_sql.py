@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 
 from chorus import queries as q
-from chorus.operators import activity, highlights, lexicon_words, moderation, records, sentiment, stats, topics, words
-from chorus.plans import daily
+from chorus.operators import (activity, highlights, lexicon_words, moderation, records, replies, sentiment, stats, topics,
+                              words)
+from chorus.plans import daily, erasure
 from conftest import data_dir
 from compare import assert_same
 
@@ -63,6 +64,8 @@ CASES = [
     (q.viewer_retention, activity.VIEWER_RETENTION_SQL),
     (q.chat_highlights, highlights.HIGHLIGHTS_SQL),
     (q.lexicon_candidates, lexicon_words.LEXICON_CANDIDATES_SQL),
+    (q.reply_pairs, replies.REPLY_PAIRS_SQL),
+    (q.author_erasure_job, erasure.ERASED_DAYS_SQL),
     (q.author_day_profile, activity.AUTHOR_DAY_PROFILE_SQL),
 ]
 
