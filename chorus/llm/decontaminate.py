@@ -102,6 +102,39 @@ def cut_items(items: list[tuple[int, str]]) -> Passages:
     return Passages(names, texts, length, budget, length - Q + 1 - budget * Q, packed[order], owner[order], place[order], seen)
 
 
+def least_edits(passages: np.ndarray, regions: np.ndarray, most: int) -> np.ndarray:
+    """The fewest edits with which each passage stands in its region, as :func:`align` finds them; above ``most``, some number above it.
+
+    A row of costs over at most 64 diagonals is one word of bits: whether the cost
+    rises or falls from each diagonal to the next. So a letter takes a few whole-word
+    operations for each pair.
+    """
+    length, width = passages.shape[1], regions.shape[1] - passages.shape[1]
+    edits, left = np.full(len(passages), most + 1), np.arange(len(passages))
+    regions = np.pad(regions, ((0, 0), (0, 64 - width)))
+    band, one = np.uint64((1 << width) - 1), np.uint64(1)
+    rises, falls, first = (np.zeros(len(passages), np.uint64) for _ in range(3))  # first: the cost on the first diagonal
+    for row in range(length):
+        same = np.packbits(regions[:, row:row + 64] == passages[:, row:row + 1], axis=1, bitorder="little").view(np.uint64)[:, 0]
+        # The next letter moves all diagonals on by one place; beyond the last one costs only rise.
+        rises, falls = rises >> one | np.uint64(1 << width - 1), falls >> one
+        kept = (((same & rises) + rises) ^ rises) | same | falls
+        more, less = (falls | ~(kept | rises)) << one, (rises & kept) << one
+        rises, falls = (less | ~(kept | more)) & band, more & kept & band
+        first += one - (kept & one)
+        if row % 8 == 7:
+            within = first.astype(np.int64) - np.bitwise_count(falls) <= most
+            if not within.all():
+                left, rises, falls, first, passages, regions = (x[within] for x in (left, rises, falls, first, passages, regions))
+            if not len(left):
+                return edits
+    steps = [np.unpackbits(x[:, None].view(np.uint8), axis=1, bitorder="little")[:, :width].astype(np.int64) for x in (rises, falls)]
+    change = steps[0] - steps[1]
+    change[:, 0] = first
+    edits[left] = np.cumsum(change, axis=1).min(axis=1)
+    return edits
+
+
 def align(passages: np.ndarray, regions: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(edits, start, end) of each passage's best place in its region; edits is ``most + 1`` where it takes more.
 
@@ -180,7 +213,10 @@ def leaks(texts: list[str | None], index: Passages) -> list[tuple[int, int, int,
             passage, begin = which[chosen], diagonal[chosen]
             most = int(index.budget[passage[0]])  # it follows from the length
             region = codes[begin[:, None] + np.arange(size + 2 * (2 * most + 1))]
-            edits, start, end = align(np.stack([index.text[p] for p in passage]), region, most)
+            letters_of = np.stack([index.text[p] for p in passage])
+            near = least_edits(letters_of, region, most) <= most
+            passage, begin = passage[near], begin[near]
+            edits, start, end = align(letters_of[near], region[near], most)
             good = edits <= most
             start, end = (begin + start)[good], (begin + end - 1)[good]
             text = np.searchsorted(begins, (start + end) // 2, "right") - 1

@@ -55,3 +55,19 @@ def test_alignment_equals_edit_distance():
     assert edits.tolist() == expected
     for k in np.flatnonzero(edits <= most):
         assert least_edits(passages[k], regions[k][start[k]:end[k]]) == edits[k]
+
+
+def test_least_edits_equal_those_of_the_alignment():
+    """Random letters, with copies of a passage that have more and more edits."""
+    rng = np.random.default_rng(3)
+    for length, most in ((120, 12), (40, 4), (10, 1), (9, 0)):
+        width = 2 * (2 * most + 1)
+        passages = rng.integers(97, 100, (300, length)).astype(np.uint8)
+        regions = rng.integers(97, 100, (300, length + width)).astype(np.uint8)
+        for k, (passage, region) in enumerate(zip(passages, regions)):
+            copy = np.delete(passage, rng.integers(0, length, k % (most + 3)))
+            at = rng.integers(0, width)
+            region[at:at + len(copy)] = copy
+        found = decontaminate.align(passages, regions, most)[0]
+        assert (np.minimum(decontaminate.least_edits(passages, regions, most), most + 1) == found).all()
+        assert most == 0 or (found <= most).any()
