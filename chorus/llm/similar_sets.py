@@ -201,16 +201,17 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     profiles = texts.mapInArrow(_profiles(words, percent),
                                 "doc_id long, n_shingles long, set_key long, signatures array<long>, sketch binary")
     profiles = saved(profiles, "set-profiles")
-    # Equal sets are one row from here on, however many copies there are.
+    # Equal sets go by their key, and by the least of their documents once candidates are found.
     known = profiles.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     equal = saved(known.groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("least")), "equal-sets")
-    signed = (known.join(equal.select(F.col("least").alias("doc_id"), F.lit(1).alias("kept")).distinct(), "doc_id")
-              .select("doc_id", F.explode("signatures").alias("signature")))
-    # Signatures that the same sets share make one group, named by its members.
+    signed = known.select("set_key", F.explode("signatures").alias("signature"))
+    # Signatures that the same sets share make one group, named by its least and greatest set and its size.
     sharing = Window.partitionBy("signature")
-    candidates = (signed.select("doc_id", F.count("*").over(sharing).alias("n"),
-                                F.bit_xor(F.xxhash64("doc_id")).over(sharing).alias("candidate"))
-                  .where(F.col("n") > 1).select("doc_id", "candidate").distinct())
+    low, high = F.min("set_key").over(sharing), F.max("set_key").over(sharing)
+    candidates = (signed.select("set_key", low.alias("low"), high.alias("high"), F.count("*").over(sharing).alias("n"))
+                  .where(F.col("low") != F.col("high"))
+                  .select("set_key", F.xxhash64("low", "high", "n").alias("candidate")).distinct()
+                  .join(equal, "set_key").select(F.col("least").alias("doc_id"), "candidate").distinct())
     sizes = profiles.select("doc_id", "n_shingles").dropDuplicates(["doc_id"])
     hints = compared(saved(candidates, "candidates"), sizes, profiles.select("doc_id", "sketch"), percent,
                      lambda sketches: maybe_similar(sketches, percent))
