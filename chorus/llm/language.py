@@ -7,7 +7,6 @@ and a temperature fitted on documents set aside makes the scores honest.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,7 +24,6 @@ FEATURES = 1 << 15
 SAMPLE_PER_LANGUAGE = 1000
 ROUNDS = 4
 ALPHA, BETA, L1, L2 = 1.0, 1.0, 0.02, 0.1
-LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass(frozen=True)
@@ -148,7 +146,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in texts:
             out = []
             for text in batch:
-                if not m.languages or not text or not LETTER.search(text):
+                if not m.languages or not text or not any(map(str.isalpha, text)):
                     out.append(("und", 0.0))
                     continue
                 at, x = features(text, m.idf)

@@ -86,7 +86,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """The chance that each text holds a toxic passage, and where its passages are."""
     docs = _table(spark, root, "documents").select("doc_id", "text", _held_out(5, 0).alias("held_out"))
-    labels = _table(spark, root, "labels").select("doc_id", F.col("toxic").alias("label"))
+    labels = _table(spark, root, "labels").where(~_held_out(5, 0)).select("doc_id", F.col("toxic").alias("label"))
     model = toxicity.train(docs.where(~F.col("held_out")), labels)
     scored = toxicity.find_passages(docs, model)
     return scored.select("doc_id", "held_out", "toxicity.score",
