@@ -7,6 +7,8 @@ the columns of the documents.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,39 +21,62 @@ LEAST_CERTAINTY = 0.5
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
+def judged(docs: DataFrame, column: str, operator: Callable[[DataFrame], DataFrame], keep: Callable | None = None) -> DataFrame:
+    """The documents' own columns after an operator that adds ``column``, where ``keep`` says so.
+
+    ``keep`` sees the added column. A document column of that name is set aside meanwhile.
+    """
+    own = f"own_{column}"
+    rows = operator(docs.withColumnRenamed(column, own))
+    return (rows.where(keep(F.col(column))) if keep else rows).select(
+        *(F.col(own if c == column else c).alias(c) for c in docs.columns))
+
+
+def without(docs: DataFrame, find: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
+    """The documents but those whose id ``find`` returns for (doc_id, text); rows of one id stay or go together.
+
+    Rows without an id go by their text instead.
+    """
+    key = F.coalesce(F.col("doc_id").cast("long"), -1 - F.xxhash64("text").bitwiseAND((1 << 62) - 1))
+    found = saved(find(docs.select(key.alias("doc_id"), "text")).select(F.col("doc_id").alias("found_id")).distinct(), name)
+    return docs.join(found, key == F.col("found_id"), "left_anti").select(*docs.columns)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents written in one of the languages that the collection labels."""
-    judged = language.identify(docs, language.train(docs))
-    return judged.where((F.col("language.lang") != "und")
-                        & (F.col("language.score") >= LEAST_CERTAINTY)).select(*docs.columns)
+    model = language.train(docs)
+    return judged(docs, "language", lambda rows: language.identify(rows, model),
+                  lambda found: (found["lang"] != "und") & (found["score"] >= LEAST_CERTAINTY))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least id of each group of near-duplicates; rows of one id stay or go together."""
-    groups = similar_sets.similar_documents(docs, 5, 80)
-    copies = saved(groups.where(F.col("component_id") != F.col("doc_id")).select("doc_id").distinct(), "near-copies")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """The document with the least id of each group of near-duplicates."""
+    def copies(rows):
+        return similar_sets.similar_documents(rows, 5, 80).where(F.col("component_id") != F.col("doc_id"))
+    return without(docs, copies, "near-copies")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that repeat no passage of the benchmark."""
-    found = decontaminate.find_leaks(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
-    leaked = saved(found.select("doc_id").distinct(), "leaked")
-    return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
+    items = spark.read.parquet(table_path(sf_dir, "benchmark"))
+    return without(docs, lambda rows: decontaminate.find_leaks(rows, items), "leaked")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with a mark in place of each credential."""
-    clean = (secrets.find_secrets(docs)
-             .withColumn("text", secrets.redacted(F.col("text"), F.col("secrets")))
-             .withColumn("n_chars", F.when(F.size("secrets") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))))
-    return clean.select(*docs.columns)
+    def redact(rows):
+        size = F.when(F.size("secrets") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
+        return (secrets.find_secrets(rows).withColumn("text", secrets.redacted(F.col("text"), F.col("secrets")))
+                .withColumn("n_chars", size))
+    return judged(docs, "secrets", redact)
 
 
 def source_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the mix takes, with ``copies``: how many times."""
-    mixed = mixing.mix_sources(docs, SOURCE_WEIGHTS)
-    return mixed.where(F.col("mix.copies") > 0).select(*docs.columns, F.col("mix.copies").alias("copies"))
+    def mix(rows):
+        return mixing.mix_sources(rows.drop("copies"), SOURCE_WEIGHTS).withColumn("copies", F.col("mix.copies"))
+    rows = docs.drop("copies").withColumn("copies", F.lit(0))
+    return judged(rows, "mix", mix, lambda taken: taken["copies"] > 0)
 
 
 STAGES = [
