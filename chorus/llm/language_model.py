@@ -11,7 +11,7 @@ A context with its next word needs the same count in a corpus of any size, so th
 tree grows with the corpus and stays in Spark. The log-probability of a text is
 a sum over its runs of words: each run adds what it changes against the runs
 inside it. Words and runs of a fixed share of all tokens go to every task, and
-the others meet their values in a join. A filter of fixed size spares the join
+the others meet their values in a join. A filter sized by the tree spares the join
 most runs that the tree lacks.
 """
 
@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -31,14 +32,18 @@ from chorus.llm.batches import pieces
 from chorus.llm.hashing import MULTIPLIER, folded, mix, span_hashes, word_bounds
 from chorus.session import saved
 
-#: Longest context in words; least count of a context with its next word.
-DEPTH, LEAST_COUNT = 2, 4
+#: Least count of a context with its next word.
+LEAST_COUNT = 4
+#: Contexts stop growing when longer ones could raise the log10 probability of a token by no more than this.
+LEAST_LEFT = 5e-3
 #: Taken off each count in the tree and left to the shorter context.
 DISCOUNT = 0.5
 #: Words and runs of at least this share of all tokens go to every task: half a million of each length at most.
 COMMON_SHARE = 2e-6
-#: Bits of a filter, as a power of two.
-FILTER_BITS = 26
+#: Bits of a filter for each key, and the most bits, as a power of two; more keys only let more runs through.
+BITS_PER_KEY, MOST_BITS = 16, 28
+#: Bytes of text handled together.
+TOGETHER = 1 << 20
 #: The end of a text, as a word hash; a hash of a real word is never 0 but by a chance of one in 2**64.
 END = 0
 
@@ -72,24 +77,25 @@ def before(keys: np.ndarray) -> np.ndarray:
 
 
 def key_filter(keys: DataFrame) -> np.ndarray:
-    """A bit for the last ``FILTER_BITS`` bits of each key of the first column."""
+    """Bits that tell which keys of the first column there may be: one for the last bits of each key."""
     key = F.col(keys.columns[0])
-    rows = (keys.groupBy(F.shiftright(key.bitwiseAND((1 << FILTER_BITS) - 1), 6).alias("at"))
+    size = 1 << min(MOST_BITS, max(16, (BITS_PER_KEY * keys.count()).bit_length()))
+    rows = (keys.groupBy(F.shiftright(key.bitwiseAND(size - 1), 6).alias("at"))
             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), key.bitwiseAND(63).cast("int"))).alias("bits"))
             .toArrow())
-    bits = np.zeros(1 << FILTER_BITS - 6, np.int64)
+    bits = np.zeros(size >> 6, np.int64)
     bits[rows["at"].to_numpy()] = rows["bits"].to_numpy()
     return bits
 
 
 def maybe_among(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """For each key, False only if the filter was made without it."""
-    return (bits[(keys & ((1 << FILTER_BITS) - 1)) >> 6] >> (keys & 63)) & 1 == 1
+    return (bits[(keys & (64 * len(bits) - 1)) >> 6] >> (keys & 63)) & 1 == 1
 
 
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(word, n, train): how often the documents of each batch, and those for training, hold a word."""
-    for batch in pieces(batches, 2000):
+    for batch in pieces(batches, 2000, TOGETHER):
         words, doc = tokens_of(batch.column("text").to_pylist())
         train = ~np.array(batch.column("held_out").to_pylist(), bool)
         names, at = np.unique(words, return_inverse=True)
@@ -99,9 +105,9 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _longer_runs(frequent: Broadcast, length: int):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Runs of ``length`` words whose two shorter runs may both be frequent, as those of all frequent ones are."""
-        for batch in pieces(batches, 2000):
+        for batch in pieces(batches, 2000, TOGETHER):
             keys = runs(*tokens_of(batch.column("text").to_pylist()), length)
             shorter, here = keys[-2], maybe_among(frequent.value, keys[-2])
             at = np.flatnonzero(here & np.r_[False, here[:-1]] & (keys[-1] != 0))
@@ -109,11 +115,14 @@ def _longer_runs(frequent: Broadcast, length: int):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(x) for x in (names, before(shorter)[at[first]], shorter[at[first]], n)],
                 ["run", "context", "rest", "n"])
-    return count
+    return counted
 
 
-def train_tree(texts: DataFrame, words: DataFrame) -> DataFrame:
-    """(run, n, value) of a suffix tree from texts, given (word, train, log10) of their words.
+def train_tree(texts: DataFrame, words: DataFrame, tokens: int) -> tuple[DataFrame, int]:
+    """(run, n, value) of a suffix tree from texts, given (word, train, log10) of their words; and its longest context.
+
+    Contexts grow by a word at a time, until all that longer ones could still add
+    to the log10 probability of the texts is below ``LEAST_LEFT`` a token.
 
     ``value`` is what a run adds to the log10 probability of a text: as a context
     with its next word, and as a context of whatever follows. A run may have
@@ -124,7 +133,7 @@ def train_tree(texts: DataFrame, words: DataFrame) -> DataFrame:
         F.col("word").alias("run"), F.col("train").alias("n"), "log10")
     tree = spark.createDataFrame([], "run long, n long, value double")
     n, total, chance, shorter, log10 = map(F.col, ("n", "total", "chance", "shorter", "log10"))
-    for length in range(1, DEPTH + 1):
+    for length in count(1):
         frequent = spark.sparkContext.broadcast(key_filter(known))
         found = saved(texts.mapInArrow(_longer_runs(frequent, length + 1), "run long, context long, rest long, n long")
                       .groupBy("run", "context", "rest").agg(F.sum("n").alias("n")).where(n >= LEAST_COUNT), "runs")
@@ -135,7 +144,7 @@ def train_tree(texts: DataFrame, words: DataFrame) -> DataFrame:
         by = found.groupBy("context").agg(
             F.first("total").alias("total"), F.sum("n").alias("n"), F.count("*").alias("adds"),
             F.sum(F.pow(F.lit(10.0), "chance")).alias("chance"), F.sum(F.pow(F.lit(10.0), "shorter")).alias("shorter"),
-            F.sum(n * (chance - shorter)).alias("gain"))
+            F.sum(n * (chance - shorter)).alias("gain"), (-F.sum(n * chance)).alias("open"))
         # What the seen words leave goes to all others, in the proportions of the shorter context.
         by = by.withColumn("weight", F.log10(F.greatest(1 - chance, F.lit(1e-9)) / F.greatest(1 - shorter, F.lit(1e-9))))
         gain = (F.col("gain") + F.greatest(total - n, F.lit(0)) * F.col("weight")) * math.log(10)
@@ -146,9 +155,12 @@ def train_tree(texts: DataFrame, words: DataFrame) -> DataFrame:
         tree = (tree.unionByName(contexts.select(F.col("context").alias("run"), total.alias("n"), F.col("weight").alias("value")))
                 .unionByName(rated.where(F.col("weight").isNotNull())
                              .select("run", "n", (chance - shorter - F.col("weight")).alias("value"))))
+        # Where the next word is certain, more words before it tell nothing.
+        left = by.where(F.col("adds") > 1).agg(F.sum("open")).first()[0] or 0
+        if left <= LEAST_LEFT * tokens:
+            return tree, length
         known = saved(rated.select("run", "n", F.when(F.col("weight").isNull(), shorter).otherwise(chance).alias("log10")),
                       "frequent-runs")
-    return tree
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -174,7 +186,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
         "word", "n", "train", (seen > 0).cast("int").alias("known"),
         F.log10((seen + 1) / F.lit(float(tokens + vocabulary + 1))).alias("base"),
         F.log10(F.when(seen > 0, (seen - off) / F.lit(float(max(1, tokens)))).otherwise(unknown)).alias("log10")), "word-scores")
-    tree = train_tree(texts.where(~F.col("held_out")).select("text"), rated.select("word", "train", "log10"))
+    tree, longest = train_tree(texts.where(~F.col("held_out")).select("text"), rated.select("word", "train", "log10"), tokens)
     # Words and runs are one table from here on; runs count only for the score.
     none = F.lit(0.0)
     rated = saved(rated.select("word", "n", "known", "base", "log10").unionByName(tree.select(
@@ -185,42 +197,39 @@ def score_documents(docs: DataFrame) -> DataFrame:
     shared = spark.sparkContext.broadcast((key_filter(tree), [common[c].to_numpy() for c in common.column_names]))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sums over the common words and runs of each text, and a row for each other one of it."""
+        """Sums over the common words and runs of each text, and how often it has each other one."""
         in_tree, (names, known, base, score) = shared.value
-        for batch in pieces(batches):
+        for batch in pieces(batches, 2000, TOGETHER):
             n = batch.num_rows
             words, doc = tokens_of(batch.column("text").to_pylist())
             size = np.bincount(doc, minlength=n)
-            longer = runs(words, doc, DEPTH + 1)[1:]
-            kept = [np.flatnonzero((keys != 0) & maybe_among(in_tree, keys)) for keys in longer]
-            words = np.concatenate([words, *(keys[at] for keys, at in zip(longer, kept))])
-            doc = np.concatenate([doc, *(doc[at] for at in kept)])
+            found, owner = [words], [doc]
+            for keys in runs(words, doc, longest + 1)[1:]:
+                at = np.flatnonzero(keys)
+                at = at[maybe_among(in_tree, keys[at])]
+                found.append(keys[at])
+                owner.append(doc[at])
+            words, doc = np.concatenate(found), np.concatenate(owner)
             at = np.minimum(np.searchsorted(names, words), max(0, len(names) - 1))
             here = names[at] == words if len(names) else np.zeros(len(words), bool)
             sums = [np.bincount(doc[here], values[at[here]], n) for values in (known, base, score)]
-            rows = batch.column("row").to_numpy()
-            pairs = pd.DataFrame({"doc": doc[~here], "word": words[~here]}).value_counts(sort=False).reset_index()
-            # A text's own sums travel under a hash of its row, so that no join key is common.
-            own, others = mix(rows.astype(np.uint64)).view(np.int64), np.zeros(len(pairs))
-            origin = [pa.concat_arrays([c, pa.nulls(len(pairs), c.type)]) for c in map(batch.column, ("doc_id", "held_out"))]
+            rare = pd.DataFrame({"doc": doc[~here], "word": words[~here]}).value_counts(sort=False).reset_index()
+            rare = rare.sort_values("doc", kind="stable")
+            offsets = pa.array(np.r_[0, np.cumsum(np.bincount(rare["doc"], minlength=n))].astype(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [*origin, pa.array(np.r_[rows, rows[pairs["doc"]]]), pa.array(np.r_[own, pairs["word"]]),
-                 pa.array(np.r_[np.zeros(n, int), pairs["count"]].astype(np.int32)),
-                 pa.array(np.r_[size, others.astype(int)]),
-                 *(pa.array(np.r_[s, others]) for s in sums)],
-                ["doc_id", "held_out", "row", "word", "times", "n_tokens", "known_here", "base_here", "score_here"])
+                [*map(batch.column, ("doc_id", "held_out")), pa.array(size), *map(pa.array, sums),
+                 *(pa.ListArray.from_arrays(offsets, pa.array(rare[c].to_numpy(kind))) for c, kind in (("word", np.int64), ("count", np.int32)))],
+                ["doc_id", "held_out", "n_tokens", "known", "base", "log10", "words", "times"])
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    parts = texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
-        read, f"doc_id {id_type}, held_out boolean, row long, word long, times int, n_tokens long, known_here double, base_here double, score_here double")
-    times = F.col("times")
-
-    def total(here, rare):
-        return F.sum(F.col(here) + F.coalesce(times * F.col(rare), F.lit(0.0)))
-
-    return (parts.join(rated.drop("n"), "word", "left").groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"),
-        F.sum("n_tokens").alias("n_tokens"), total("known_here", "known").cast("long").alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"), total("base_here", "base").alias("base_score"),
-        total("score_here", "log10").alias("score"))
-            .select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"))
+    sums = ("known", "base", "log10")
+    parts = texts.mapInArrow(read, f"doc_id {id_type}, held_out boolean, n_tokens long, known double, base double, log10 double, "
+                                   "words array<long>, times array<int>")
+    parts = saved(parts.withColumn("row", F.monotonically_increasing_id()), "text-sums")
+    others = parts.select("row", F.explode(F.arrays_zip("words", "times")).alias("w")).select("row", F.col("w.words").alias("word"), "w.times")
+    others = (others.join(rated.drop("n"), "word").groupBy("row")
+              .agg(*(F.sum(F.col("times") * F.col(c)).alias(f"rare_{c}") for c in sums)))
+    known, base, score = (F.col(c) + F.coalesce(f"rare_{c}", F.lit(0.0)) for c in sums)
+    return parts.drop("words", "times").join(others, "row", "left").select(
+        "doc_id", "held_out", "n_tokens", known.cast("long").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
+        base.alias("base_score"), score.alias("score"))
