@@ -18,7 +18,7 @@ from chorus.functions.times import parse_timestamp
 from chorus.operators import (activity, approx, hate_model, highlights, lexicon_words, moderation, records, replies,
                               report, scripts, sentiment, similar, stats, topics, words)
 from chorus.operators import mentions as mention_graph
-from chorus.plans import erasure, incremental, live_counts
+from chorus.plans import erasure, incremental, live_counts, search
 from chorus.session import run_dir, use_utc
 from chorus.sources import files
 from chorus.sources.topics import Topics, read_topic, read_topic_rows
@@ -682,3 +682,13 @@ def hate_speech_model(spark: SparkSession, root: str) -> DataFrame:
     model = PipelineModel.load(f"{stored}/model")
     hate_model.score(_comments(spark, root), model, "comment").write.parquet(f"{stored}/comments")
     return hate_model.score(held, model, "text").select("doc_id", "toxic", "score")
+
+
+SEARCHES = ("penalty var", "great save keeper", "boring match", "café")
+
+
+def comment_search(spark: SparkSession, root: str, searches: tuple[str, ...] = SEARCHES) -> DataFrame:
+    """Build the search index of all comments, then answer the queries from it."""
+    index = run_dir(spark, "search_index")
+    search.build_index(_comments(spark, root), index)
+    return search.search(spark, index, searches)

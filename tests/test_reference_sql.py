@@ -7,7 +7,7 @@ import pytest
 from chorus import queries as q
 from chorus.operators import (activity, highlights, lexicon_words, moderation, records, replies, sentiment, stats, topics,
                               words)
-from chorus.plans import daily, erasure
+from chorus.plans import daily, erasure, search
 from conftest import data_dir
 from compare import assert_same
 
@@ -64,6 +64,7 @@ CASES = [
     (q.viewer_retention, activity.VIEWER_RETENTION_SQL),
     (q.chat_highlights, highlights.HIGHLIGHTS_SQL),
     (q.lexicon_candidates, lexicon_words.LEXICON_CANDIDATES_SQL),
+    (q.comment_search, search.COMMENT_SEARCH_SQL),
     (q.reply_pairs, replies.REPLY_PAIRS_SQL),
     (q.author_erasure_job, erasure.ERASED_DAYS_SQL),
     (q.author_day_profile, activity.AUTHOR_DAY_PROFILE_SQL),
