@@ -60,11 +60,16 @@ def tokens_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return hashes[order], np.r_[doc, np.arange(len(texts))][order]
 
 
+def run_key(context: np.ndarray, rest: np.ndarray, length: int) -> np.ndarray:
+    """The key of a run of ``length`` words, from those of it without its last and without its first word."""
+    return mix(context.view(np.uint64) * np.uint64(MULTIPLIER) + rest.view(np.uint64) + np.uint64(length))
+
+
 def runs(words: np.ndarray, doc: np.ndarray, size: int) -> list[np.ndarray]:
     """For each length up to ``size``, a key of the run of words that ends at each token (0: it would leave the text)."""
     keys = [words.view(np.uint64)]
     for length in range(2, size + 1):
-        longer = mix(np.r_[np.uint64(0), keys[-1][:-1]] * np.uint64(MULTIPLIER) + keys[0] + np.uint64(length))
+        longer = run_key(np.r_[np.uint64(0), keys[-1][:-1]], keys[-1], length)
         longer[:length - 1] = 0
         longer[length - 1:][doc[length - 1:] != doc[:len(doc) - length + 1]] = 0
         keys.append(longer)
@@ -111,13 +116,21 @@ def _longer_runs(frequent: Broadcast, length: int):
             keys = runs(*tokens_of(batch.column("text").to_pylist()), length)
             shorter, here = keys[-2], maybe_among(frequent.value, keys[-2])
             at = np.flatnonzero(here & np.r_[False, here[:-1]] & (keys[-1] != 0))
-            names, first, n = np.unique(keys[-1][at], return_index=True, return_counts=True)
+            _, first, n = np.unique(keys[-1][at], return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (names, before(shorter)[at[first]], shorter[at[first]], n)],
-                ["run", "context", "rest", "n"])
+                [pa.array(x) for x in (before(shorter)[at[first]], shorter[at[first]], n)], ["context", "rest", "n"])
     return counted
 
 
+def _named(length: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            context, rest = (batch.column(c).to_numpy() for c in ("context", "rest"))
+            yield pa.RecordBatch.from_arrays([pa.array(run_key(context, rest, length).view(np.int64)), *batch.columns],
+                                             ["run", *batch.schema.names])
+    return run
+
+
 def train_tree(texts: DataFrame, words: DataFrame, tokens: int) -> tuple[DataFrame, int]:
     """(run, n, value) of a suffix tree from texts, given (word, train, log10) of their words; and its longest context.
 
@@ -135,8 +148,9 @@ def train_tree(texts: DataFrame, words: DataFrame, tokens: int) -> tuple[DataFra
     n, total, chance, shorter, log10 = map(F.col, ("n", "total", "chance", "shorter", "log10"))
     for length in count(1):
         frequent = spark.sparkContext.broadcast(key_filter(known))
-        found = saved(texts.mapInArrow(_longer_runs(frequent, length + 1), "run long, context long, rest long, n long")
-                      .groupBy("run", "context", "rest").agg(F.sum("n").alias("n")).where(n >= LEAST_COUNT), "runs")
+        found = (texts.mapInArrow(_longer_runs(frequent, length + 1), "context long, rest long, n long")
+                 .groupBy("context", "rest").agg(F.sum("n").alias("n")).where(n >= LEAST_COUNT))
+        found = saved(found.mapInArrow(_named(length + 1), "run long, context long, rest long, n long"), "runs")
         found = saved(found.join(known.select(F.col("run").alias("context"), n.alias("total")), "context")
                       .join(known.select(F.col("run").alias("rest"), log10.alias("shorter")), "rest")
                       .select("run", "context", "n", "total", "shorter", F.log10((n - DISCOUNT) / total).alias("chance")),
