@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from chorus import schemas
 from chorus.functions import records as rec
 from chorus.functions.times import parse_timestamp
-from chorus.operators import (activity, approx, hate_model, highlights, lexicon_words, moderation, records, replies,
-                              report, scripts, sentiment, similar, stats, topics, words)
+from chorus.operators import (activity, approx, hate_model, highlights, lexicon_words, moderation, phrases, records,
+                              replies, report, scripts, sentiment, similar, stats, topics, words)
 from chorus.operators import mentions as mention_graph
 from chorus.plans import erasure, incremental, live_counts, search
 from chorus.session import run_dir, use_utc
@@ -692,3 +692,8 @@ def comment_search(spark: SparkSession, root: str, searches: tuple[str, ...] = S
     index = run_dir(spark, "search_index")
     search.build_index(_comments(spark, root), index)
     return search.search(spark, index, searches)
+
+
+def recurring_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """Word sequences of any length that 20 or more authors write."""
+    return phrases.recurring_phrases(_comments(spark, root), min_authors=20)
