@@ -187,7 +187,8 @@ def repeated_spans(texts: DataFrame, width: int) -> DataFrame:
     found = saved(texts.join(marks, KEY).select(*KEY, "text", "nodes").mapInArrow(
         _compacted(width), "text_key long, row_key long, start int, end int, window long, node long, sure boolean"), "stretches")
     asked = found.where(~F.col("sure"))
-    twice = asked.groupBy("window", "node").agg(F.count("*").alias("n")).where(F.col("n") > 1).drop("n")
+    # Written first, so that Spark can split the join where one window stands in very many texts.
+    twice = saved(asked.groupBy("window", "node").agg(F.count("*").alias("n")).where(F.col("n") > 1).drop("n"), "repeated-windows")
     spans = found.where("sure").select(*KEY, "start", "end").unionByName(
         asked.join(twice, ["window", "node"]).select(*KEY, "start", "end"))
     return spans.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
