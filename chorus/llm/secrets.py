@@ -23,6 +23,8 @@ HINTS = (NAMES + r"""["']?\x20*[:=]""", "AKIA[A-Z0-9]{16}", "[0-9a-f]{24}")
 
 #: Strings of this many characters or more, with a digit, are weighed by windows of this length.
 WINDOW = 20
+#: Windows of a string that are weighed in one piece.
+PIECE = 1000
 #: For each character class, the least bits per character of a window that make it a secret: 98% of random windows have more.
 CLASSES = (("^[0-9]+$", None), ("^(?:[0-9a-f]+|[0-9A-F]+)$", 2.94), ("^(?:[a-z0-9+/_-]+|[A-Z0-9+/_-]+)$", 3.44), ("", 3.68))
 #: Parts of strings that look random but are not secret, and their lengths: documentation keys, UUIDs, dates in paths.
@@ -59,6 +61,16 @@ def _weight(count: Column) -> Column:
 def window_entropy(value: Column) -> Column:
     """The highest Shannon entropy, in bits a character, of any window of the string.
 
+    A character far inside a string takes long to reach, so a long string is
+    weighed in pieces that share all but one character of a window.
+    """
+    starts = F.sequence(F.lit(1), F.greatest(F.length(value) - WINDOW + 1, F.lit(1)), F.lit(PIECE))
+    return F.array_max(F.transform(starts, lambda at: _piece_entropy(F.substring(value, at, F.lit(PIECE + WINDOW - 1)))))
+
+
+def _piece_entropy(value: Column) -> Column:
+    """The highest entropy of a short string's windows.
+
     The first window's counts are summed once. After that a step only changes
     the counts of the character that leaves and of the one that enters.
     """

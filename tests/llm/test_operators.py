@@ -220,7 +220,8 @@ def test_keys_beside_allowed_and_known_parts(spark):
 
 def test_window_entropy_equals_its_definition(spark):
     rng = random.Random(10)
-    values = ["".join(rng.choice("abcdE12345") for _ in range(rng.randrange(20, 50))) for _ in range(100)]
+    sizes = [*(rng.randrange(20, 50) for _ in range(100)), 1018, 1019, 1020, 1021, 2019, 2020, 60_000]
+    values = ["a" * (n - 30 if n > 100 else 0) + "".join(rng.choice("abcdE12345") for _ in range(min(n, 30 if n > 100 else n))) for n in sizes]
 
     def entropy(v):
         return max(-sum(c / 20 * math.log2(c / 20) for c in Counter(v[k:k + 20]).values()) for k in range(len(v) - 19))
