@@ -35,9 +35,12 @@ def parse_record(json_text: Column) -> Column:
 
     Keys match exactly (``Author`` is not ``author``); a non-string value gives
     its JSON text; broken JSON, arrays, bare strings and ``null`` give a struct
-    of nulls (or null), which callers flatten into an all-null row.
+    of nulls (or null), which callers flatten into an all-null row. The text is
+    read once, as the first of two records: only one whole value leaves two.
     """
-    return F.when(is_one_json_value(json_text), F.from_json(json_text, schemas.WIRE_RECORD))
+    records = F.from_json(F.concat(F.lit("["), json_text, F.lit(",{}]")), f"array<struct<{schemas.WIRE_RECORD}>>",
+                          {"allowSingleQuotes": "false"})
+    return F.when(F.size(records) == 2, records[0])
 
 
 def record_keys(json_text: Column) -> Column:

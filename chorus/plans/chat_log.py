@@ -45,8 +45,7 @@ def chat_log_job(spark: SparkSession, items: DataFrame, log_dir: str) -> DataFra
     entries.write.mode("append").option("lineSep", "\n").text(log_dir)
     added = sorted(p for p in _list_files(spark, log_dir) - before
                    if p.rsplit("/", 1)[-1].startswith("part-"))
-    if added:
-        written = spark.read.option("lineSep", "\n").text(added)
-        if _checksum(written) != _checksum(entries.select(F.explode(F.split("value", "\n", -1)).alias("value"))):
-            raise RuntimeError(f"the lines appended to {log_dir} are not those of the chat items")
+    written = spark.read.option("lineSep", "\n").text(added) if added else spark.createDataFrame([], "value string")
+    if _checksum(written) != _checksum(entries.select(F.explode(F.split("value", "\n", -1)).alias("value"))):
+        raise RuntimeError(f"the lines appended to {log_dir} are not those of the chat items")
     return entries
