@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,35 +61,25 @@ def comment_scripts(comments: DataFrame) -> DataFrame:
 
     A row's main script is the script with the most letters in its comment
     (ties to the least name); a comment without letters counts for ``None``.
-    Each row yields one (script, is_main, letters) entry per script it uses,
-    so one aggregate gives both figures.
+    The letters of a batch are counted together, by row and script.
     """
     spark = comments.sparkSession
-    table, names = letter_scripts(spark)
-    shared = spark.sparkContext.broadcast((table, names))
-
-    @F.pandas_udf("array<struct<script: string, main: int, letters: long>>")
-    def script_letters(texts: pd.Series) -> pd.Series:
-        tab, nm = shared.value
-        none = [{"script": NO_SCRIPT, "main": 1, "letters": 0}]
-        out = []
-        for text in texts:
-            if not text:
-                out.append(none)
-                continue
-            cps = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4")
-            ids = tab[cps]
-            ids = ids[ids >= 0]
-            if ids.size == 0:
-                out.append(none)
-                continue
-            counts = np.bincount(ids)
-            best = int(np.argmax(counts))
-            used = np.nonzero(counts)[0]
-            out.append([{"script": nm[i], "main": int(i == best), "letters": int(counts[i])}
-                        for i in used])
-        return pd.Series(out)
-
-    entries = comments.select(F.inline(script_letters(F.col("comment"))))
-    return entries.groupBy("script").agg(
-        F.sum("main").cast("long").alias("comments"), F.sum("letters").alias("letters"))
+    shared = spark.sparkContext.broadcast(letter_scripts(spark))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, names = shared.value
+        for batch in batches:
+            texts = [t or "" for t in batch.column(0).to_pylist()]
+            scripts = table[np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), "<u4")]
+            row, letter = np.repeat(np.arange(len(texts)), [len(t) for t in texts]), scripts >= 0
+            held = np.bincount(row[letter] * len(names) + scripts[letter], minlength=len(texts) * len(names)).reshape(-1, len(names))
+            written = held.any(axis=1)
+            main, letters = np.bincount(held[written].argmax(axis=1), minlength=len(names)), held.sum(axis=0)
+            used, without = np.flatnonzero(letters), int((~written).sum())
+            rows = [(names[k], int(main[k]), int(letters[k])) for k in used] + [(NO_SCRIPT, without, 0)] * (without > 0)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([r[k] for r in rows], kind) for k, kind in enumerate((pa.string(), pa.int64(), pa.int64()))],
+                ["script", "comments", "letters"])
+
+    counts = comments.select("comment").mapInArrow(count, "script string, comments long, letters long")
+    return counts.groupBy("script").agg(F.sum("comments").alias("comments"), F.sum("letters").alias("letters"))
