@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chorus.session import saved
+from chorus.session import discard, saved
 
 
 def _least_neighbour(edges: DataFrame) -> DataFrame:
@@ -22,8 +22,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ones. The edge table ends as one star around each group's least node. The
     loop stops only when a round changes nothing, so the result is never cut
     short. A hub's edges are joined to one row for the hub, which Spark can
-    split, and each round is written to the shared folder. Edges with a null
-    end are ignored; an end that only meets itself is its own group.
+    split, and each round is written to the shared folder in place of the one
+    before. Edges with a null end are ignored; an end that only meets itself is
+    its own group.
     """
     spark = edges.sparkSession
     known = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
@@ -37,9 +38,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         larger = (_least_neighbour(both).where(F.col("v") > F.col("u"))
                   .select(F.col("v").alias("u"), F.col("least").alias("v")).distinct())
         smaller = _least_neighbour(larger)
-        stars = saved(smaller.select(F.col("v").alias("u"), F.col("least").alias("v"))
-                      .unionByName(smaller.select("u", F.col("least").alias("v")))
-                      .where(F.col("u") > F.col("v")).distinct(), "stars")
+        last, stars = stars, saved(smaller.select(F.col("v").alias("u"), F.col("least").alias("v"))
+                                   .unionByName(smaller.select("u", F.col("least").alias("v")))
+                                   .where(F.col("u") > F.col("v")).distinct(), "stars")
+        discard(last)
         now = stars.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == state:
             break

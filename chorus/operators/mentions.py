@@ -1,8 +1,8 @@
 """The @mention graph: connected groups and PageRank, as iterative DataFrame jobs.
 
 Both algorithms keep the graph as edge and vertex DataFrames and run one
-join plus one aggregate per round. Each round's vertex table is
-checkpointed to the shared folder, so lineage stays short and a lost
+join plus one aggregate per round. Each round's vertex table is written to the
+shared folder in place of the last one, so lineage stays short and a lost
 executor only costs the current round.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chorus.functions.text import mentions
 from chorus.operators.graphs import connected_components
-from chorus.session import shared_dir
+from chorus.session import discard, saved
 
 
 def mention_edges(comments: DataFrame) -> DataFrame:
@@ -34,30 +34,29 @@ def pagerank(comments: DataFrame, damping: float = 0.85, max_rounds: int = 300)
 
     Rank mass of nodes without out-edges is spread evenly over all nodes, so
     ranks always sum to 1. Each round is one join and one aggregate; its ranks
-    are checkpointed to the shared folder (which keeps the plan from growing
-    round by round), and one small aggregate over them returns both the total
+    are written to the shared folder (which keeps the plan from growing round by
+    round), and one small aggregate over them returns both the total
     change and the next round's dangling mass. Rounds stop when the total
     absolute change is so small that every rank is within 1e-4 (relative) of
     the fixed point.
     """
-    spark = comments.sparkSession
-    shared_dir(spark)
-    edges = mention_edges(comments).where(F.col("src") != F.col("dst")).checkpoint()
+    edges = saved(mention_edges(comments).where(F.col("src") != F.col("dst")), "mention-edges")
     out_deg = edges.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("out_degree"))
     in_deg = edges.groupBy(F.col("dst").alias("node")).agg(F.count("*").alias("in_degree"))
     nodes = (edges.select(F.col("src").alias("node"))
              .unionByName(edges.select(F.col("dst").alias("node"))).distinct())
-    graph = (nodes.join(out_deg, "node", "left").join(in_deg, "node", "left")
-             .fillna(0, ["out_degree", "in_degree"]).checkpoint())
+    graph = saved(nodes.join(out_deg, "node", "left").join(in_deg, "node", "left")
+                  .fillna(0, ["out_degree", "in_degree"]), "mention-degrees")
     n = graph.count()
     if n == 0:
         return graph.select("node", F.lit(None).cast("double").alias("rank"), "in_degree", "out_degree")
     # The error left after stopping is at most change * damping / (1 - damping);
     # every rank is at least (1 - damping) / n.
     tol = 1e-4 * (1.0 - damping) ** 2 / (damping * n)
-    wedges = edges.join(out_deg.withColumnRenamed("node", "src"), "src").select(
-        "src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("share")).checkpoint()
-    ranks = graph.select("node", "out_degree", F.lit(1.0 / n).alias("rank"))
+    wedges = saved(edges.join(out_deg.withColumnRenamed("node", "src"), "src").select(
+        "src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("share")), "mention-shares")
+    discard(edges)
+    ranks, written = graph.select("node", "out_degree", F.lit(1.0 / n).alias("rank")), None
     dangling = graph.where(F.col("out_degree") == 0).count() / n
     for _ in range(max_rounds):
         contrib = (wedges.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
@@ -68,10 +67,12 @@ def pagerank(comments: DataFrame, damping: float = 0.85, max_rounds: int = 300)
                .join(contrib, "node", "left")
                .select("node", "out_degree", "old",
                        (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank")))
-        new = new.checkpoint()
+        new = saved(new, "mention-ranks")
         stats = new.agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
                         F.sum(F.when(F.col("out_degree") == 0, F.col("rank"))).alias("dangling")).first()
-        ranks = new.drop("old")
+        if written is not None:
+            discard(written)
+        ranks, written = new.drop("old"), new
         dangling = stats["dangling"] or 0.0
         if stats["delta"] is None or stats["delta"] < tol:
             break
