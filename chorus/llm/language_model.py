@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 
 from chorus.llm.batches import pieces
 from chorus.llm.hashing import MULTIPLIER, folded, mix, span_hashes, word_bounds
-from chorus.session import saved
+from chorus.session import discard, saved
 
 #: Least count of a context with its next word.
 LEAST_COUNT = 4
@@ -131,8 +132,8 @@ def _named(length: int):
     return run
 
 
-def train_tree(texts: DataFrame, words: DataFrame, tokens: int) -> tuple[DataFrame, int]:
-    """(run, n, value) of a suffix tree from texts, given (word, train, log10) of their words; and its longest context.
+def train_tree(texts: DataFrame, words: DataFrame, tokens: int) -> tuple[list[DataFrame], int]:
+    """Tables (run, n, value) of a suffix tree from texts, given (word, train, log10) of their words; and its longest context.
 
     Contexts grow by a word at a time, until all that longer ones could still add
     to the log10 probability of the texts is below ``LEAST_LEFT`` a token.
@@ -141,20 +142,20 @@ def train_tree(texts: DataFrame, words: DataFrame, tokens: int) -> tuple[DataFra
     with its next word, and as a context of whatever follows. A run may have
     several rows, whose values add up; ``n`` is its count in the texts.
     """
-    spark = texts.sparkSession
+    spark, tree = texts.sparkSession, []
     known = words.where(F.col("train") >= LEAST_COUNT).select(
         F.col("word").alias("run"), F.col("train").alias("n"), "log10")
-    tree = spark.createDataFrame([], "run long, n long, value double")
     n, total, chance, shorter, log10 = map(F.col, ("n", "total", "chance", "shorter", "log10"))
     for length in count(1):
         frequent = spark.sparkContext.broadcast(key_filter(known))
         found = (texts.mapInArrow(_longer_runs(frequent, length + 1), "context long, rest long, n long")
                  .groupBy("context", "rest").agg(F.sum("n").alias("n")).where(n >= LEAST_COUNT))
-        found = saved(found.mapInArrow(_named(length + 1), "run long, context long, rest long, n long"), "runs")
-        found = saved(found.join(known.select(F.col("run").alias("context"), n.alias("total")), "context")
+        counted = saved(found.mapInArrow(_named(length + 1), "run long, context long, rest long, n long"), "runs")
+        found = saved(counted.join(known.select(F.col("run").alias("context"), n.alias("total")), "context")
                       .join(known.select(F.col("run").alias("rest"), log10.alias("shorter")), "rest")
                       .select("run", "context", "n", "total", "shorter", F.log10((n - DISCOUNT) / total).alias("chance")),
                       "next-words")
+        discard(counted)
         by = found.groupBy("context").agg(
             F.first("total").alias("total"), F.sum("n").alias("n"), F.count("*").alias("adds"),
             F.sum(F.pow(F.lit(10.0), "chance")).alias("chance"), F.sum(F.pow(F.lit(10.0), "shorter")).alias("shorter"),
@@ -166,15 +167,18 @@ def train_tree(texts: DataFrame, words: DataFrame, tokens: int) -> tuple[DataFra
                          .select("context", "total", "weight"), "contexts")
         # A context that fails the test predicts as the shorter one does, also for longer contexts.
         rated = found.join(contexts.select("context", "weight"), "context", "left")
-        tree = (tree.unionByName(contexts.select(F.col("context").alias("run"), total.alias("n"), F.col("weight").alias("value")))
-                .unionByName(rated.where(F.col("weight").isNotNull())
-                             .select("run", "n", (chance - shorter - F.col("weight")).alias("value"))))
+        tree.append(saved(contexts.select(F.col("context").alias("run"), total.alias("n"), F.col("weight").alias("value"))
+                          .unionByName(rated.where(F.col("weight").isNotNull())
+                                       .select("run", "n", (chance - shorter - F.col("weight")).alias("value"))), "tree"))
         # Where the next word is certain, more words before it tell nothing.
         left = by.where(F.col("adds") > 1).agg(F.sum("open")).first()[0] or 0
         if left <= LEAST_LEFT * tokens:
+            discard(known, found, contexts)
             return tree, length
-        known = saved(rated.select("run", "n", F.when(F.col("weight").isNull(), shorter).otherwise(chance).alias("log10")),
-                      "frequent-runs")
+        longer = saved(rated.select("run", "n", F.when(F.col("weight").isNull(), shorter).otherwise(chance).alias("log10")),
+                       "frequent-runs")
+        discard(known, found, contexts)
+        known = longer
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -200,15 +204,18 @@ def score_documents(docs: DataFrame) -> DataFrame:
         "word", "n", "train", (seen > 0).cast("int").alias("known"),
         F.log10((seen + 1) / F.lit(float(tokens + vocabulary + 1))).alias("base"),
         F.log10(F.when(seen > 0, (seen - off) / F.lit(float(max(1, tokens)))).otherwise(unknown)).alias("log10")), "word-scores")
-    tree, longest = train_tree(texts.where(~F.col("held_out")).select("text"), rated.select("word", "train", "log10"), tokens)
+    levels, longest = train_tree(texts.where(~F.col("held_out")).select("text"), rated.select("word", "train", "log10"), tokens)
+    tree = reduce(DataFrame.unionByName, levels)
+    in_tree = key_filter(tree)
     # Words and runs are one table from here on; runs count only for the score.
     none = F.lit(0.0)
-    rated = saved(rated.select("word", "n", "known", "base", "log10").unionByName(tree.select(
+    weighed = saved(rated.select("word", "n", "known", "base", "log10").unionByName(tree.select(
         F.col("run").alias("word"), "n", F.lit(0).alias("known"), none.alias("base"), F.col("value").alias("log10")))
         .groupBy("word").agg(F.max("n").alias("n"), F.max("known").alias("known"), F.sum("base").alias("base"),
                              F.sum("log10").alias("log10")), "values")
-    common = rated.where(F.col("n") >= COMMON_SHARE * all_tokens).drop("n").toArrow().sort_by("word")
-    shared = spark.sparkContext.broadcast((key_filter(tree), [common[c].to_numpy() for c in common.column_names]))
+    discard(words, rated, *levels)
+    common = weighed.where(F.col("n") >= COMMON_SHARE * all_tokens).drop("n").toArrow().sort_by("word")
+    shared = spark.sparkContext.broadcast((in_tree, [common[c].to_numpy() for c in common.column_names]))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sums over the common words and runs of each text, and how often it has each other one."""
@@ -241,7 +248,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
                                    "words array<long>, times array<int>")
     parts = saved(parts.withColumn("row", F.monotonically_increasing_id()), "text-sums")
     others = parts.select("row", F.explode(F.arrays_zip("words", "times")).alias("w")).select("row", F.col("w.words").alias("word"), "w.times")
-    others = (others.join(rated.drop("n"), "word").groupBy("row")
+    others = (others.join(weighed.drop("n"), "word").groupBy("row")
               .agg(*(F.sum(F.col("times") * F.col(c)).alias(f"rare_{c}") for c in sums)))
     known, base, score = (F.col(c) + F.coalesce(f"rare_{c}", F.lit(0.0)) for c in sums)
     return parts.drop("words", "times").join(others, "row", "left").select(

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from chorus.llm.batches import pieces
 from chorus.llm.hashing import mix, shingles
 from chorus.operators.graphs import connected_components
-from chorus.session import saved
+from chorus.session import discard, saved
 
 #: Each size band's upper end over its lower end.
 BAND = 1.5
@@ -198,30 +198,34 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     component. Other columns of ``docs`` are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    profiles = texts.mapInArrow(_profiles(words, percent),
-                                "doc_id long, n_shingles long, set_key long, signatures array<long>, sketch binary")
-    profiles = saved(profiles, "set-profiles")
+    signed = saved(texts.mapInArrow(_profiles(words, percent),
+                                    "doc_id long, n_shingles long, set_key long, signatures array<long>, sketch binary"), "set-signatures")
+    profiles = saved(signed.drop("signatures"), "set-profiles")
     # Equal sets go by their key, and by the least of their documents once candidates are found.
-    known = profiles.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    equal = saved(known.groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("least")), "equal-sets")
-    signed = known.select("set_key", F.explode("signatures").alias("signature"))
+    known = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
+    equal = saved(profiles.where(known).groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("least")), "equal-sets")
+    signatures_of = signed.where(known).select("set_key", F.explode("signatures").alias("signature"))
     # Signatures that the same sets share make one group, named by its least and greatest set and its size.
     sharing = Window.partitionBy("signature")
     low, high = F.min("set_key").over(sharing), F.max("set_key").over(sharing)
-    candidates = (signed.select("set_key", low.alias("low"), high.alias("high"), F.count("*").over(sharing).alias("n"))
+    candidates = (signatures_of.select("set_key", low.alias("low"), high.alias("high"), F.count("*").over(sharing).alias("n"))
                   .where(F.col("low") != F.col("high"))
                   .select("set_key", F.xxhash64("low", "high", "n").alias("candidate")).distinct()
                   .join(equal, "set_key").select(F.col("least").alias("doc_id"), "candidate").distinct())
+    candidates = saved(candidates, "candidates")
+    discard(signed)
     sizes = profiles.select("doc_id", "n_shingles").dropDuplicates(["doc_id"])
-    hints = compared(saved(candidates, "candidates"), sizes, profiles.select("doc_id", "sketch"), percent,
+    hints = compared(candidates, sizes, profiles.select("doc_id", "sketch"), percent,
                      lambda sketches: maybe_similar(sketches, percent))
-    groups = connected_components(hints).withColumnRenamed("node", "doc_id").withColumnRenamed("component", "candidate")
-    links = compared(saved(groups, "groups"), sizes, texts, percent,
+    groups = saved(connected_components(hints).withColumnRenamed("node", "doc_id").withColumnRenamed("component", "candidate"), "groups")
+    discard(candidates, hints)
+    links = compared(groups, sizes, texts, percent,
                      lambda group: similar_pairs([shingles(t, words) for t in group], percent))
     merged = connected_components(links)
+    discard(groups, links)
     classes = (equal.join(merged, equal["least"] == merged["node"], "left")
                .select("set_key", "n_shingles", F.coalesce("component", "least").alias("linked")))
-    keyed = profiles.drop("signatures", "sketch")
+    keyed = profiles.drop("sketch")
     return (keyed.join(classes, ["set_key", "n_shingles"], "left")
             .select("doc_id", "n_shingles",
                     F.when(F.col("doc_id").isNotNull(), F.coalesce("linked", "doc_id")).alias("component_id")))
@@ -270,7 +274,9 @@ def compared(groups: DataFrame, sizes: DataFrame, values: DataFrame, percent: in
     key = ["candidate", "left", "right"]
     column = values.columns[1]
     wanted = values.join(groups.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return (places.select("doc_id", "candidate", "own", "pair.*").join(wanted, "doc_id")
-            .select(*key, "own", "doc_id", column)
-            .repartition(*key).sortWithinPartitions(*key, F.when(F.col("own") == F.col("left"), 0).otherwise(1))
-            .mapInArrow(_compare(similar), "src long, dst long"))
+    links = saved(places.select("doc_id", "candidate", "own", "pair.*").join(wanted, "doc_id")
+                  .select(*key, "own", "doc_id", column)
+                  .repartition(*key).sortWithinPartitions(*key, F.when(F.col("own") == F.col("left"), 0).otherwise(1))
+                  .mapInArrow(_compare(similar), "src long, dst long"), "links")
+    discard(sized, blocks, places)
+    return links
