@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from chorus import schemas
 from chorus.functions import records as rec
 from chorus.functions.times import parse_timestamp
-from chorus.operators import (activity, approx, hate_model, highlights, lexicon_words, moderation, phrases, records,
-                              replies, report, scripts, sentiment, similar, stats, topics, words)
+from chorus.operators import (activity, approx, communities, hate_model, highlights, lexicon_words, moderation, phrases,
+                              records, replies, report, scripts, sentiment, similar, stats, topics, words)
 from chorus.operators import mentions as mention_graph
 from chorus.plans import erasure, incremental, live_counts, search
 from chorus.session import run_dir, use_utc
@@ -397,6 +397,11 @@ def mention_rank(spark: SparkSession, root: str) -> DataFrame:
     return mention_graph.pagerank(_comments(spark, root))
 
 
+def author_communities(spark: SparkSession, root: str) -> DataFrame:
+    """Authors and mentioned handles by the circle in which they mostly talk to each other."""
+    return communities.communities(communities.mention_links(_comments(spark, root)))
+
+
 def comment_scripts(spark: SparkSession, root: str) -> DataFrame:
     """Rows per dominant writing system."""
     return scripts.comment_scripts(_comments(spark, root))
