@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import numpy as np
 
+from chorus.functions.keys import MULTIPLIER, mix
+
 SPACE = 0x20
 #: Lower-cases A-Z and turns the five other blanks into a space; the length stays.
 FOLD = bytes(SPACE if 9 <= b <= 13 else b + 32 if 65 <= b <= 90 else b for b in range(256))
-MULTIPLIER = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 
 
@@ -35,13 +36,6 @@ class _Powers:
 _powers = _Powers()
 
 
-def mix(x: np.ndarray) -> np.ndarray:
-    """Spread every input bit over the whole 64-bit value."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
 def folded(text: str | None) -> np.ndarray:
     """The text's UTF-8 bytes, A-Z lower-cased and blanks as spaces (null: empty)."""
     return np.frombuffer((text or "").encode("utf-8", "replace").translate(FOLD), np.uint8)

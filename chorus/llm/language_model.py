@@ -23,14 +23,14 @@ from functools import reduce
 from itertools import count
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chorus.functions.keys import MULTIPLIER, key_filter, maybe_among, mix
 from chorus.llm.batches import pieces
-from chorus.llm.hashing import MULTIPLIER, folded, mix, span_hashes, word_bounds
+from chorus.llm.hashing import folded, span_hashes, word_bounds
 from chorus.session import discard, saved
 
 #: Least count of a context with its next word.
@@ -41,8 +41,8 @@ LEAST_LEFT = 5e-3
 DISCOUNT = 0.5
 #: Words and runs of at least this share of all tokens go to every task: half a million of each length at most.
 COMMON_SHARE = 2e-6
-#: Bits of a filter for each key, and the most bits, as a power of two; more keys only let more runs through.
-BITS_PER_KEY, MOST_BITS = 16, 28
+#: The other words and runs meet their values in so many turns (a power of two), so that only a share of them is on disk as rows.
+TURNS = 4
 #: Bytes of text handled together.
 TOGETHER = 1 << 20
 #: The end of a text, as a word hash; a hash of a real word is never 0 but by a chance of one in 2**64.
@@ -82,23 +82,6 @@ def before(keys: np.ndarray) -> np.ndarray:
     return np.r_[0, keys[:-1]]
 
 
-def key_filter(keys: DataFrame) -> np.ndarray:
-    """Bits that tell which keys of the first column there may be: one for the last bits of each key."""
-    key = F.col(keys.columns[0])
-    size = 1 << min(MOST_BITS, max(16, (BITS_PER_KEY * keys.count()).bit_length()))
-    rows = (keys.groupBy(F.shiftright(key.bitwiseAND(size - 1), 6).alias("at"))
-            .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), key.bitwiseAND(63).cast("int"))).alias("bits"))
-            .toArrow())
-    bits = np.zeros(size >> 6, np.int64)
-    bits[rows["at"].to_numpy()] = rows["bits"].to_numpy()
-    return bits
-
-
-def maybe_among(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """For each key, False only if the filter was made without it."""
-    return (bits[(keys & (64 * len(bits) - 1)) >> 6] >> (keys & 63)) & 1 == 1
-
-
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(word, n, train): how often the documents of each batch, and those for training, hold a word."""
     for batch in pieces(batches, 2000, TOGETHER):
@@ -217,8 +200,10 @@ def score_documents(docs: DataFrame) -> DataFrame:
     common = weighed.where(F.col("n") >= COMMON_SHARE * all_tokens).drop("n").toArrow().sort_by("word")
     shared = spark.sparkContext.broadcast((in_tree, [common[c].to_numpy() for c in common.column_names]))
 
+    lists = [f"words_{turn}" for turn in range(TURNS)]
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sums over the common words and runs of each text, and how often it has each other one."""
+        """Sums over the common words and runs of each text, and a list of all others for each turn."""
         in_tree, (names, known, base, score) = shared.value
         for batch in pieces(batches, 2000, TOGETHER):
             n = batch.num_rows
@@ -233,24 +218,31 @@ def score_documents(docs: DataFrame) -> DataFrame:
             words, doc = np.concatenate(found), np.concatenate(owner)
             at = np.minimum(np.searchsorted(names, words), max(0, len(names) - 1))
             here = names[at] == words if len(names) else np.zeros(len(words), bool)
-            sums = [np.bincount(doc[here], values[at[here]], n) for values in (known, base, score)]
-            rare = pd.DataFrame({"doc": doc[~here], "word": words[~here]}).value_counts(sort=False).reset_index()
-            rare = rare.sort_values("doc", kind="stable")
-            offsets = pa.array(np.r_[0, np.cumsum(np.bincount(rare["doc"], minlength=n))].astype(np.int32))
+            sums = [np.bincount(doc[here], values[at[here]], n).astype(float) for values in (known, base, score)]
+            rare, doc = words[~here], doc[~here]
+            turns = []
+            for turn in range(TURNS):
+                own = np.flatnonzero(rare & (TURNS - 1) == turn)
+                own = own[np.argsort(doc[own], kind="stable")]
+                offsets = np.r_[0, np.cumsum(np.bincount(doc[own], minlength=n))].astype(np.int32)
+                turns.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(rare[own])))
             yield pa.RecordBatch.from_arrays(
-                [*map(batch.column, ("doc_id", "held_out")), pa.array(size), *map(pa.array, sums),
-                 *(pa.ListArray.from_arrays(offsets, pa.array(rare[c].to_numpy(kind))) for c, kind in (("word", np.int64), ("count", np.int32)))],
-                ["doc_id", "held_out", "n_tokens", "known", "base", "log10", "words", "times"])
+                [*map(batch.column, ("doc_id", "held_out")), pa.array(size), *map(pa.array, sums), *turns],
+                ["doc_id", "held_out", "n_tokens", "known", "base", "log10", *lists])
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
     sums = ("known", "base", "log10")
     parts = texts.mapInArrow(read, f"doc_id {id_type}, held_out boolean, n_tokens long, known double, base double, log10 double, "
-                                   "words array<long>, times array<int>")
+                             + ", ".join(f"{c} array<long>" for c in lists))
     parts = saved(parts.withColumn("row", F.monotonically_increasing_id()), "text-sums")
-    others = parts.select("row", F.explode(F.arrays_zip("words", "times")).alias("w")).select("row", F.col("w.words").alias("word"), "w.times")
-    others = (others.join(weighed.drop("n"), "word").groupBy("row")
-              .agg(*(F.sum(F.col("times") * F.col(c)).alias(f"rare_{c}") for c in sums)))
+    rare = []
+    for turn, column in enumerate(lists):
+        values = weighed.where(F.col("word").bitwiseAND(TURNS - 1) == turn).drop("n")
+        rare.append(saved(parts.select("row", F.explode(column).alias("word")).join(values, "word").groupBy("row")
+                          .agg(*(F.sum(c).alias(f"rare_{c}") for c in sums)), "rare-sums"))
+    discard(weighed)
+    others = reduce(DataFrame.unionByName, rare).groupBy("row").agg(*(F.sum(f"rare_{c}").alias(f"rare_{c}") for c in sums))
     known, base, score = (F.col(c) + F.coalesce(f"rare_{c}", F.lit(0.0)) for c in sums)
-    return parts.drop("words", "times").join(others, "row", "left").select(
+    return parts.drop(*lists).join(others, "row", "left").select(
         "doc_id", "held_out", "n_tokens", known.cast("long").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
         base.alias("base_score"), score.alias("score"))

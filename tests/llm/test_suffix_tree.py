@@ -72,3 +72,28 @@ def test_scores_equal_a_plain_suffix_tree(spark, monkeypatch):
     got = {r.doc_id: r.score for r in language_model.score_documents(rows).collect()}
     assert longest > 3
     assert [got[k] for k in range(len(texts))] == pytest.approx(expected, abs=1e-6)
+
+
+def test_rare_words_meet_their_values_in_turns(spark, monkeypatch):
+    """Each turn reads its own share of the rare words only, and the shares add up to the whole score."""
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices("abcdefgh", k=20)) for _ in range(60)]
+    held_out = [k % 5 == 0 for k in range(len(texts))]
+    expected, _ = plain_scores(texts, held_out)
+    shares, saved = [], language_model.saved
+
+    def noted(table, name):
+        written = saved(table, name)
+        if name == "rare-sums":
+            shares.append(written)
+        return written
+
+    monkeypatch.setattr(language_model, "saved", noted)
+    monkeypatch.setattr(language_model, "LEAST_LEFT", 0)
+    monkeypatch.setattr(language_model, "COMMON_SHARE", 2)  # no word is common
+    rows = spark.createDataFrame([(k, t, h) for k, (t, h) in enumerate(zip(texts, held_out))], "doc_id long, text string, held_out boolean")
+    got = {r.doc_id: r for r in language_model.score_documents(rows).collect()}
+    assert [got[k].score for k in range(len(texts))] == pytest.approx(expected, abs=1e-6)
+    assert len(shares) == language_model.TURNS
+    known = [s.agg({"rare_known": "sum"}).first()[0] or 0 for s in shares]
+    assert sum(known) == sum(r.n_known for r in got.values()) > max(known)
