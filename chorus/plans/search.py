@@ -11,11 +11,15 @@ import unicodedata
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Parts of the index; scores closer than this count as equal.
 PARTS, SAME_SCORE = 64, 9
+#: Texts whose terms are counted together.
+TOGETHER = 1000
 TERM = r"[\p{L}\p{Nd}]+"
 
 
@@ -30,6 +34,18 @@ def terms(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(F.coalesce(composed(beyond_ascii), text), F.lit(TERM), 0), F.lower)
 
 
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, length, term, count): each term of a text once."""
+    for whole in batches:
+        for start in range(0, len(whole), TOGETHER):
+            batch = whole.slice(start, TOGETHER)
+            held = pa.table({"row": pc.list_parent_indices(batch["terms"]), "term": pc.list_flatten(batch["terms"])})
+            held = held.group_by(["row", "term"], use_threads=False).aggregate([([], "count_all")]).combine_chunks()
+            row = held["row"]
+            columns = [pc.take(batch["id"], row), pc.take(batch["length"], row), held["term"], held["count_all"]]
+            yield from pa.table(columns, ["id", "length", "term", "count"]).to_batches()
+
+
 def build_index(comments: DataFrame, root: str) -> None:
     """Write the index of processed comments under ``root``; null comments are left out."""
     spark = comments.sparkSession
@@ -39,8 +55,8 @@ def build_index(comments: DataFrame, root: str) -> None:
         .write.mode("overwrite").parquet(f"{root}/texts")
     texts = spark.read.parquet(f"{root}/texts")
     texts.agg(F.count("*").alias("texts"), F.avg(F.size("terms")).alias("mean_length")).write.mode("overwrite").parquet(f"{root}/figures")
-    # The terms of one text stay in one task, so their repeats are counted before the shuffle.
-    held = texts.select("id", F.size("terms").alias("length"), F.explode("terms").alias("term")).groupBy("id", "length", "term").count()
+    # Repeats in a text are counted a few texts at a time, so a task's memory doesn't grow with its input.
+    held = texts.select("id", F.size("terms").alias("length"), "terms").mapInArrow(_counted, "id long, length int, term string, count long")
     part = F.pmod(F.xxhash64("term"), F.lit(PARTS)).cast("int")
     (held.withColumn("part", part).hint("rebalance", F.col("part")).sortWithinPartitions("part", "term")
      .write.mode("overwrite").partitionBy("part").parquet(f"{root}/postings"))
