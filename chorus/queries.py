@@ -660,12 +660,14 @@ def batch_and_live_word_counts(spark: SparkSession, root: str) -> DataFrame:
 def serving_compaction(spark: SparkSession, root: str) -> DataFrame:
     """Everything that the serving table stores after compactions between micro-batches and at the end."""
     use_utc(spark)
-    landed = Topics(path=run_dir(spark, "landed_topic"))  # in several files, so the stream has several micro-batches
-    rows = read_topic_rows(spark, files.table_path(root, "topic_records"))
-    rows.where(F.col("topic") == schemas.RAW_TOPIC).repartitionByRange(4, "offset").write.parquet(landed.path)
+    landed = Topics(path=run_dir(spark, "landed_topic"))
+    rows = read_topic_rows(spark, files.table_path(root, "topic_records")).where(F.col("topic") == schemas.RAW_TOPIC)
+    # Four micro-batches, each of as many files as there are cores, since a task reads a file at least.
+    rows.repartitionByRange(4 * spark.sparkContext.defaultParallelism, "offset").write.parquet(landed.path)
+    together = -(-len(spark.read.parquet(landed.path).inputFiles()) // 4)
     table, ckpt = _stream_dirs(spark, "serving")
     serving = ServingTable(spark, table, "window_start TIMESTAMP, window_end TIMESTAMP, word STRING, count BIGINT", ["window_start", "word"])
-    counts = jobs.window_word_counts(jobs.processed_stream(spark, landed, max_files_per_trigger=1), watermark=None)
+    counts = jobs.window_word_counts(jobs.processed_stream(spark, landed, max_files_per_trigger=together), watermark=None)
     _await(serving.feed(counts, ckpt, compact_every=2))
     serving.compact()
     serving.expire()

@@ -201,6 +201,24 @@ def test_stream_goes_on_after_compactions(spark):
     assert sorted(queries.serving_compaction(spark, root).collect(), key=key) == sorted(queries.serving_upsert(spark, root).collect(), key=key)
 
 
+def test_every_micro_batch_keeps_all_cores_busy(spark, monkeypatch, tmp_path):
+    """Made-up records of one topic, stored in a single file."""
+    rows = [(None, b'{"datetime": "2026-03-02 01:20:45", "author": "ann", "message": "goal"}', schemas.RAW_TOPIC, 0, n, None, 0)
+            for n in range(2000)]
+    spark.createDataFrame(rows, schemas.TOPIC_ROW).coalesce(1).write.parquet(str(tmp_path / "topic_records.parquet"))
+    streams, batches, stream, update = [], [], jobs.processed_stream, ServingTable.update
+
+    def reading(spark, topics, **options):
+        streams.append((len(spark.read.parquet(topics.path).inputFiles()), options["max_files_per_trigger"]))
+        return stream(spark, topics, **options)
+
+    monkeypatch.setattr(jobs, "processed_stream", reading)
+    monkeypatch.setattr(ServingTable, "update", lambda self, batch, n: (batches.append(n), update(self, batch, n)))
+    assert [(r.word, r["count"]) for r in queries.serving_compaction(spark, str(tmp_path)).collect()] == [("goal", 2000)]
+    (stored, together), = streams
+    assert together >= spark.sparkContext.defaultParallelism and stored > 3 * together and batches == [0, 1, 2, 3]
+
+
 # --- erasure ---------------------------------------------------------------------------------
 
 def test_erased_datasets_equal_those_of_the_remaining_comments(spark):
