@@ -101,13 +101,16 @@ def best_temperature(logits: np.ndarray, classes: np.ndarray) -> float:
 def train(docs: DataFrame) -> LanguageModel:
     """A model from documents (doc_id, text, lang); rows with a null text or lang, or no letter, teach nothing."""
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("doc_id", "text", "lang")
-    frequency = (usable.select("text").mapInArrow(_document_frequencies, "feature long, docs long")
-                 .groupBy("feature").agg(F.sum("docs").alias("docs")).toPandas().set_index("feature")["docs"])
-    n = int(frequency.get(-1, 0))
+    # Results come as Arrow tables, a few flat arrays; as Python numbers they would take many times their size.
+    counted = (usable.select("text").mapInArrow(_document_frequencies, "feature long, docs long")
+               .groupBy("feature").agg(F.sum("docs").alias("docs")).toArrow())
+    frequency = np.zeros(FEATURES + 1, np.int64)
+    frequency[counted["feature"].to_numpy()] = counted["docs"].to_numpy()  # -1, all documents, is the last
+    n = int(frequency[-1])
     per_language = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
     if not per_language:
         return LanguageModel([], np.zeros(FEATURES), np.zeros((FEATURES, 0)), 1.0)
-    idf = np.log((1 + n) / (1 + frequency.reindex(range(FEATURES), fill_value=0).to_numpy())) + 0.1
+    idf = np.log((1 + n) / (1 + frequency[:-1])) + 0.1
     languages = sorted(per_language)
     share = F.element_at(F.create_map(*(F.lit(x) for k in languages
                                         for x in (k, min(1.0, SAMPLE_PER_LANGUAGE / per_language[k])))), F.col("lang"))
@@ -123,9 +126,13 @@ def train(docs: DataFrame) -> LanguageModel:
                 ["doc_id", "lang", "at", "value"])
 
     sample = (usable.where(drawn).mapInArrow(sparse, "doc_id long, lang string, at array<int>, value array<float>")
-              .toPandas().sort_values("doc_id", kind="stable"))
-    rows = list(zip(sample["at"].map(np.asarray), sample["value"].map(lambda v: np.asarray(v, float))))
-    classes = sample["lang"].map(languages.index).to_numpy(int)
+              .toArrow().combine_chunks())
+    order = np.argsort(sample["doc_id"].to_pandas().to_numpy(), kind="stable")  # nulls last
+    at, value = (sample[c].combine_chunks() for c in ("at", "value"))
+    offsets, at, value = at.offsets.to_numpy(), at.values.to_numpy(), value.values.to_numpy()
+    rows = [(at[offsets[k]:offsets[k + 1]], value[offsets[k]:offsets[k + 1]]) for k in order]
+    names = sample["lang"].to_pylist()
+    classes = np.array([languages.index(names[k]) for k in order], int)
     aside = np.arange(len(rows)) % 5 == 4
     weights = fit([r for r, a in zip(rows, aside) if not a], classes[~aside], len(languages))
     logits = np.array([v @ weights[a] for (a, v), out in zip(rows, aside) if out]).reshape(-1, len(languages))

@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -102,6 +103,18 @@ def test_mix_reaches_the_targets(spark):
     assert mixing.mix_sources(df.limit(0), (1,)).collect() == []
 
 
+def test_language_training_holds_its_sample_in_flat_arrays(spark):
+    rng = random.Random(15)
+    words = [made_words(rng, letters, 400) for letters in ("abcdefghijkl", "mnopqrstuvwx")]
+    df = table(spark, [prose(rng, words[n % 2], 400) for n in range(600)], lang=F.when(F.col("doc_id") % 2 == 0, "aa").otherwise("mm"))
+    tracemalloc.start()
+    try:
+        model = language.train(df)
+        assert model.languages == ["aa", "mm"] and tracemalloc.get_traced_memory()[1] < 16e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_languages_of_rows_kept_apart(spark):
     rng = random.Random(4)
     words = {"aa": made_words(rng, "abcdefgh"), "bb": made_words(rng, "hijklmno"), "cc": made_words(rng, "èéêstuvw")}
