@@ -30,7 +30,7 @@ WORDS, WORD_STEP = 10, 4
 #: Items that are looked for in one pass over the documents.
 ITEMS_PER_PASS = 5000
 BLANK = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
-FILTER_BITS = 22
+FILTER_BITS, STEP_BITS = 22, 20
 #: Signs between two texts that are searched together; bytes of text searched together; places aligned together.
 GAP, TOGETHER, ALIGNED = 3 * PASSAGE, 1 << 21, 2048
 
@@ -60,14 +60,16 @@ def slot(gram: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Passages:
-    """Passages of the items, and every q-gram of them with its passage and place, sorted by q-gram."""
+    """Passages of the items, and their q-grams: the places of the k-th one start at ``first[k]`` in ``passage`` and ``place``."""
 
-    item: list[int]
-    text: list[np.ndarray]
+    item: np.ndarray
+    text: np.ndarray
     length: np.ndarray
     budget: np.ndarray
     bound: np.ndarray
+    span: np.ndarray
     gram: np.ndarray
+    first: np.ndarray
     passage: np.ndarray
     place: np.ndarray
     seen: np.ndarray
@@ -99,7 +101,12 @@ def cut_items(items: list[tuple[int, str]]) -> Passages:
     place = np.concatenate([np.arange(len(g)) for g in gram]) if gram else np.zeros(0, int)
     seen = np.zeros(1 << FILTER_BITS, bool)
     seen[slot(packed)] = True
-    return Passages(names, texts, length, budget, length - Q + 1 - budget * Q, packed[order], owner[order], place[order], seen)
+    padded = np.zeros((len(texts), PASSAGE), np.uint8)
+    for row, text in zip(padded, texts):
+        row[:len(text)] = text
+    different, first = np.unique(packed[order], return_index=True)
+    return Passages(np.array(names, np.int64), padded, length, budget, length - Q + 1 - budget * Q, 2 * budget + 1,
+                    different, np.r_[first, len(packed)], owner[order], place[order], seen)
 
 
 def least_edits(passages: np.ndarray, regions: np.ndarray, most: int) -> np.ndarray:
@@ -179,18 +186,30 @@ def shared_bands(codes: np.ndarray, index: Passages) -> tuple[np.ndarray, np.nda
     """
     gram = grams(codes)
     at = np.flatnonzero(index.seen[slot(gram)])
-    low, high = (np.searchsorted(index.gram, gram[at], side) for side in ("left", "right"))
-    hits = high - low
-    entry = np.repeat(low, hits) + np.arange(hits.sum()) - np.repeat(np.cumsum(hits) - hits, hits)
-    passage, diagonal = index.passage[entry], np.repeat(at, hits) - index.place[entry] + PASSAGE
-    span = 2 * index.budget[passage] + 1
+    known = np.minimum(np.searchsorted(index.gram, gram[at]), len(index.gram) - 1)
+    same = index.gram[known] == gram[at]
+    at, known = at[same], known[same]
+    low, hits = index.first[known], index.first[known + 1] - index.first[known]
+    entry = np.arange(hits.sum()) + np.repeat(low - np.cumsum(hits) + hits, hits)
+    passage = index.passage[entry]
+    # A step is half a band; every two neighbouring steps are one.
     many = np.int64(len(codes) + 2 * PASSAGE)
-    found = []
-    for shift in (0, 1):
-        keys, counts = np.unique(passage * many + (diagonal // span + shift) // 2, return_counts=True)
-        which, band = np.divmod(keys[counts >= np.maximum(index.bound[keys // many], 1)], many)
-        found.append((which, (2 * band - shift) * (2 * index.budget[which] + 1) - PASSAGE))
-    return tuple(map(np.concatenate, zip(*found)))
+    keys = passage * many + (np.repeat(at + PASSAGE, hits) - index.place[entry]) // index.span[passage]
+    # Most steps hold a few chance hits. Counts by the last bits of the key are never too low, so they rule these out unsorted.
+    last = keys & (1 << STEP_BITS) - 1
+    counts = np.bincount(last, minlength=1 << STEP_BITS)
+    beside = np.maximum(np.roll(counts, 1), np.roll(counts, -1))
+    keys, counts = np.unique(keys[(counts + beside)[last] >= index.bound[passage]], return_counts=True)
+    # The bands that begin with each step, and those that end with one and hold nothing before it.
+    joined = np.diff(keys) == 1
+    both = counts.copy()
+    both[:-1] += counts[1:] * joined
+    alone = np.ones(len(keys), bool)
+    alone[1:] = ~joined
+    keys, counts = np.r_[keys, keys[alone] - 1], np.r_[both, counts[alone]]
+    which, step = np.divmod(keys, many)
+    enough = counts >= np.maximum(index.bound[which], 1)
+    return which[enough], step[enough] * index.span[which[enough]] - PASSAGE
 
 
 def leaks(texts: list[str | None], index: Passages) -> list[tuple[int, int, int, int, int]]:
@@ -213,7 +232,7 @@ def leaks(texts: list[str | None], index: Passages) -> list[tuple[int, int, int,
             passage, begin = which[chosen], diagonal[chosen]
             most = int(index.budget[passage[0]])  # it follows from the length
             region = codes[begin[:, None] + np.arange(size + 2 * (2 * most + 1))]
-            letters_of = np.stack([index.text[p] for p in passage])
+            letters_of = index.text[passage, :size]
             near = least_edits(letters_of, region, most) <= most
             passage, begin = passage[near], begin[near]
             edits, start, end = align(letters_of[near], region[near], most)
@@ -222,7 +241,7 @@ def leaks(texts: list[str | None], index: Passages) -> list[tuple[int, int, int,
             text = np.searchsorted(begins, (start + end) // 2, "right") - 1
             last = np.r_[begins[1:], len(codes)][text] - GAP - 1
             start, end = places[np.maximum(start, begins[text])], places[np.minimum(end, last)] + 1
-            items = np.array(index.item)[passage[good]]
+            items = index.item[passage[good]]
             out.update(zip(*(x.tolist() for x in (text, items, start, end, edits[good]))))
     return sorted(out)
 

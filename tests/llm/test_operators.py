@@ -164,6 +164,24 @@ def test_excerpts_of_thirteen_words():
         assert {found for _, found, *_ in decontaminate.leaks([text], index)} == {5}, k
 
 
+def test_bands_equal_the_definition():
+    rng = random.Random(14)
+    words = made_words(rng, "abcdefgh", 60)
+    items = [prose(rng, words, 70) for _ in range(4)]
+    index = decontaminate.cut_items(list(enumerate(items)))
+    assert (np.diff(index.gram) > 0).all()  # each q-gram is looked up once, in however many passages it stands
+    text = " ".join(prose(rng, words, 40) + " " + item[k * 30:] for k, item in enumerate(items))
+    codes = np.r_[np.zeros(decontaminate.GAP, np.uint8), decontaminate.letters(text)[0]]
+    want, gram = set(), decontaminate.grams(codes)
+    for p, (length, span) in enumerate(zip(index.length, index.span)):
+        own = decontaminate.grams(index.text[p, :length])
+        shared = Counter(((np.nonzero(gram[:, None] == own)[0] - np.nonzero(gram[:, None] == own)[1]) + decontaminate.PASSAGE) // span)
+        want |= {(p, step * span - decontaminate.PASSAGE) for hit in shared for step in (hit - 1, hit)
+                 if shared[step] + shared[step + 1] >= index.bound[p]}
+    found = list(zip(*(x.tolist() for x in decontaminate.shared_bands(codes, index))))
+    assert len(found) == len(set(found)) and set(found) == want and want
+
+
 def all_stretches(values):
     """Maximal stretches by definition: take the best one, then look on both sides of it."""
     best = max(((sum(values[a:b]), a - b, a, b) for a in range(len(values)) for b in range(a + 1, len(values) + 1)), default=(0,))
