@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MULTIPLIER = 0x9E3779B97F4A7C15
@@ -33,3 +34,15 @@ def key_filter(keys: DataFrame) -> np.ndarray:
 def maybe_among(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """For each key, False only if the filter was made without it."""
     return (bits[(keys & (64 * len(bits) - 1)) >> 6] >> (keys & 63)) & 1 == 1
+
+
+def possibly_in(key: Column, keys: DataFrame) -> Column:
+    """False only where ``key`` is not in the first column of ``keys``; spares a join most rows that match nothing."""
+    spark = keys.sparkSession
+    bits = spark.sparkContext.broadcast(key_filter(keys.select(F.xxhash64(keys.columns[0]))))
+
+    @F.arrow_udf("boolean")
+    def found(hashes: pa.Array) -> pa.Array:
+        return pa.array(maybe_among(bits.value, hashes.to_numpy(zero_copy_only=False)))
+
+    return found(F.xxhash64(key))

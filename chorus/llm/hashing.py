@@ -81,16 +81,20 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return values[np.r_[True, values[1:] != values[:-1]]] if len(values) else values
 
 
-def shingles(text: str | None, words: int) -> np.ndarray:
-    """Sorted distinct hashes of the text's runs of ``words`` words.
-
-    A shorter text with at least one word is one shingle; without words there is none.
-    """
-    hashes = word_hashes(text)
+def word_runs(hashes: np.ndarray, words: int) -> np.ndarray:
+    """A hash of each run of ``words`` words, given the words' hashes; fewer words are one run, none have none."""
     if not len(hashes):
         return hashes
     width = min(words, len(hashes))
     runs = np.full(len(hashes) - width + 1, width, np.uint64)
     for k in range(width):
         runs = runs * np.uint64(MULTIPLIER) + hashes[k:len(hashes) - width + 1 + k]
-    return distinct(mix(runs))
+    return mix(runs)
+
+
+def shingles(text: str | None, words: int) -> np.ndarray:
+    """Sorted distinct hashes of the text's runs of ``words`` words.
+
+    A shorter text with at least one word is one shingle; without words there is none.
+    """
+    return distinct(word_runs(word_hashes(text), words))

@@ -1,15 +1,14 @@
 """Groups of documents whose word n-gram sets have a high Jaccard similarity.
 
-The candidate step is PartEnum. Two sets of at most ``u`` members with
-similarity ``s`` differ in at most ``k = 2u(1-s)/(1+s)`` members. The members
-are dealt by hash to ``k/2`` or more parts of three cells each. Too few
-differences are left to spoil two cells of every part, so in some part two
-whole cells agree; a set's signatures are the contents of every two cells of
-every part. Sets are compared within bands of similar size, because ``k``
-depends on the size. No pair of similar sets is missed.
-
-Sets that share a signature form a candidate group. Many only have a common
-phrase, so a group is first compared by sketches that can never tell similar
+The candidate step is a prefix filter. All word runs have one order, from rare to
+common. Of two sets with similarity ``s``, each holds at least ``s`` times its own
+size in common with the other, so their rarest runs, a share of ``1 - s`` and one
+more, can't be all different. These are a set's signatures, and no pair of similar
+sets is missed whatever the order. The order goes by how frequent the run's words are:
+a run of rare words is hardly ever in two texts by chance, in a collection of any size.
+
+Sets of similar size that share a signature form a candidate group. Some only have
+a common phrase, so a group is first compared by sketches that can never tell similar
 sets apart; the groups that these links connect are then compared exactly. Both
 times blocks of bounded size meet, and only enough links to connect what is
 linked leave the task, so neither groups nor pairs are gathered or written out
@@ -24,60 +23,60 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chorus.functions.keys import possibly_in
 from chorus.llm.batches import pieces
-from chorus.llm.hashing import mix, shingles
+from chorus.llm.hashing import folded, mix, shingles, span_hashes, word_bounds, word_hashes, word_runs
 from chorus.operators.graphs import connected_components
 from chorus.session import discard, saved
 
-#: Each size band's upper end over its lower end.
+#: Upper end over lower end of each band of set sizes.
 BAND = 1.5
-CELLS = 3
+#: Words are counted in so many cells (a power of two), by hash.
+WORD_CELLS = 1 << 16
 #: Members and sets of one block; two blocks are compared in one task at a time.
 BLOCK_MEMBERS, BLOCK_SETS = 200_000, 512
 
 
-def size_band(n: int) -> int:
-    """The band of a set size; band ``b`` ends at ``int(BAND ** b)``."""
-    b = max(0, round(math.log(n, BAND)) - 1)
-    while int(BAND ** b) < n:
-        b += 1
-    return b
+def _cells(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & np.uint64(WORD_CELLS - 1)).astype(np.int64)
 
 
-def signatures(members: np.ndarray, percent: int) -> np.ndarray:
-    """PartEnum signatures of a set of 64-bit hashes, for a similarity of ``percent`` / 100.
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(cell, n): how many words of all batches fall into each cell."""
+    counts = np.zeros(WORD_CELLS, np.int64)
+    for batch in pieces(batches):
+        for text in batch.column("text").to_pylist():
+            codes = folded(text)
+            counts += 0 if not len(codes) else np.bincount(_cells(span_hashes(codes, *word_bounds(codes))), minlength=WORD_CELLS)
+    filled = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(counts[filled])], ["cell", "n"])
 
-    A shared pair of cells may be empty in both sets, which says nothing. So
-    there are a few parts to spare: only a set with more empty pairs than
-    those also gets signatures for its empty ones.
-    """
-    n, out = len(members), []
-    if not n:
-        return np.zeros(0, np.uint64)
-    high, low = members >> np.uint64(32), members & np.uint64(0xFFFFFFFF)
-    for band in range(size_band(n), size_band(n * 100 // percent) + 1):
-        differences = 2 * int(BAND ** band) * (100 - percent) // (100 + percent)
-        if not differences:
-            continue  # only equal sets could match, and those are grouped before
-        spare = 1 + differences // 50
-        parts = differences // 2 + 1 + spare
-        cell = (high * np.uint64(parts) >> np.uint64(32)) * np.uint64(CELLS) + low % np.uint64(CELLS)
-        cell = cell.astype(np.int64)
-        rest = []
-        for weights in (None, high.astype(float), low.astype(float)):
-            held = np.bincount(cell, weights, parts * CELLS).reshape(parts, CELLS)
-            rest.append((held.sum(axis=1, keepdims=True) - held).astype(np.uint64))
-        count, high_sum, low_sum = rest
-        place = np.arange(parts * CELLS, dtype=np.uint64).reshape(parts, CELLS) + np.uint64(band << 40)
-        made = mix(mix(mix(high_sum + place) + low_sum) + count)
-        filled = count > 0
-        if (~filled).any(axis=1).sum() > spare:
-            filled[:] = True
-        out.append(made[filled])
-    return np.concatenate(out) if out else np.zeros(0, np.uint64)
+
+def word_commonness(texts: DataFrame) -> np.ndarray:
+    """For each cell of words, 16 times the binary logarithm of its words' number in all texts, rounded."""
+    rows = texts.select("text").mapInArrow(_word_counts, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    common = np.zeros(WORD_CELLS, np.int64)
+    common[rows["cell"].to_numpy()] = np.round(16 * np.log2(rows["n"].to_numpy() + 1.0))
+    return common
+
+
+def from_rare_to_common(text: str | None, words: int, common: np.ndarray) -> np.ndarray:
+    """The shingles of a text, those of rare words first; any two texts have their common shingles in the same order."""
+    hashes = word_hashes(text)
+    runs = word_runs(hashes, words)
+    sums = np.r_[0, np.cumsum(common[_cells(hashes)])]
+    width = len(hashes) - len(runs) + 1
+    runs = runs[np.lexsort((runs, sums[width:] - sums[:-width]))] if len(runs) else runs
+    return runs[np.r_[True, runs[1:] != runs[:-1]]] if len(runs) else runs
+
+
+def signatures(members: np.ndarray, percent: int) -> np.ndarray:
+    """The first members of an ordered set, one of which any set with a similarity of ``percent`` / 100 has among its own."""
+    return members[:len(members) * (100 - percent) // 100 + 1]
 
 
 def sketch(members: np.ndarray) -> bytes:
@@ -90,12 +89,12 @@ def sketch(members: np.ndarray) -> bytes:
     return np.uint64(len(members)).tobytes() + np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
 
-def _profiles(words: int, percent: int):
+def _profiles(words: int, percent: int, common: Broadcast):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             sizes, keys, lists, sketches = [], [], [], []
             for text in batch.column("text").to_pylist():
-                members = shingles(text, words)
+                members = from_rare_to_common(text, words, common.value)
                 sizes.append(len(members))
                 keys.append(members.sum(dtype=np.uint64) ^ mix(members ^ np.uint64(words)).sum(dtype=np.uint64))
                 lists.append(signatures(members, percent))
@@ -198,20 +197,25 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     component. Other columns of ``docs`` are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = saved(texts.mapInArrow(_profiles(words, percent),
+    common = docs.sparkSession.sparkContext.broadcast(word_commonness(texts))
+    signed = saved(texts.mapInArrow(_profiles(words, percent, common),
                                     "doc_id long, n_shingles long, set_key long, signatures array<long>, sketch binary"), "set-signatures")
     profiles = saved(signed.drop("signatures"), "set-profiles")
     # Equal sets go by their key, and by the least of their documents once candidates are found.
     known = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     equal = saved(profiles.where(known).groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("least")), "equal-sets")
     signatures_of = signed.where(known).select("set_key", F.explode("signatures").alias("signature"))
+    # Similar sets have a band in common: that of the larger one's size.
+    bands = F.sequence(*(F.floor(F.log(F.col("n_shingles") * most) / math.log(BAND)) for most in (1.0, 100.1 / percent)))
     # Signatures that the same sets share make one group, named by its least and greatest set and its size.
     sharing = Window.partitionBy("signature")
     low, high = F.min("set_key").over(sharing), F.max("set_key").over(sharing)
     candidates = (signatures_of.select("set_key", low.alias("low"), high.alias("high"), F.count("*").over(sharing).alias("n"))
                   .where(F.col("low") != F.col("high"))
                   .select("set_key", F.xxhash64("low", "high", "n").alias("candidate")).distinct()
-                  .join(equal, "set_key").select(F.col("least").alias("doc_id"), "candidate").distinct())
+                  .join(equal, "set_key")
+                  .select(F.col("least").alias("doc_id"), F.explode(bands).alias("band"), "candidate")
+                  .select("doc_id", F.xxhash64("candidate", "band").alias("candidate")).distinct())
     candidates = saved(candidates, "candidates")
     discard(signed)
     sizes = profiles.select("doc_id", "n_shingles").dropDuplicates(["doc_id"])
@@ -273,7 +277,9 @@ def compared(groups: DataFrame, sizes: DataFrame, values: DataFrame, percent: in
     places = saved(dealt.select("doc_id", "candidate", own.alias("own"), F.explode(meets).alias("pair")), "blocks")
     key = ["candidate", "left", "right"]
     column = values.columns[1]
-    wanted = values.join(groups.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    grouped = groups.select("doc_id").distinct()
+    wanted = (values.where(possibly_in(F.col("doc_id"), grouped)).join(grouped, "doc_id", "left_semi")
+              .dropDuplicates(["doc_id"]))
     links = saved(places.select("doc_id", "candidate", "own", "pair.*").join(wanted, "doc_id")
                   .select(*key, "own", "doc_id", column)
                   .repartition(*key).sortWithinPartitions(*key, F.when(F.col("own") == F.col("left"), 0).otherwise(1))

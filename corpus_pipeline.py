@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chorus.functions.keys import possibly_in
 from chorus.llm import decontaminate, language, mixing, secrets, similar_sets
 from chorus.session import saved
 from chorus.sources.files import table_path
@@ -39,7 +40,10 @@ def without(docs: DataFrame, find: Callable[[DataFrame], DataFrame], name: str)
     """
     key = F.coalesce(F.col("doc_id").cast("long"), -1 - F.xxhash64("text").bitwiseAND((1 << 62) - 1))
     found = saved(find(docs.select(key.alias("doc_id"), "text")).select(F.col("doc_id").alias("found_id")).distinct(), name)
-    return docs.join(found, key == F.col("found_id"), "left_anti").select(*docs.columns)
+    # Only the few that may be among the found ones are shuffled for the join.
+    maybe = possibly_in(key, found)
+    return docs.where(~maybe).unionByName(
+        docs.where(maybe).join(found, key == F.col("found_id"), "left_anti").select(*docs.columns))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

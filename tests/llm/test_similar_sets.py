@@ -5,7 +5,10 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from chorus.functions.keys import possibly_in
+from chorus.llm import similar_sets
 from chorus.llm.similar_sets import similar_documents
 
 
@@ -43,5 +46,34 @@ def test_groups_equal_those_of_all_pairs(spark, words, percent):
     assert len({c for _, c in got.values()}) < len(rows) - 10
 
 
+def test_stock_phrases_alone_make_no_candidates(spark, monkeypatch):
+    """Made-up texts, half of each stock phrases that many others hold too: none is worth a comparison but the one near-copy."""
+    rng = random.Random(3)
+    phrases = [" ".join(f"p{k}_{i}" for i in range(9)) for k in range(8)]
+    rows = [(d, " ".join(x for k in rng.sample(range(8), 5) for x in (phrases[k], *(f"own{d}_{k}_{i}" for i in range(9)))))
+            for d in range(150)]
+    rows.append((150, rows[7][1] + " more"))
+    found, saved = [], similar_sets.saved
+
+    def noted(table, name):
+        written = saved(table, name)
+        if name == "candidates":
+            found.extend(r.doc_id for r in written.collect())
+        return written
+
+    monkeypatch.setattr(similar_sets, "saved", noted)
+    groups = {r.doc_id: r.component_id for r in similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert groups == {d: 7 if d == 150 else d for d, _ in rows}
+    assert set(found) == {7, 150}
+
+
+def test_few_rows_without_a_match_reach_a_join(spark):
+    """All rows whose key is in the table pass, and hardly any others; a table without rows lets none pass."""
+    rows, keys = spark.range(20_000), spark.range(0, 20_000, 50)
+    passed = {r.id for r in rows.where(possibly_in(F.col("id"), keys)).collect()}
+    assert passed >= set(range(0, 20_000, 50)) and len(passed) < 1_000
+    assert rows.where(possibly_in(F.col("id"), keys.where("id < 0"))).count() == 0
+
+
 def test_no_documents(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
