@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from chorus.llm import language_model
@@ -97,3 +98,17 @@ def test_rare_words_meet_their_values_in_turns(spark, monkeypatch):
     assert len(shares) == language_model.TURNS
     known = [s.agg({"rare_known": "sum"}).first()[0] or 0 for s in shares]
     assert sum(known) == sum(r.n_known for r in got.values()) > max(known)
+
+
+def test_rare_runs_take_few_bytes_between_tasks():
+    """A run of words goes on as half a key until it may be frequent, and copies beyond the least count are left out."""
+    rng = random.Random(6)
+    texts = [" ".join(rng.sample([f"w{k}" for k in range(1000)], k=900)) for _ in range(20)] + ["again and"] * 50
+    batch = pa.RecordBatch.from_pydict({"text": texts, "held_out": [False] * len(texts)})
+    packed, = language_model._packed(None, 1, 4)(iter([batch]))
+    found = pa.concat_tables(language_model._unpacked(1)(pa.Table.from_batches([packed.slice(k, 1)])) for k in range(4)).to_pylist()
+    words = Counter(w for t in texts for w in [*t.split(), END])
+    assert sorted(r["n"] for r in found if r["n"]) == sorted(words.values())
+    pairs = Counter(p for t in texts for p in zip(t.split(), [*t.split()[1:], END]))
+    assert sum(len(x) for x in packed["longer"].to_pylist()) == 4 * sum(min(n, language_model.LEAST_COUNT) for n in pairs.values())
+    assert sum(r["n"] == 0 for r in found) == sum(n >= language_model.LEAST_COUNT for n in pairs.values())
