@@ -11,8 +11,8 @@ A context with its next word needs the same count in a corpus of any size, so th
 tree grows with the corpus and stays in Spark. The log-probability of a text is
 a sum over its runs of words: each run adds what it changes against the runs
 inside it. Words and runs of a fixed share of all tokens go to every task, and
-the others meet their values in a join. A filter sized by the tree spares the join
-most runs that the tree lacks.
+the others meet their values in groups, each a range of keys. A filter sized by the
+tree spares the groups most runs that the tree lacks.
 """
 
 from __future__ import annotations
@@ -43,11 +43,11 @@ DISCOUNT = 0.5
 #: Words and runs of at least this share of all tokens go to every task: half a million of each length at most.
 COMMON_SHARE = 2e-6
 #: The other words and runs meet their values in so many turns, each for a share of the texts, so that only a share is on disk.
-TURNS = 8
+TURNS = 4
 #: Texts whose rare words and runs are summed together, as a power of two.
 BLOCK_BITS = 12
-#: Bytes of text handled together.
-TOGETHER = 1 << 20
+#: Bytes of text handled together, so few that the work arrays stay in a core's cache.
+TOGETHER = 1 << 18
 #: Tokens whose runs a task counts before it hands them on.
 RUNS_TOGETHER = 1 << 20
 #: Bytes of text for each group of runs that are counted together.
@@ -58,7 +58,7 @@ END = 0
 PACKED = {"context": np.int64, "rest": np.int64, "n": np.int32, "train": np.int32, "longer": np.uint32}
 #: The same for the values of words and runs, and for the place of a text in its block.
 VALUES = {"known": np.int32, "base": np.float64, "log10": np.float64}
-TYPES = PACKED | VALUES | {"word": np.uint64, "place": np.uint16}
+TYPES = PACKED | VALUES | {"word": np.uint64, "count": np.int64, "place": np.uint16}
 
 
 def tokens_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -243,11 +243,24 @@ def train_tree(texts: DataFrame, words: DataFrame, tokens: int, frequent: Broadc
 
 
 def _ranked_values(group: pa.Table) -> pa.Table:
-    """The words and runs of a group and their values, in one row."""
+    """The distinct words and runs of a group, their largest counts and the sums of their values, in one row."""
     word = group["word"].to_numpy().view(np.uint64)
-    order = np.argsort(word)
-    columns = {"word": word} | {c: group[c].to_numpy() for c in VALUES}
-    return pa.table({"group": group["group"][:1]} | {c: [x[order].astype(TYPES[c]).tobytes()] for c, x in columns.items()})
+    first, *sums = _sums(word, *(group[c].to_numpy() for c in VALUES))
+    n = np.zeros(len(first), np.int64)
+    np.maximum.at(n, np.searchsorted(word[first], word), group["n"].to_numpy())
+    columns = {"word": word[first], "count": n} | dict(zip(VALUES, sums))
+    return pa.table({"group": group["group"][:1]} | {c: [x.astype(TYPES[c]).tobytes()] for c, x in columns.items()})
+
+
+def _common(least: float):
+    def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The words and runs that occur at least so often."""
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            at = np.flatnonzero(_joined(table, "count") >= least)
+            yield pa.RecordBatch.from_pydict(
+                {"word": _joined(table, "word").view(np.int64)[at]} | {c: _joined(table, c)[at] for c in VALUES})
+    return common
 
 
 def _asked(groups: int):
@@ -321,19 +334,17 @@ def score_documents(docs: DataFrame) -> DataFrame:
     in_tree = key_filter(tree)
     # Words and runs are one table from here on; runs count only for the score.
     none = F.lit(0.0)
-    weighed = saved(rated.select("word", "n", "known", "base", "log10").unionByName(tree.select(
+    group = F.shiftrightunsigned(F.shiftrightunsigned("word", 32) * groups, 32)
+    weighed = rated.select("word", "n", "known", "base", "log10").unionByName(tree.select(
         F.col("run").alias("word"), "n", F.lit(0).alias("known"), none.alias("base"), F.col("value").alias("log10")))
-        .groupBy("word").agg(F.max("n").alias("n"), F.max("known").alias("known"), F.sum("base").alias("base"),
-                             F.sum("log10").alias("log10")), "values")
+    values = saved(weighed.withColumn("group", group).groupBy("group").applyInArrow(
+        _ranked_values, "group long, word binary, count binary, known binary, base binary, log10 binary"), "ranked-values")
     discard(rated, *levels)
-    common = weighed.where(F.col("n") >= COMMON_SHARE * all_tokens).drop("n").toArrow()
+    common = values.drop("group").mapInArrow(
+        _common(COMMON_SHARE * all_tokens), "word long, known int, base double, log10 double").toArrow()
     names = common["word"].to_numpy().view(np.uint64)
     order = np.argsort(names)
     shared = spark.sparkContext.broadcast((in_tree, names[order], [common[c].to_numpy()[order] for c in VALUES]))
-    group = F.shiftrightunsigned(F.shiftrightunsigned("word", 32) * groups, 32)
-    values = saved(weighed.drop("n").withColumn("group", group).groupBy("group").applyInArrow(
-        _ranked_values, "group long, word binary, known binary, base binary, log10 binary"), "ranked-values")
-    discard(weighed)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sums over the common words and runs of each text, and all others as bytes."""
@@ -368,7 +379,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
             read, f"doc_id {id_type}, held_out boolean, n_tokens long, known double, base double, log10 double, rare binary")
         parts = saved(parts.withColumn("row", F.monotonically_increasing_id()), "text-sums")
         asked = parts.select("row", "rare").mapInArrow(_asked(groups), "group long, block long, word binary, place binary")
-        rare = (asked.groupBy("group").cogroup(values.groupBy("group"))
+        rare = (asked.groupBy("group").cogroup(values.drop("count").groupBy("group"))
                 .applyInArrow(_answered, "block long, place binary, known binary, base binary, log10 binary")
                 .groupBy("block").applyInArrow(_block_sums, "row long, rare_known double, rare_base double, rare_log10 double"))
         scored.append(saved(parts.drop("rare").join(rare, "row", "left"), "rare-sums"))

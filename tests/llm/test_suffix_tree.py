@@ -76,7 +76,7 @@ def test_scores_equal_a_plain_suffix_tree(spark, monkeypatch):
 
 
 def test_rare_words_meet_their_values_in_turns(spark, monkeypatch):
-    """Each turn reads its own share of the rare words only, and the shares add up to the whole score."""
+    """Each turn looks up the rare words of its own share of the texts only, and the shares add up to all known words."""
     rng = random.Random(4)
     texts = [" ".join(rng.choices("abcdefgh", k=20)) for _ in range(60)]
     held_out = [k % 5 == 0 for k in range(len(texts))]
